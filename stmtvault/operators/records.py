@@ -119,11 +119,11 @@ def exec_range(log_time: str = "log_time", duration: str = "duration"):
     dur = F.col(duration)
     dur_us = (dur * F.lit(1000)).cast("long")
     start = F.timestamp_micros(F.unix_micros(end) - dur_us)
-    empty = end.isNotNull() & (dur == F.lit(0).cast(DURATION_TYPE))
+    empty = F.coalesce(end.isNotNull() & (dur == F.lit(0).cast(DURATION_TYPE)), F.lit(False))
     return F.struct(
-        F.when(~empty, start).cast("timestamp").alias("lower"),
+        F.when(~empty, start).alias("lower"),
         F.when(~empty, end).alias("upper"),
-        F.coalesce(empty, F.lit(False)).alias("is_empty"),
+        empty.alias("is_empty"),
     ).cast(EXEC_RANGE_TYPE)
 
 
