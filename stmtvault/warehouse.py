@@ -310,7 +310,12 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        # Read with the known schema: an empty result leaves no files to infer it from.
+        from pyspark.sql import types as T
+
+        parts = partition_by or []
+        fields = [f for f in frame.schema.fields if f.name not in parts] + [frame.schema[p] for p in parts]
+        return self.spark.read.schema(T.StructType(fields)).parquet(path).select(*frame.columns)
 
 
 def _log_schema():
