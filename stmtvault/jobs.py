@@ -426,3 +426,19 @@ def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
         }
     )
 
+
+
+def lock_wait_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Which backend blocked which, from lock-wait messages, with each chain's head."""
+    from stmtvault.operators.diagnostics import lock_wait_chains as chains
+    from stmtvault.session import shared_dir
+
+    shared_dir(spark)
+    return chains(_log(spark, folder))
+
+
+def duration_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Statements far slower than normal for their fingerprint, instance and hour of day."""
+    from stmtvault.operators.diagnostics import duration_anomalies as anomalies
+
+    return anomalies(_log(spark, folder))
