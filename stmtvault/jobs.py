@@ -153,13 +153,13 @@ def query_prefix_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_error_capture(spark: SparkSession, folder: str) -> DataFrame:
-    """Every load request judged: its error code, or the number of records it writes."""
+    """Every load request assessed: its error code, or the number of records it writes."""
     return _plan(spark, folder).errors()
 
 
 def load_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Records each load request wrote; 0 for a header-only file, NULL when rejected."""
-    return _plan(spark, folder).judged.select("request_id", F.col("accepted_rows").alias("load_count"))
+    return _plan(spark, folder).assessed.select("request_id", F.col("accepted_rows").alias("load_count"))
 
 
 def load_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,8 +194,8 @@ def load_log_file(spark: SparkSession, folder: str) -> DataFrame:
                                      "logfile_name string, errors string, load_count bigint")
     earlier = inputs.requests.where(F.col("request_id") != F.lit(last.request_id))
     wh.apply_requests(earlier, inputs.records, inputs.files)
-    judged = wh.apply_requests(inputs.requests.where(F.col("request_id") == F.lit(last.request_id)), inputs.records, inputs.files)
-    return judged.select(
+    assessed = wh.apply_requests(inputs.requests.where(F.col("request_id") == F.lit(last.request_id)), inputs.records, inputs.files)
+    return assessed.select(
         "request_id", "tenant", "instance_name", "logfile_name", F.col("error").alias("errors"),
         F.col("accepted_rows").alias("load_count"),
     )
@@ -203,7 +203,7 @@ def load_log_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Reloads of an already loaded target, with its rows before and after."""
-    return loading.reloads(_plan(spark, folder).judged)
+    return loading.reloads(_plan(spark, folder).assessed)
 
 
 def file_partition_drop(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,8 +235,8 @@ def missed_file_backfill(spark: SparkSession, folder: str) -> DataFrame:
     inputs = read_inputs(spark, folder)
     wh = loaded_warehouse(spark, inputs)
     todo = loading.backfill_requests(inputs.files, wh.load_ledger(), BACKFILL_REQUESTED_AT)
-    judged = wh.apply_requests(todo, inputs.records, inputs.files)
-    return judged.select(
+    assessed = wh.apply_requests(todo, inputs.records, inputs.files)
+    return assessed.select(
         "tenant", "instance_name", "logfile_name", "log_sample_time",
         F.col("error").alias("errors"), F.col("accepted_rows").alias("load_count"),
     )

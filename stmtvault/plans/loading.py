@@ -1,7 +1,7 @@
-"""The load: judge every request, then derive the instance logs and the ledger.
+"""The load: assess every request, then derive the instance logs and the ledger.
 
 Requests apply one at a time in (requested_at, request_id) order, but each is
-judged alone, so the whole sequence reduces to set operations:
+assessed alone, so the whole sequence reduces to set operations:
 
 * a request's error depends only on its file, its names and the days open at
   its time;
@@ -44,7 +44,7 @@ def request_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def judge_requests(
+def assess_requests(
     requests: DataFrame, files: DataFrame, days: DataFrame, summaries: DataFrame
 ) -> DataFrame:
     """Every request with its error code and the number of records it would write.
@@ -78,7 +78,7 @@ def judge_requests(
         .select("request_id")
         .withColumn("_day_open", F.lit(True))
     )
-    judged = (
+    assessed = (
         req.join(listed, FILE_KEY, "left")
         .join(day_ok, "request_id", "left")
         .join(summaries, FILE_KEY, "left")
@@ -89,7 +89,7 @@ def judge_requests(
         .when(F.col("_day_open").isNull(), F.lit(NO_DAY_PARTITION))
         .otherwise(F.col("first_error"))
     )
-    return judged.select(
+    return assessed.select(
         "request_id",
         F.col("_tenant").alias("tenant"),
         F.col("_instance").alias("instance_name"),
@@ -105,11 +105,11 @@ def judge_requests(
     )
 
 
-def winning_loads(judged: DataFrame) -> DataFrame:
+def winning_loads(assessed: DataFrame) -> DataFrame:
     """Per target partition, the last successful request: its file is what the partition holds."""
     last_first = Window.partitionBy(*TARGET_KEY).orderBy(*[F.col(c).desc() for c in REQUEST_ORDER])
     return (
-        judged.where(F.col("error").isNull())
+        assessed.where(F.col("error").isNull())
         .withColumn("_rank", F.row_number().over(last_first))
         .where(F.col("_rank") == 1)
         .drop("_rank")
@@ -140,11 +140,11 @@ def log_rows(prepared: DataFrame, winners: DataFrame) -> DataFrame:
     ).select(*LOG_COLUMNS)
 
 
-def load_ledger(judged: DataFrame) -> DataFrame:
+def load_ledger(assessed: DataFrame) -> DataFrame:
     """Latest state per (tenant, instance, file) after all attempts, as the load ledger holds it."""
     order = F.struct(*REQUEST_ORDER)
     success_order = F.when(F.col("error").isNull(), order)
-    return judged.groupBy(*FILE_KEY).agg(
+    return assessed.groupBy(*FILE_KEY).agg(
         F.min_by("log_timestamp", order).alias("log_timestamp"),
         F.min_by("log_sample_time", order).alias("log_sample_time"),
         F.max("requested_at").alias("log_load_time"),
@@ -153,11 +153,11 @@ def load_ledger(judged: DataFrame) -> DataFrame:
     )
 
 
-def reloads(judged: DataFrame) -> DataFrame:
+def reloads(assessed: DataFrame) -> DataFrame:
     """Requests whose target already held rows from an earlier success, with rows before and after."""
     order = Window.partitionBy(*TARGET_KEY).orderBy(*REQUEST_ORDER)
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    with_before = judged.where(F.col("log_timestamp").isNotNull() & F.col("log_sample_time").isNotNull()).withColumn(
+    with_before = assessed.where(F.col("log_timestamp").isNotNull() & F.col("log_sample_time").isNotNull()).withColumn(
         "rows_before", F.last(F.when(F.col("error").isNull(), F.col("accepted_rows")), ignorenulls=True).over(earlier)
     )
     return with_before.where(F.col("rows_before") > 0).select(
@@ -172,7 +172,7 @@ class LoadPlan:
     """The derived state of a load over one set of inputs.
 
     Holds the shared intermediate DataFrames so that every report over the
-    same inputs reuses one definition of the typed records and the judged
+    same inputs reuses one definition of the typed records and the assessed
     requests; Spark still plans each report as a whole.
     """
 
@@ -181,25 +181,25 @@ class LoadPlan:
         self.prepared = prepared_records(inputs.records, chunk_bytes)
         self.summaries = file_summaries(self.prepared)
         self.days = open_days(inputs.day_requests, inputs.registrations)
-        self.judged = judge_requests(inputs.requests, inputs.files, self.days, self.summaries)
-        self.winners = winning_loads(self.judged)
+        self.assessed = assess_requests(inputs.requests, inputs.files, self.days, self.summaries)
+        self.winners = winning_loads(self.assessed)
 
     def log(self) -> DataFrame:
         """The final rows of all instance logs."""
         return log_rows(self.prepared, self.winners)
 
     def ledger(self) -> DataFrame:
-        return load_ledger(self.judged)
+        return load_ledger(self.assessed)
 
     def errors(self) -> DataFrame:
-        return self.judged.select("request_id", "tenant", "instance_name", "logfile_name", "error", "accepted_rows")
+        return self.assessed.select("request_id", "tenant", "instance_name", "logfile_name", "error", "accepted_rows")
 
 
 def backfill_requests(files: DataFrame, ledger: DataFrame, requested_at) -> DataFrame:
     """Load requests for listed files that never loaded successfully.
 
     Each is filed under the UTC date of its epoch; a file whose name gives no
-    epoch gets no day and is rejected as a bad name when judged. Ids come from
+    epoch gets no day and is rejected as a bad name when assessed. Ids come from
     the files' own epochs, so they fall between their neighbours' without any
     renumbering.
     """

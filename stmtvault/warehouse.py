@@ -13,7 +13,7 @@ Layout, all created with Spark SQL DDL:
   was never set up, kept so that none is lost.
 
 Loads are set operations (see `stmtvault.plans.loading`): a batch of requests
-is judged in one job, the winning file of each touched partition is written
+is assessed in one job, the winning file of each touched partition is written
 with a dynamic partition overwrite, and the attempts are appended last, so a
 batch that stops part way is repaired by applying it again.
 """
@@ -223,7 +223,7 @@ class Warehouse:
         files: DataFrame,
         chunk_bytes: int = DEFAULT_CHUNK_BYTES,
     ) -> DataFrame:
-        """Apply a batch of load requests; returns the judged requests of the batch.
+        """Apply a batch of load requests; returns the assessed requests of the batch.
 
         Requests already recorded are skipped, so applying a batch twice, or
         again after a stop, changes nothing more. A partition touched by the
@@ -240,11 +240,11 @@ class Warehouse:
         wanted = records.join(batch_files, FILE_KEY, "left_semi")
         prepared = prepared_records(wanted, chunk_bytes)
         days = self.open_days().select("tenant", "instance_name", "day", "opened_at")
-        judged = loading.judge_requests(batch, files, days, file_summaries(prepared))
-        judged = self._stage(judged, "judged")
+        assessed = loading.assess_requests(batch, files, days, file_summaries(prepared))
+        assessed = self._stage(assessed, "assessed")
 
         history = self.attempts().select(*[c for c in LOAD_ATTEMPT_SCHEMA.fieldNames()]).withColumn("_new", F.lit(False))
-        current = judged.select(*LOAD_ATTEMPT_SCHEMA.fieldNames()).withColumn("_new", F.lit(True))
+        current = assessed.select(*LOAD_ATTEMPT_SCHEMA.fieldNames()).withColumn("_new", F.lit(True))
         touched = current.where(F.col("log_timestamp").isNotNull() & F.col("log_sample_time").isNotNull()).select(
             *TARGET_KEY
         ).distinct()
@@ -256,7 +256,7 @@ class Warehouse:
             .where("_rank = 1 AND _new")
             .select("request_id")
         )
-        chosen = judged.join(winners, "request_id", "left_semi")
+        chosen = assessed.join(winners, "request_id", "left_semi")
         rows = with_query_prefix(loading.log_rows(prepared, chosen))
         staged = self._stage(rows.select("tenant", "instance_name", *INSTANCE_LOG_COLUMNS), "rows", ["tenant", "instance_name"])
 
@@ -275,8 +275,8 @@ class Warehouse:
             empties = [r for r in emptied if r.tenant == tenant and r.instance_name == instance]
             self._drop_partitions(tenant, instance, [(r.log_sample_time, r.log_timestamp) for r in empties])
 
-        self._record_attempts(judged)
-        return judged
+        self._record_attempts(assessed)
+        return assessed
 
     def drop_file_partition(self, tenant: str, instance: str, day, log_timestamp: int) -> None:
         """Remove one file's rows from an instance log; nothing happens when absent. The ledger is untouched."""
@@ -291,8 +291,8 @@ class Warehouse:
         )
         self.spark.sql(f"ALTER TABLE {self.log_table(tenant, instance)} DROP IF EXISTS {specs}")
 
-    def _record_attempts(self, judged: DataFrame) -> None:
-        attempts = judged.select(*LOAD_ATTEMPT_SCHEMA.fieldNames())
+    def _record_attempts(self, assessed: DataFrame) -> None:
+        attempts = assessed.select(*LOAD_ATTEMPT_SCHEMA.fieldNames())
         tenants = self.tenants()
         for tenant in tenants:
             attempts.where(F.col("tenant") == tenant).write.insertInto(f"`{self.tenant_db(tenant)}`.`load_attempts`")

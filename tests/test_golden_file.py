@@ -74,7 +74,7 @@ def test_records_keep_text_and_order(golden):
     assert rows[5].query is None and rows[5].user_name is None
     assert rows[4].duration is None and rows[0].duration == Decimal("0.000")
     assert all(r.log_sample_time == DAY and r.log_timestamp == EPOCH for r in rows)
-    assert plan.judged.first().accepted_rows == 6
+    assert plan.assessed.first().accepted_rows == 6
 
 
 def test_exec_ranges(golden):
@@ -123,11 +123,11 @@ def test_active_and_pairs(golden):
 def test_rejections(spark, tmp_dir):
     bad_pid = GOLDEN.replace("#101#10.0.0.1#s1#LOG#00000#0.000#BEGIN", "#abc#10.0.0.1#s1#LOG#00000#0.000#BEGIN")
     plan = LoadPlan(_inputs(spark, tmp_dir, text=bad_pid))
-    assert plan.judged.first().error == "BAD_VALUE" and plan.log().count() == 0
+    assert plan.assessed.first().error == "BAD_VALUE" and plan.log().count() == 0
     header_only = GOLDEN.splitlines(keepends=True)[0]
     plan = LoadPlan(_inputs(spark, tmp_dir + "/h", text=header_only))
-    assert plan.judged.first().error is None and plan.judged.first().accepted_rows == 0
+    assert plan.assessed.first().error is None and plan.assessed.first().accepted_rows == 0
     negative = GOLDEN.replace("#2000.000#", "#-1#")
-    assert LoadPlan(_inputs(spark, tmp_dir + "/n", text=negative)).judged.first().error == "NEGATIVE_DURATION"
+    assert LoadPlan(_inputs(spark, tmp_dir + "/n", text=negative)).assessed.first().error == "NEGATIVE_DURATION"
     bad_name = LoadPlan(_inputs(spark, tmp_dir + "/b", name="server-main-99999x9999"))
-    assert bad_name.judged.first().error == "BAD_FILE_NAME"
+    assert bad_name.assessed.first().error == "BAD_FILE_NAME"

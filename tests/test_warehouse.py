@@ -45,8 +45,8 @@ def test_stored_log_equals_derived(loaded, small):
 
 def test_reapplying_changes_nothing(spark, loaded, small):
     before = _rows(loaded.log(), LOG_COLUMNS)
-    judged = loaded.apply_requests(small.requests, small.records, small.files)
-    assert judged.count() == 0
+    assessed = loaded.apply_requests(small.requests, small.records, small.files)
+    assert assessed.count() == 0
     assert _rows(loaded.log(), LOG_COLUMNS) == before
 
 
