@@ -24,8 +24,8 @@ CELL_BITS = 12
 
 def ring_points(spark: SparkSession, shards: int, points: int = DEFAULT_POINTS) -> list[tuple[int, int]]:
     """(place on the ring, shard) of every point, in clockwise order; a shard's points don't depend on the other shards."""
-    ring = spark.range(shards).crossJoin(spark.range(points).withColumnRenamed("id", "point"))
-    places = ring.select(F.xxhash64(F.lit("ring point"), "id", "point"), F.col("id").cast("int"))
+    shard, point = (F.col("id") % shards).cast("int"), F.floor(F.col("id") / shards)
+    places = spark.range(shards * points).select(F.xxhash64(F.lit("ring point"), shard, point), shard)
     return sorted(tuple(r) for r in places.collect())
 
 
