@@ -12,6 +12,10 @@ have fewer take another cut of the domain as well, and in the last one sign empt
 
 Sets that share a signature are compared with the smallest one there. Whatever is then still
 in different groups is compared directly, so that no link is lost.
+
+Features that only one of the compared sets has are differences to every other set. A set is
+heavy when they make up more than its part of the differences that a link allows. Two heavy
+sets can't link, so large groups of near copies that all differ in their own way cost nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stmtvault.llm.components import connected_components
-from stmtvault.llm.repeats import BLOCK_ROWS, unseen
+from stmtvault.llm.repeats import BLOCK_ROWS, SCHEMA, Settler, repeated, unseen
 from stmtvault.llm.scratch import saved
 from stmtvault.llm.words import Words, chunks, expand, mix, span_hashes
 
@@ -181,14 +185,34 @@ def _first_matches(words_each: int, percent: int) -> Callable:
     return run
 
 
+def _shingle_rows(words_each: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settler = Settler()
+        for part in chunks(batches):
+            text, shingle = shingle_sets(part.column("text"), words_each)
+            yield from settler.add(shingle, part.column("node").to_numpy()[text], np.zeros(len(text)))
+        yield from settler.release()
+
+    return run
+
+
+def _linkable(sizes: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """(node, light) of the sets that can link with another one, judged by the features they share with any."""
+    shared = repeated(texts.select("node", "text").mapInArrow(_shingle_rows(words_each), SCHEMA))
+    shared = shared.groupBy(F.col("owner").alias("node")).agg(F.count(F.lit(1)).alias("shared"))
+    own, size = F.col("n_shingles") - F.col("shared"), F.col("n_shingles")
+    light = own * (100 + percent) <= (100 - percent) * size
+    return sizes.join(shared, "node").where(100 * F.col("shared") >= percent * size).select("node", light.alias("light"))
+
+
 def _all_signatures(words_each: int, percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             text, shingle = shingle_sets(part.column("text"), words_each)
             owner, key = signatures(text, shingle, part.num_rows, percent)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), part.column("node").take(pa.array(owner)), part.column("root").take(pa.array(owner))],
-                names=["key", "node", "root"],
+                [pa.array(key.view(np.int64)), *(part.column(c).take(pa.array(owner)) for c in ("node", "root", "light"))],
+                names=["key", "node", "root", "light"],
             )
 
     return run
@@ -235,19 +259,25 @@ def similar_sets(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Dat
     pairs = saved(_ordered(matches, "node", "partner"), "candidates")
 
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-    first = sets.groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("first"))
-    chosen = saved(nodes.join(first, "node").select("node", "first.text_key", "first.doc_id"), "compared")
+    first = sets.groupBy("node").agg(F.min(F.struct("text_key", "doc_id")).alias("first"), F.max("n_shingles").alias("n_shingles"))
+    chosen = saved(nodes.join(first, "node").select("node", "n_shingles", "first.text_key", "first.doc_id"), "compared")
     one_each = (keyed.text_key == chosen.text_key) & keyed.doc_id.eqNullSafe(chosen.doc_id)
     texts = saved(keyed.join(chosen, one_each).select("node", "text").dropDuplicates(["node"]), "compared-texts")
-    links = saved(_verified(pairs, texts, words_each, percent), "links")
+    linkable = saved(_linkable(chosen.select("node", "n_shingles"), texts, words_each, percent), "linkable")
+    a, b = (linkable.select(F.col("node").alias(x), F.col("light").alias(f"light_{x}")) for x in "ab")
+    likely = pairs.join(a, "a").join(b, "b").where("light_a or light_b").select("a", "b")
+    links = saved(_verified(likely, texts, words_each, percent), "links")
 
     roots = saved(connected_components(links), "roots")
-    labelled = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    signed = saved(labelled.mapInArrow(_all_signatures(words_each, percent), "key long, node long, root long"), "signatures")
-    mixed = signed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
-    apart = saved(signed.join(mixed, "key", "left_semi"), "apart")
-    other = apart.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    rest = _ordered(apart.join(other, "key").where("node < other and root <> other_root"), "node", "other")
+    labelled = texts.join(linkable, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    signed = labelled.select("node", "text", "root", "light").mapInArrow(
+        _all_signatures(words_each, percent), "key long, node long, root long, light boolean"
+    )
+    signed = saved(signed, "signatures")
+    mixed = signed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("light").alias("light"))
+    apart = saved(signed.join(mixed.where("low <> high and light").select("key"), "key", "left_semi"), "apart")
+    other = apart.where("light").select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
+    rest = _ordered(apart.join(other, "key").where("root <> other_root"), "node", "other")
     more = saved(_verified(rest.join(pairs, ["a", "b"], "left_anti"), texts, words_each, percent), "links")
     if not more.isEmpty():
         roots = saved(connected_components(links.union(more)), "roots")
