@@ -23,9 +23,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Letters whose lower case depends on their place or takes two characters; each maps to one letter here.
+SPECIAL_LOWER = {"Σ": "σ", "İ": "i"}
+
+
+def fold_case(text: Column | str) -> Column:
+    """Lower case, one character for one character, wherever it stands in the text."""
+    return F.lower(F.translate(_col(text), "".join(SPECIAL_LOWER), "".join(SPECIAL_LOWER.values())))
+
+
+def fold_case_of(text: str) -> str:
+    """`fold_case` for a Python string."""
+    return text.translate(str.maketrans(SPECIAL_LOWER)).lower()
+
+
 def query_prefix(query: Column | str) -> Column:
     """The search key: the statement lower-cased, cut to its first 1,000 characters."""
-    return F.substring(F.lower(_col(query)), 1, QUERY_PREFIX_LENGTH)
+    return F.substring(fold_case(query), 1, QUERY_PREFIX_LENGTH)
 
 
 def like_pattern(text: Column | str) -> Column:
@@ -36,7 +50,7 @@ def like_pattern(text: Column | str) -> Column:
     a backslash before an ordinary character, so such a pair becomes the bare
     character, which means the same thing.
     """
-    pattern = F.concat(F.lower(_col(text)), F.lit("%"))
+    pattern = F.concat(fold_case(text), F.lit("%"))
     return F.regexp_replace(pattern, r"(?s)(\\[%_\\])|\\(.)", "$1$2")
 
 
@@ -49,7 +63,7 @@ def literal_head(text: str | None) -> str | None:
     if text is None:
         return None
     out = []
-    chars = iter(text.lower())
+    chars = iter(fold_case_of(text))
     for ch in chars:
         if ch in "%_":
             break

@@ -11,9 +11,12 @@ data itself, so that every job runs over whole tables.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from datetime import datetime, timezone
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stmtvault.operators import intervals, reports, search, sketches
@@ -32,6 +35,11 @@ from stmtvault.warehouse import Warehouse
 DEFAULT_SEARCH_TEXT = "select"
 # Time at which a backfill files its requests.
 BACKFILL_REQUESTED_AT = datetime(2024, 4, 1, tzinfo=timezone.utc)
+# Asked for when the log is empty; matches nothing.
+_NOBODY = Row(
+    tenant="", instance_name="", log_sample_time=BACKFILL_REQUESTED_AT.date(), pid=0, sessionid="", log_id=0,
+    exec_range=Row(lower=BACKFILL_REQUESTED_AT, upper=BACKFILL_REQUESTED_AT),
+)
 # Minimum number of statements running at once that raises an alert.
 DEFAULT_ALERT_THRESHOLD = 20
 
@@ -44,6 +52,23 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return _plan(spark, folder).log()
 
 
+def _narrowed(log: DataFrame, folder: str, at: Row | None) -> tuple[DataFrame, Row]:
+    """The loaded log of the tenant, or the instance, that `at` names, from a scan of its records only.
+
+    The names' spellings come from the load requests, so that the scan can skip by them.
+    Without `at`, as in an empty log, nothing is asked for.
+    """
+    if at is None:
+        return log, _NOBODY
+    names = [c for c in ("tenant", "instance_name") if c in at]
+    mine = reduce(and_, [F.lower(c) == str(at[c]).lower() for c in names])
+    inputs = read_inputs(log.sparkSession, folder)
+    requests = inputs.requests.where(mine)
+    spelled = requests.agg(*[F.collect_set(c).alias(c) for c in names]).first()
+    records = inputs.records.where(reduce(and_, [F.col(c).isin(spelled[c]) for c in names]))
+    return LoadPlan(replace(inputs, records=records, requests=requests, files=inputs.files.where(mine))).log(), at
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """A fresh, empty warehouse under the shared folder, with its own database names."""
     return Warehouse(spark, scratch_path(spark, "warehouse"), prefix=f"w{uuid.uuid4().hex[:10]}_")
@@ -253,6 +278,7 @@ def query_prefix_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Statements starting with the search text, on the busiest instance and day."""
     log = _log(spark, folder)
     at = _busiest_instance_day(log)
+    log, at = _narrowed(log, folder, at)
     return search.query_prefix_filter(log, at.tenant, at.instance_name, DEFAULT_SEARCH_TEXT, at.log_sample_time)
 
 
@@ -260,6 +286,7 @@ def query_pid_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-process statistics of statements starting with the search text, on the busiest instance and day."""
     log = _log(spark, folder)
     at = _busiest_instance_day(log)
+    log, at = _narrowed(log, folder, at)
     return search.query_pid_stats(log, at.tenant, at.instance_name, DEFAULT_SEARCH_TEXT, at.log_sample_time)
 
 
@@ -267,6 +294,7 @@ def query_prefix_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Prefix statistics per instance, day and process, for the busiest tenant."""
     log = _log(spark, folder)
     at = _busiest(log, ["tenant"])
+    log, at = _narrowed(log, folder, at)
     return search.query_prefix_daily_stats(log, at.tenant, DEFAULT_SEARCH_TEXT)
 
 
@@ -274,6 +302,7 @@ def pid_trace(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered trace of the busiest process on its busiest day."""
     log = _log(spark, folder)
     at = _busiest(log.where(F.col("pid").isNotNull()), ["tenant", "instance_name", "log_sample_time", "pid"])
+    log, at = _narrowed(log, folder, at)
     return search.pid_trace(log, at.tenant, at.instance_name, at.pid, at.log_sample_time)
 
 
@@ -281,6 +310,7 @@ def session_trace(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered trace of the busiest client session."""
     log = _log(spark, folder)
     at = _busiest(log.where(F.col("sessionid").isNotNull()), ["tenant", "instance_name", "sessionid"])
+    log, at = _narrowed(log, folder, at)
     return search.session_trace(log, at.tenant, at.instance_name, at.sessionid)
 
 
@@ -343,6 +373,7 @@ def statements_active(spark: SparkSession, folder: str) -> DataFrame:
     """Statements running at the midpoint of the longest statement."""
     log = _log(spark, folder)
     at = _longest_statement(log)
+    log, at = _narrowed(log, folder, at)
     mid = at.exec_range.lower + (at.exec_range.upper - at.exec_range.lower) / 2
     return intervals.statements_active(log, at.tenant, at.instance_name, mid)
 
@@ -351,6 +382,7 @@ def statements_active_window(spark: SparkSession, folder: str) -> DataFrame:
     """Statements running at any moment while the longest statement ran."""
     log = _log(spark, folder)
     at = _longest_statement(log)
+    log, at = _narrowed(log, folder, at)
     return intervals.statements_active_window(log, at.tenant, at.instance_name, at.exec_range.lower, at.exec_range.upper)
 
 
@@ -358,6 +390,7 @@ def concurrent_partners(spark: SparkSession, folder: str) -> DataFrame:
     """Statements that overlapped the longest statement."""
     log = _log(spark, folder)
     at = _longest_statement(log)
+    log, at = _narrowed(log, folder, at)
     return intervals.concurrent_partners(log, at.tenant, at.instance_name, at.log_id, at.log_sample_time)
 
 

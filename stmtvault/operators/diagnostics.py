@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stmtvault.operators.intervals import DEFAULT_BUCKET_US, INSTANCE, bounded, range_columns
+from stmtvault.operators.intervals import INSTANCE
 
 # "process <pid> still waiting for <mode> on <object> after <ms> ms"
 WAIT_PATTERN = r"^process (\d+) still waiting for (\S+) on (.+?) after ([0-9.]+) ms"
@@ -29,66 +29,60 @@ def lock_waits(log: DataFrame) -> DataFrame:
     )
 
 
-def lock_wait_edges(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """Per wait message, the process taken to hold the lock.
+def lock_wait_edges(log: DataFrame) -> DataFrame:
+    """Every wait message with the process ahead of it in the queue for the same lock.
 
-    The message names the waiter but not the holder. The holder is taken to be
-    the statement of another process of the same instance that was already
-    running when the wait began and ran longest before it: the one that started
-    first among those running at that moment. The lookup is a bucketed
-    equi-join on (instance, time bucket), as for overlaps.
+    A process that was already waiting for the same object when this wait began is ahead of it;
+    of several, the last to join the queue is next in line. The messages don't name who holds a
+    lock, so a wait with nobody ahead has a null holder.
     """
-    waits = lock_waits(log).withColumn("_bucket", F.floor(F.col("_since_us") / F.lit(bucket_us)).cast("long"))
-    running = bounded(range_columns(log)).withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.floor(F.col("_lo") / F.lit(bucket_us)).cast("long"),
-                             F.floor((F.col("_hi") - 1) / F.lit(bucket_us)).cast("long"))),
-    ).select(*INSTANCE, "_bucket", F.col("log_id").alias("holder_log_id"), F.col("pid").alias("holder_pid"), "_lo", "_hi")
-    cand = waits.join(running, [*INSTANCE, "_bucket"]).where(
-        (F.col("_lo") <= F.col("_since_us"))
-        & (F.col("_since_us") < F.col("_hi"))
-        & (F.col("holder_pid") != F.col("waiter_pid"))
+    waits = lock_waits(log)
+    ahead = waits.select(
+        *INSTANCE, "lock_object", F.col("waiter_pid").alias("_pid"), F.col("wait_log_id").alias("_id"),
+        F.col("_since_us").alias("_from"), F.col("_seen_us").alias("_to"),
+    )
+    behind = waits.join(ahead, [*INSTANCE, "lock_object"]).where(
+        (F.col("_pid") != F.col("waiter_pid")) & (F.col("_from") < F.col("_since_us")) & (F.col("_since_us") <= F.col("_to"))
     )
     key = [*INSTANCE, "log_sample_time", "wait_log_id"]
-    first = F.struct("_lo", "holder_log_id")
-    return cand.groupBy(*key, "waiter_pid", "lock_mode", "lock_object", "wait_ms", "_since_us", "_seen_us").agg(
-        F.min_by("holder_pid", first).alias("holder_pid"),
-        F.min_by("holder_log_id", first).alias("holder_log_id"),
+    last = F.max(F.struct("_from", "_id", "_pid"))
+    found = behind.groupBy(*key).agg(last.alias("_last")).select(
+        *key, F.col("_last._pid").alias("holder_pid"), F.col("_last._id").alias("holder_log_id")
     )
+    return waits.join(found, key, "left")
 
 
-def lock_wait_chains(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+def lock_wait_chains(log: DataFrame) -> DataFrame:
     """Chains of waiting processes: each wait with the process at the head of its chain.
 
     A wait of W on H continues into H's own wait when H was waiting at the
     moment W's wait began. Chains are followed one link per join until none
     extends; each round is one join of the waits with themselves on
     (instance, holder = waiter), and a link back to a process already in the
-    chain stops it.
+    chain stops it. A wait whose holder is unknown is a chain of depth 0.
     """
-    edges = lock_wait_edges(log, bucket_us)
-    link_key = INSTANCE
-    nxt = edges.select(
-        *link_key,
+    edges = lock_wait_edges(log).checkpoint(eager=True)
+    nxt = edges.where(F.col("holder_pid").isNotNull()).select(
+        *[F.col(c).alias(f"_n_{c}") for c in INSTANCE],
         F.col("waiter_pid").alias("_n_waiter"),
         F.col("holder_pid").alias("_n_holder"),
         F.col("_since_us").alias("_n_since"),
         F.col("_seen_us").alias("_n_seen"),
     )
-    chains = edges.withColumn("root_pid", F.col("holder_pid")).withColumn("depth", F.lit(1)).withColumn(
+    chains = edges.withColumn("root_pid", F.col("holder_pid")).withColumn("depth", F.col("holder_pid").isNotNull().cast("int")).withColumn(
         "_path", F.array("waiter_pid", "holder_pid")
     )
     while True:
         step = chains.join(
             nxt,
-            [chains[c] == nxt[c] for c in link_key] + [
+            [F.col(c) == F.col(f"_n_{c}") for c in INSTANCE] + [
                 F.col("root_pid") == F.col("_n_waiter"),
                 F.col("_n_since") <= F.col("_since_us"),
                 F.col("_since_us") <= F.col("_n_seen"),
                 ~F.array_contains(F.col("_path"), F.col("_n_holder")),
             ],
             "left",
-        ).drop(*[nxt[c] for c in link_key])
+        )
         grown = (
             step.groupBy(*[c for c in chains.columns])
             .agg(F.min("_n_holder").alias("_next"))
@@ -110,29 +104,35 @@ def lock_wait_chains(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> Data
     )
 
 
+# From the narrowest group of statements to all of them: what a duration is compared with.
+COMPARED_WITH = ([*INSTANCE, "query_id", "hour_of_day"], [*INSTANCE, "query_id"], ["query_id"], [])
+# Spread of log durations below which a difference means nothing: about 10 %.
+LEAST_SPREAD = 0.1
+
+
 def duration_anomalies(log: DataFrame, threshold: float = 3.5, min_calls: int = 20) -> DataFrame:
     """Statements far slower than is normal for their fingerprint, instance and hour of day.
 
-    The model of normal is robust: per (tenant, instance, fingerprint, UTC hour
-    of day), the median and the median absolute deviation of log duration, both
-    from mergeable quantile sketches. A statement is flagged when its robust
-    z-score exceeds `threshold` in a group with at least `min_calls` calls.
+    Normal is the median log duration, with the distance between its quartiles as the spread,
+    both from mergeable quantile sketches. Every timed statement is judged: against its
+    fingerprint, instance and UTC hour where these have at least `min_calls` calls, else against
+    its fingerprint on the instance, then anywhere, and at last against all statements.
+    `calls` is the size of the group used.
     """
-    timed = log.where(F.col("duration") > 0).where(F.col("query_id").isNotNull()).withColumn(
+    timed = log.where(F.col("duration") > 0).withColumn(
         "hour_of_day", (F.floor(F.unix_micros("log_time") / F.lit(3_600_000_000)) % 24).cast("int")
     ).withColumn("_ld", F.log(F.col("duration").cast("double")))
-    group = [*INSTANCE, "query_id", "hour_of_day"]
-    centre = timed.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("calls"), F.percentile_approx("_ld", 0.5, 10_000).alias("_median")
-    )
-    with_centre = timed.join(centre.where(F.col("calls") >= min_calls), group)
-    spread = with_centre.groupBy(*group).agg(
-        F.percentile_approx(F.abs(F.col("_ld") - F.col("_median")), 0.5, 10_000).alias("_mad")
-    )
-    scored = with_centre.join(spread, group).withColumn(
-        "score", (F.col("_ld") - F.col("_median")) / (F.lit(1.4826) * F.greatest(F.col("_mad"), F.lit(1e-9)))
-    )
-    return scored.where(F.col("score") > threshold).select(
+    usual = F.struct(F.count(F.lit(1)).alias("calls"), F.percentile_approx("_ld", [0.25, 0.5, 0.75], 10_000).alias("q"))
+    scored = timed
+    for i, group in enumerate(COMPARED_WITH):
+        level = timed.groupBy(*group).agg(usual.alias(f"_g{i}"))
+        if group:
+            scored = scored.join(level.where(F.col(f"_g{i}.calls") >= min_calls), group, "left")
+        else:
+            scored = scored.join(F.broadcast(level), F.lit(True), "left")  # one row
+    group = F.coalesce(*[F.col(f"_g{i}") for i in range(len(COMPARED_WITH))])
+    spread = F.greatest((group["q"][2] - group["q"][0]) / 1.349, F.lit(LEAST_SPREAD))
+    return scored.withColumn("score", (F.col("_ld") - group["q"][1]) / spread).where(F.col("score") > threshold).select(
         *INSTANCE, "log_sample_time", "log_id", "query_id", "hour_of_day", "duration",
-        F.exp("_median").alias("typical_ms"), "calls", "score",
+        F.exp(group["q"][1]).alias("typical_ms"), group["calls"].alias("calls"), "score",
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stmtvault.functions.text import literal_head, query_prefix
+from stmtvault.functions.text import fold_case_of, literal_head, query_prefix
 from stmtvault.schema import AVG_DURATION_TYPE, TRACE_COLUMNS
 
 
@@ -34,7 +34,7 @@ def prefix_matches(log: DataFrame, text: str | None) -> DataFrame:
 def _pattern(text: str) -> str:
     """The LIKE pattern for a search text, built the same way as `like_pattern` but in Python."""
     out = []
-    chars = iter(text.lower() + "%")
+    chars = iter(fold_case_of(text) + "%")
     for ch in chars:
         if ch == "\\":
             nxt = next(chars, None)

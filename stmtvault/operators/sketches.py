@@ -13,8 +13,8 @@ from stmtvault.schema import DURATION_TYPE
 
 # Relative error of the quantile sketch: its rank error is 1/accuracy of the group.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the distinct-count sketch's size; its error stays far below 5 % for small groups too.
+DISTINCT_SKETCH_SIZE = 14
 
 
 def duration_percentiles(log: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -35,12 +35,12 @@ def duration_percentiles(log: DataFrame, accuracy: int = PERCENTILE_ACCURACY) ->
     )
 
 
-def distinct_sessions_approx(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct sessions and processes per instance and day (HyperLogLog++)."""
+def distinct_sessions_approx(log: DataFrame, size: int = DISTINCT_SKETCH_SIZE) -> DataFrame:
+    """Estimated distinct sessions and processes per instance and day (HyperLogLog sketches)."""
     return log.groupBy("tenant", "instance_name", "log_sample_time").agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("sessionid", rsd).cast("double").alias("sessions_est"),
-        F.approx_count_distinct("pid", rsd).cast("double").alias("pids_est"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("sessionid", size)), F.lit(0)).cast("double").alias("sessions_est"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("pid", size)), F.lit(0)).cast("double").alias("pids_est"),
     )
 
 

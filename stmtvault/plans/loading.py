@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from stmtvault.functions.parsing import day_label, epoch_date, file_epoch
 from stmtvault.operators.records import DEFAULT_CHUNK_BYTES, exec_range, file_summaries, prepared_records
 from stmtvault.plans.provisioning import open_days
+from stmtvault.session import scratch_path
 from stmtvault.schema import (
     BAD_FILE_NAME,
     FILE_KEY,
@@ -195,24 +196,31 @@ class LoadPlan:
         return self.assessed.select("request_id", "tenant", "instance_name", "logfile_name", "error", "accepted_rows")
 
 
+# Backfill ids start here and stay negative.
+FIRST_BACKFILL_ID = -(1 << 62)
+
+
 def backfill_requests(files: DataFrame, ledger: DataFrame, requested_at) -> DataFrame:
     """Load requests for listed files that never loaded successfully.
 
     Each is filed under the UTC date of its epoch; a file whose name gives no
-    epoch gets no day and is rejected as a bad name when assessed. Ids come from
-    the files' own epochs, so they fall between their neighbours' without any
-    renumbering.
+    epoch gets no day and is rejected as a bad name when assessed. Ids rise in
+    order of the file names, so of two files with one target the later name wins.
+    The requests are written once, as ids could differ if they were worked out again.
     """
     succeeded = ledger.where(F.col("errors").isNull()).select(*FILE_KEY)
     candidates = files.select(*FILE_KEY, "file_path").join(succeeded, FILE_KEY, "left_anti")
     epoch = file_epoch(F.col("logfile_name"))
     # A global sort is range-partitioned, and ids taken right after it rise in its order.
-    ordered = candidates.orderBy(*FILE_KEY)
+    ordered = candidates.orderBy("logfile_name", *[c for c in FILE_KEY if c != "logfile_name"])
     # Negative ids never collide with the callers' own request ids.
-    return ordered.select(
-        (F.lit(-1) - F.monotonically_increasing_id()).alias("request_id"),
+    requests = ordered.select(
+        (F.lit(FIRST_BACKFILL_ID) + F.monotonically_increasing_id()).alias("request_id"),
         *FILE_KEY,
         F.date_format(epoch_date(epoch), "yyyy-MM-dd").alias("partition_name"),
         F.regexp_extract("file_path", r"^(.*)/[^/]+/[^/]+/csv_files/[^/]+$", 1).alias("log_base"),
         F.lit(requested_at).cast("timestamp").alias("requested_at"),
     )
+    path = scratch_path(files.sparkSession, "backfill-requests")
+    requests.write.parquet(path)
+    return files.sparkSession.read.schema(requests.schema).parquet(path)

@@ -24,7 +24,7 @@ _TRACE_TYPES = {
 
 # Turns `lower(text) || '%'` into a LIKE pattern Spark accepts: a backslash
 # before an ordinary character is dropped, since it only made that character literal.
-_PATTERN_SQL = "regexp_replace(concat(lower(p_text), '%'), '(?s)(\\\\\\\\[%_\\\\\\\\])|\\\\\\\\(.)', '$1$2')"
+_PATTERN_SQL = "regexp_replace(concat(lower(translate(p_text, 'Σİ', 'σi')), '%'), '(?s)(\\\\\\\\[%_\\\\\\\\])|\\\\\\\\(.)', '$1$2')"
 
 
 def _union_sql(warehouse, tenant: str, columns: list[str]) -> str:

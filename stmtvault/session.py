@@ -10,15 +10,17 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged intermediate results.
 
-    It is the session's `spark.checkpoint.dir`. Only when that is unset, as in a
-    local test session, is a fresh folder made and set as the checkpoint folder.
+    It is the session's `spark.checkpoint.dir`. Only a local session may leave that
+    unset; it gets a fresh folder of its own machine. On a cluster other machines
+    could not read such a folder, so there the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="stmtvault-")
-        spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 

@@ -49,7 +49,7 @@ def read_csv_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     `byte_offset` is the record's position in its file: a multi-line CSV file is
     never split across tasks, so an id taken straight after the scan rises in
     file order. A record with the wrong number of fields keeps the count of
-    separators it had.
+    separators it had outside quotes.
     """
     scan = spark.read.schema(_SCAN_SCHEMA).options(**CSV_READ_OPTIONS).csv(list(paths))
     path = F.col("_metadata.file_path")
@@ -60,7 +60,7 @@ def read_csv_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.regexp_extract(path, _PATH_PATTERN, 4).alias("logfile_name"),
         F.monotonically_increasing_id().alias("byte_offset"),
         F.when(corrupt.isNull(), F.lit(EXPECTED_FIELD_COUNT))
-        .otherwise(F.size(F.split(F.regexp_replace(corrupt, r"[\r\n]+$", ""), "#")))
+        .otherwise(F.size(F.split(F.regexp_replace(corrupt, r'"[^"]*"|[\r\n]+$', ""), "#")))
         .cast("int")
         .alias("field_count"),
         *[F.col(c) for c in CSV_FIELDS],
