@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stmtvault.operators import intervals, reports, search, sketches
-from stmtvault.functions.text import query_prefix
-from stmtvault.operators.records import distinct_records, exec_range, prepared_records, type_records
+from stmtvault.operators.records import distinct_records, exec_range, file_summaries, numbered_records, type_records
 from stmtvault.plans import loading
 from stmtvault.plans.checks import duplicate_record_report as _duplicate_record_report
 from stmtvault.plans.checks import key_violations
@@ -158,8 +157,9 @@ def file_partition_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def ordered_log_id(spark: SparkSession, folder: str) -> DataFrame:
     """Ids that keep file order within a file and epoch order across files."""
-    prepared = prepared_records(read_inputs(spark, folder).records)
-    return prepared.where(F.col("log_id").isNotNull()).select(*RECORD_KEY, "log_id")
+    records = read_inputs(spark, folder).records
+    numbered = numbered_records(records, file_summaries(records).select(*FILE_KEY, "chunks"))
+    return numbered.where(F.col("log_id").isNotNull()).select(*RECORD_KEY, "log_id")
 
 
 def exec_range_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,16 +170,19 @@ def exec_range_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_prefix_key(spark: SparkSession, folder: str) -> DataFrame:
     """The stored search key of every loaded statement."""
-    log = _log(spark, folder)
-    return log.select("tenant", "instance_name", "log_sample_time", "log_id", query_prefix(F.col("query")).alias("query_prefix"))
+    wh = loaded_warehouse(spark, read_inputs(spark, folder))
+    return spark.table(wh.log_table).select("tenant", "instance_name", "log_sample_time", "log_id", "query_prefix")
 
 
 # -- loading -----------------------------------------------------------------------
 
 
 def load_error_capture(spark: SparkSession, folder: str) -> DataFrame:
-    """Every load request assessed: its error code, or the number of records it writes."""
-    return _plan(spark, folder).errors()
+    """Every load request in order, with its recorded error code or the number of records it wrote."""
+    wh = loaded_warehouse(spark, read_inputs(spark, folder))
+    return wh.attempts().orderBy(*loading.REQUEST_ORDER).select(
+        "request_id", "tenant", "instance_name", "logfile_name", "error", "accepted_rows"
+    )
 
 
 def load_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,18 +210,20 @@ def partitioned_log_write(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_log_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Load one file end to end: the latest request, applied after all earlier ones."""
+def load_log_file(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
+    """Load one file end to end: that of the given request, or the latest, applied after all earlier ones."""
     inputs = read_inputs(spark, folder)
-    last = inputs.requests.orderBy(F.col("requested_at").desc(), F.col("request_id").desc()).select("request_id").first()
+    order = F.struct(*loading.REQUEST_ORDER)
+    chosen = inputs.requests if request_id is None else inputs.requests.where(F.col("request_id") == F.lit(request_id))
+    last = chosen.agg(F.max(order).alias("at")).first()["at"]
     wh = new_warehouse(spark)
     wh.setup_instances(inputs.registrations)
     wh.open_requested_days(inputs.day_requests)
     if last is None:
         return spark.createDataFrame([], "request_id bigint, tenant string, instance_name string, "
                                      "logfile_name string, errors string, load_count bigint")
-    earlier = inputs.requests.where(F.col("request_id") != F.lit(last.request_id))
-    wh.apply_requests(earlier, inputs.records, inputs.files)
+    at = F.struct(F.lit(last.requested_at).alias("requested_at"), F.lit(last.request_id).alias("request_id"))
+    wh.apply_requests(inputs.requests.where(order < at), inputs.records, inputs.files)
     assessed = wh.apply_requests(inputs.requests.where(F.col("request_id") == F.lit(last.request_id)), inputs.records, inputs.files)
     return assessed.select(
         "request_id", "tenant", "instance_name", "logfile_name", F.col("error").alias("errors"),
@@ -227,8 +232,9 @@ def load_log_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """Reloads of an already loaded target, with its rows before and after."""
-    return loading.reloads(_plan(spark, folder).assessed)
+    """Apply every load request and report the reloads among them, with their target's rows before and after."""
+    wh = loaded_warehouse(spark, read_inputs(spark, folder))
+    return loading.reloads(wh.attempts())
 
 
 def file_partition_drop(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,31 +276,33 @@ def missed_file_backfill(spark: SparkSession, folder: str) -> DataFrame:
 # -- searches ------------------------------------------------------------------------
 
 
-def _busiest_instance_day(log: DataFrame):
-    return _busiest(log, ["tenant", "instance_name", "log_sample_time"])
+def _busiest_loaded(plan: LoadPlan, keys: list[str]) -> Row | None:
+    """As `_busiest` of the loaded log, from the row counts of its files."""
+    counted = plan.winners.where("accepted_rows > 0").groupBy(*keys).agg(F.sum("accepted_rows").alias("_n"))
+    return counted.orderBy(F.col("_n").desc(), *[F.col(k).asc_nulls_last() for k in keys]).first()
 
 
 def query_prefix_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Statements starting with the search text, on the busiest instance and day."""
-    log = _log(spark, folder)
-    at = _busiest_instance_day(log)
-    log, at = _narrowed(log, folder, at)
+    plan = _plan(spark, folder)
+    at = _busiest_loaded(plan, ["tenant", "instance_name", "log_sample_time"])
+    log, at = _narrowed(plan.log(), folder, at)
     return search.query_prefix_filter(log, at.tenant, at.instance_name, DEFAULT_SEARCH_TEXT, at.log_sample_time)
 
 
 def query_pid_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-process statistics of statements starting with the search text, on the busiest instance and day."""
-    log = _log(spark, folder)
-    at = _busiest_instance_day(log)
-    log, at = _narrowed(log, folder, at)
+    plan = _plan(spark, folder)
+    at = _busiest_loaded(plan, ["tenant", "instance_name", "log_sample_time"])
+    log, at = _narrowed(plan.log(), folder, at)
     return search.query_pid_stats(log, at.tenant, at.instance_name, DEFAULT_SEARCH_TEXT, at.log_sample_time)
 
 
 def query_prefix_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Prefix statistics per instance, day and process, for the busiest tenant."""
-    log = _log(spark, folder)
-    at = _busiest(log, ["tenant"])
-    log, at = _narrowed(log, folder, at)
+    plan = _plan(spark, folder)
+    at = _busiest_loaded(plan, ["tenant"])
+    log, at = _narrowed(plan.log(), folder, at)
     return search.query_prefix_daily_stats(log, at.tenant, DEFAULT_SEARCH_TEXT)
 
 

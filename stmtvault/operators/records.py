@@ -1,8 +1,8 @@
 """Record-level operators: deduplicate, type and validate, number in file order, range.
 
-These run once per load over the raw records and are the bulk of its work. All
-are built-in expressions; the only shuffle is by (file, chunk), which the
-dedupe, the per-file counts and the numbering window share.
+A load passes over the raw records twice: a narrow pass counts and judges every
+file's records, then a wide one types and numbers those of the accepted files. All
+are built-in expressions.
 """
 
 from __future__ import annotations
@@ -37,19 +37,9 @@ _CONVERTED = {
 }
 
 
-def with_chunks(records: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """Add `_chunk` (byte range of the file) and cluster the rows by (file, chunk).
-
-    Rows that are copies of one record share file and byte_offset, hence chunk,
-    so the clustering also serves the dedupe that follows.
-    """
-    chunked = records.withColumn("_chunk", F.floor(F.col("byte_offset") / F.lit(chunk_bytes)))
-    return chunked.repartition(*FILE_KEY, "_chunk")
-
-
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record: copies of a re-shipped file agree on their key, so the key decides."""
-    return records.dropDuplicates(RECORD_KEY + (["_chunk"] if "_chunk" in records.columns else []))
+    return records.dropDuplicates(RECORD_KEY)
 
 
 def type_records(records: DataFrame) -> DataFrame:
@@ -78,34 +68,64 @@ def type_records(records: DataFrame) -> DataFrame:
     )
 
 
-def file_positions(records: DataFrame) -> DataFrame:
-    """Add `position`, each record's 1-based place in its file by byte_offset.
+def _with_chunk(records: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Add `_chunk`, the byte range of the file that a record starts in."""
+    placed = records.where(F.col("byte_offset").isNotNull())
+    return placed.withColumn("_chunk", F.floor(F.col("byte_offset") / F.lit(chunk_bytes)))
+
 
-    Expects distinct records carrying `_chunk` (see `with_chunks`). Chunk sizes
-    are counted, turned into per-file starting offsets over the small table of
-    chunks, and joined back; the final row_number runs per (file, chunk), so no
-    task ever holds more than one chunk of a file.
+def file_summaries(raw: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Per file: distinct record count, the error of its first bad record, and the records of each chunk.
+
+    Reads only the fields that can be wrong. Counts are combined on each task before they
+    are shuffled, however large or skewed a file is.
     """
-    counts = records.groupBy(*FILE_KEY, "_chunk").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(*FILE_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select(*FILE_KEY, "_chunk", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_base"))
-    in_chunk = Window.partitionBy(*FILE_KEY, "_chunk").orderBy("byte_offset")
-    return (
-        records.join(bases, [*FILE_KEY, "_chunk"])
-        .withColumn("position", (F.col("_base") + F.row_number().over(in_chunk)).cast("long"))
-        .drop("_base")
+    judged = type_records(_with_chunk(raw, chunk_bytes)).select(*RECORD_KEY, "_chunk", "error")
+    per_chunk = distinct_records(judged).groupBy(*FILE_KEY, "_chunk").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(F.when(F.col("error").isNotNull(), F.struct("byte_offset", "error"))).alias("_bad"),
+    )
+    return per_chunk.groupBy(*FILE_KEY).agg(
+        F.sum("rows").alias("records"),
+        F.min("_bad").getField("error").alias("first_error"),
+        F.collect_list(F.struct(F.col("_chunk").alias("chunk"), "rows")).alias("chunks"),
     )
 
 
-def log_ids(records: DataFrame) -> DataFrame:
-    """Add `log_timestamp` (the file's epoch) and `log_id` = epoch * 10^9 + position.
+def numbered_records(
+    raw: DataFrame, files: DataFrame, targets: list[str] | None = None, chunk_bytes: int = DEFAULT_CHUNK_BYTES
+) -> DataFrame:
+    """Distinct, typed records of the given files, with `log_timestamp` and `log_id`.
 
-    Ids keep file order within a file and epoch order across files; files whose
-    names give no epoch get NULL for both.
+    `files` has the file's key and its `chunks` (see `file_summaries`); its other columns,
+    whose names start with `_`, are added to the rows. A file may come once per value of
+    the columns `targets`. `log_id` is the file's epoch * 10^9 + the record's place in the
+    file, so ids keep file order within a file and epoch order across files; a name without
+    an epoch gives NULL for both.
+
+    Places count on from the chunks before, so no task holds more than one chunk of a file,
+    and one shuffle by (file, chunk) serves the join, the removal of copies and the numbering.
     """
+    part = F.col("_part")
+    before = F.aggregate(
+        F.filter("chunks", lambda c: c["chunk"] < part["chunk"]), F.lit(0).cast("long"), lambda n, c: n + c["rows"]
+    )
+    chunks = files.withColumn("_part", F.explode("chunks")).withColumn("_before", before)
+    chunks = chunks.withColumn("_chunk", part["chunk"]).drop("chunks", "_part")
+    in_chunk = Window.partitionBy(*FILE_KEY, "_chunk", *(targets or [])).orderBy("byte_offset")
+    placed = (
+        _with_chunk(raw, chunk_bytes)
+        .join(chunks, [*FILE_KEY, "_chunk"])
+        .withColumn("_place", F.col("_before") + F.dense_rank().over(in_chunk))
+        .withColumn("_copy_of", F.lag("byte_offset").over(in_chunk))
+        .where(~F.col("_copy_of").eqNullSafe(F.col("byte_offset")))
+    )
     epoch = file_epoch(F.col("logfile_name"))
-    return records.withColumn("log_timestamp", epoch).withColumn(
-        "log_id", F.col("log_timestamp") * F.lit(IDS_PER_FILE) + F.col("position")
+    return (
+        type_records(placed)
+        .withColumn("log_timestamp", epoch)
+        .withColumn("log_id", F.col("log_timestamp") * F.lit(IDS_PER_FILE) + F.col("_place"))
+        .drop("_chunk", "_before", "_place", "_copy_of")
     )
 
 
@@ -129,21 +149,3 @@ def exec_range(log_time: str = "log_time", duration: str = "duration"):
 
 def with_query_prefix(log: DataFrame) -> DataFrame:
     return log.withColumn("query_prefix", query_prefix(F.col("query")))
-
-
-def prepared_records(raw: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """Distinct, typed and numbered records of every file: the shared base of all loads."""
-    chunked = with_chunks(raw, chunk_bytes)
-    return log_ids(file_positions(type_records(distinct_records(chunked)))).drop("_chunk")
-
-
-def file_summaries(prepared: DataFrame) -> DataFrame:
-    """Per file: distinct record count and the error of its first bad record.
-
-    Partial aggregation keeps this cheap however large or skewed a file is.
-    """
-    first_bad = F.min(F.when(F.col("error").isNotNull(), F.struct("byte_offset", "error")))
-    return prepared.groupBy(*FILE_KEY).agg(
-        F.count(F.lit(1)).alias("records"),
-        first_bad.getField("error").alias("first_error"),
-    )

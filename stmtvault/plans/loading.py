@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stmtvault.functions.parsing import day_label, epoch_date, file_epoch
-from stmtvault.operators.records import DEFAULT_CHUNK_BYTES, exec_range, file_summaries, prepared_records
+from stmtvault.operators.records import DEFAULT_CHUNK_BYTES, exec_range, file_summaries, numbered_records
 from stmtvault.plans.provisioning import open_days
 from stmtvault.session import scratch_path
 from stmtvault.schema import (
@@ -103,6 +103,7 @@ def assess_requests(
         "requested_at",
         error.alias("error"),
         F.when(error.isNull(), F.coalesce(F.col("records"), F.lit(0)).cast("long")).alias("accepted_rows"),
+        "chunks",
     )
 
 
@@ -117,7 +118,7 @@ def winning_loads(assessed: DataFrame) -> DataFrame:
     )
 
 
-def log_rows(prepared: DataFrame, winners: DataFrame) -> DataFrame:
+def log_rows(records: DataFrame, winners: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
     """The instance-log rows of the winning files, in the layout of the stored log."""
     chosen = winners.select(
         F.col("_source_tenant").alias("tenant"),
@@ -126,8 +127,9 @@ def log_rows(prepared: DataFrame, winners: DataFrame) -> DataFrame:
         F.col("tenant").alias("_tenant"),
         F.col("instance_name").alias("_instance"),
         F.col("log_sample_time").alias("_day"),
+        "chunks",
     )
-    rows = prepared.join(chosen, FILE_KEY)
+    rows = numbered_records(records, chosen, ["_day"], chunk_bytes)
     return rows.select(
         F.col("_tenant").alias("tenant"),
         F.col("_instance").alias("instance_name"),
@@ -179,22 +181,19 @@ class LoadPlan:
 
     def __init__(self, inputs: LogInputs, chunk_bytes: int = DEFAULT_CHUNK_BYTES):
         self.inputs = inputs
-        self.prepared = prepared_records(inputs.records, chunk_bytes)
-        self.summaries = file_summaries(self.prepared)
+        self.chunk_bytes = chunk_bytes
+        self.summaries = file_summaries(inputs.records, chunk_bytes)
         self.days = open_days(inputs.day_requests, inputs.registrations)
         self.assessed = assess_requests(inputs.requests, inputs.files, self.days, self.summaries)
         self.winners = winning_loads(self.assessed)
 
     def log(self) -> DataFrame:
         """The final rows of all instance logs."""
-        return log_rows(self.prepared, self.winners)
+        return log_rows(self.inputs.records, self.winners, self.chunk_bytes)
 
     def ledger(self) -> DataFrame:
         return load_ledger(self.assessed)
 
-    def errors(self) -> DataFrame:
-        return self.assessed.select("request_id", "tenant", "instance_name", "logfile_name", "error", "accepted_rows")
-
 
 # Backfill ids start here and stay negative.
 FIRST_BACKFILL_ID = -(1 << 62)

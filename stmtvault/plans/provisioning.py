@@ -8,7 +8,7 @@ first qualifying request decides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stmtvault.functions.parsing import day_label, is_identifier
@@ -74,35 +74,31 @@ def open_days(day_requests: DataFrame, registrations: DataFrame) -> DataFrame:
     )
 
 
-def partition_ledger(day_requests: DataFrame, registrations: DataFrame) -> DataFrame:
-    """Outcome of the last request per (tenant, instance, partition name), as an audited scheduler records it.
+def judged_day_requests(day_requests: DataFrame, known_instances: DataFrame, opened: DataFrame) -> DataFrame:
+    """Day requests with their outcome: lower-cased names, `day`, `requested_at` and `error`.
 
-    Errors: BAD_DATE for a malformed or impossible date, NO_INSTANCE for an
-    instance never created, DAY_EXISTS when the day was open before this
-    request; NULL when this request opened it. Requests of tenants that were
-    never set up have no ledger to go to and are left out.
+    Errors: BAD_DATE for a malformed or impossible date, NO_INSTANCE for an instance that
+    does not exist, DAY_EXISTS when the day was open before this request, which it was when
+    it is in `opened` or an earlier request of the same batch opened it. NULL when this
+    request opens the day.
     """
-    attempts = _day_attempts(day_requests).join(valid_tenants(registrations), "tenant", "left_semi")
-    return ledger_from_attempts(attempts, created_instances(registrations))
-
-
-def ledger_from_attempts(attempts: DataFrame, known_instances: DataFrame) -> DataFrame:
-    """The partition ledger from recorded day attempts (lower-cased names, `day` parsed)."""
+    key = ["tenant", "instance_name", "day"]
     known = known_instances.select("tenant", "instance_name").withColumn("_known", F.lit(True))
-    flagged = attempts.join(known, ["tenant", "instance_name"], "left")
-    key = ["tenant", "instance_name", "partition_name"]
-    per_key = flagged.groupBy(*key).agg(
-        F.max("requested_at").alias("partition_created_at"),
-        F.count(F.lit(1)).alias("_requests"),
-        F.first("day", ignorenulls=True).alias("_day"),
-        F.max(F.coalesce("_known", F.lit(False))).alias("_known"),
-    )
-    # Every qualifying request for a day carries the same partition name, so a
-    # key with more than one request had its day open before its last one.
-    errors = (
-        F.when(F.col("_day").isNull(), F.lit(BAD_DATE))
-        .when(~F.col("_known"), F.lit(NO_INSTANCE))
-        .when(F.col("_requests") > 1, F.lit(DAY_EXISTS))
+    before = opened.select(*key).distinct().withColumn("_open", F.lit(True))
+    flagged = _day_attempts(day_requests).join(known, key[:2], "left").join(before, key, "left")
+    nth = F.row_number().over(Window.partitionBy(*key).orderBy("requested_at"))
+    error = (
+        F.when(F.col("day").isNull(), F.lit(BAD_DATE))
+        .when(F.col("_known").isNull(), F.lit(NO_INSTANCE))
+        .when(F.col("_open").isNotNull() | (F.col("_nth") > 1), F.lit(DAY_EXISTS))
     )
-    return per_key.select(*key, "partition_created_at", errors.alias("errors"))
+    return flagged.withColumn("_nth", nth).select("tenant", "instance_name", "partition_name", "day", "requested_at", error.alias("error"))
 
+
+def partition_ledger(attempts: DataFrame) -> DataFrame:
+    """Per (tenant, instance, partition name) the time and error of its last recorded request."""
+    # Of requests made at the same moment, the one that opened the day came first.
+    order = F.struct("requested_at", F.col("error").isNotNull())
+    return attempts.groupBy("tenant", "instance_name", "partition_name").agg(
+        F.max("requested_at").alias("partition_created_at"), F.max_by("error", order).alias("errors")
+    )

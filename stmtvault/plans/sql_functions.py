@@ -1,13 +1,11 @@
-"""Per-tenant SQL table functions over the stored instance logs.
+"""Per-tenant SQL table functions over the stored log.
 
 For each tenant, `<tenant>_select_pid(instance_name, pid, day)` traces one
 process and `<tenant>_select_query_pid_count(instance_name, text, day)`
-summarises statements by prefix. Each reads a `UNION ALL` of that tenant's
-instance tables, tagged with their instance names, so an instance of another
-tenant simply matches nothing; Spark removes the branches of other instances
-and pushes the day filter into the scan. They are temporary functions, which
-Spark lets callers name without a database, and are recreated whenever an
-instance is added.
+summarises statements by prefix. Each reads only that tenant's partitions, so an
+instance of another tenant simply matches nothing, and an instance added later is
+covered at once. Spark turns the instance and the day into partition filters. They
+are temporary functions, which Spark lets callers name without a database.
 """
 
 from __future__ import annotations
@@ -27,29 +25,18 @@ _TRACE_TYPES = {
 _PATTERN_SQL = "regexp_replace(concat(lower(translate(p_text, 'Σİ', 'σi')), '%'), '(?s)(\\\\\\\\[%_\\\\\\\\])|\\\\\\\\(.)', '$1$2')"
 
 
-def _union_sql(warehouse, tenant: str, columns: list[str]) -> str:
-    instances = warehouse.instances(tenant)
-    cols = ", ".join(f"`{c}`" for c in columns)
-    if not instances:
-        typed = ", ".join(f"CAST(NULL AS {_TRACE_TYPES.get(c, 'STRING')}) AS `{c}`" for c in columns)
-        return f"SELECT CAST(NULL AS STRING) AS instance_name, {typed} WHERE false"
-    parts = [f"SELECT '{i}' AS instance_name, {cols} FROM {warehouse.log_table(tenant, i)}" for i in instances]
-    return " UNION ALL ".join(parts)
-
-
 def pid_function_sql(warehouse, tenant: str) -> str:
     cols = ", ".join(f"`{c}`" for c in TRACE_COLUMNS)
     returns = ", ".join(f"`{c}` {_TRACE_TYPES[c]}" for c in TRACE_COLUMNS)
     return (
         f"CREATE OR REPLACE TEMPORARY FUNCTION {tenant}_select_pid(p_instance STRING, p_pid INT, p_day DATE) "
         f"RETURNS TABLE ({returns}) RETURN "
-        f"SELECT {cols} FROM ({_union_sql(warehouse, tenant, TRACE_COLUMNS)}) "
-        "WHERE instance_name = p_instance AND pid = p_pid AND log_sample_time = p_day ORDER BY log_id"
+        f"SELECT {cols} FROM {warehouse.log_table} "
+        f"WHERE tenant = '{tenant}' AND instance_name = p_instance AND pid = p_pid AND log_sample_time = p_day ORDER BY log_id"
     )
 
 
 def prefix_function_sql(warehouse, tenant: str) -> str:
-    source = _union_sql(warehouse, tenant, ["pid", "duration", "query_prefix", "log_sample_time"])
     return (
         f"CREATE OR REPLACE TEMPORARY FUNCTION {tenant}_select_query_pid_count("
         "p_instance STRING, p_text STRING, p_day DATE) "
@@ -57,8 +44,8 @@ def prefix_function_sql(warehouse, tenant: str) -> str:
         "min_duration DECIMAL(18,3), max_duration DECIMAL(18,3)) RETURN "
         "SELECT pid, count(1) AS sql_count, CAST(avg(duration) AS DECIMAL(22,7)) AS avg_duration, "
         "min(duration) AS min_duration, max(duration) AS max_duration "
-        f"FROM ({source}) "
-        f"WHERE instance_name = p_instance AND log_sample_time = p_day AND query_prefix LIKE {_PATTERN_SQL} "
+        f"FROM {warehouse.log_table} "
+        f"WHERE tenant = '{tenant}' AND instance_name = p_instance AND log_sample_time = p_day AND query_prefix LIKE {_PATTERN_SQL} "
         "GROUP BY pid ORDER BY sql_count DESC, pid ASC NULLS LAST"
     )
 

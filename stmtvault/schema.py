@@ -67,8 +67,7 @@ TYPED_FIELDS = [
     T.StructField("query_id", T.LongType(), True),
 ]
 
-# The stored instance log: one table per tenant and instance, partitioned by the
-# last two columns. `query_prefix` is the search key; searches never return it.
+# The instance log, one per tenant and instance, partitioned by the last two columns. `query_prefix` is the search key; searches never return it.
 INSTANCE_LOG_SCHEMA = T.StructType(
     [
         T.StructField("log_id", T.LongType(), True),
@@ -139,6 +138,7 @@ DAY_ATTEMPT_SCHEMA = T.StructType(
         T.StructField("partition_name", T.StringType(), True),
         T.StructField("day", T.DateType(), True),
         T.StructField("requested_at", T.TimestampType(), True),
+        T.StructField("error", T.StringType(), True),
     ]
 )
 

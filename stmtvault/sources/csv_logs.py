@@ -43,6 +43,17 @@ def log_file_path(log_base: str, tenant: str, instance: str, logfile_name: str)
     return f"{log_base.rstrip('/')}/{tenant}/{instance}/csv_files/{logfile_name}.csv"
 
 
+def list_csv_logs(spark: SparkSession, log_bases: Sequence[str]) -> DataFrame:
+    """The CSV files under the given folders, with their owner and name; their content is not read."""
+    if not log_bases:
+        return spark.createDataFrame([], "file_path string, tenant string, instance_name string, logfile_name string")
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(list(log_bases))
+    names = {"tenant": 2, "instance_name": 3, "logfile_name": 4}
+    return found.where(F.col("path").rlike(_PATH_PATTERN)).select(
+        F.col("path").alias("file_path"), *[F.regexp_extract("path", _PATH_PATTERN, i).alias(c) for c, i in names.items()]
+    )
+
+
 def read_csv_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Raw records of the given CSV files, in the `log_records` shape.
 
@@ -51,6 +62,8 @@ def read_csv_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     file order. A record with the wrong number of fields keeps the count of
     separators it had outside quotes.
     """
+    if not paths:
+        return spark.createDataFrame([], RAW_RECORD_SCHEMA)
     scan = spark.read.schema(_SCAN_SCHEMA).options(**CSV_READ_OPTIONS).csv(list(paths))
     path = F.col("_metadata.file_path")
     corrupt = F.col("_corrupt_record")

@@ -1,16 +1,16 @@
-"""The stored warehouse: one catalog database per tenant, one log table per instance.
+"""The stored warehouse: one log of all instances, seen through one database per tenant.
 
 Layout, all created with Spark SQL DDL:
 
-* `<prefix><tenant>_logs` — the tenant's database, at `<root>/<tenant>_logs`;
-* `<instance>_log` in it — the instance log, partitioned by (log_sample_time,
-  log_timestamp), i.e. by the caller's day and then by file;
-* `load_attempts` and `day_attempts` in it — append-only ledgers of every load
-  and every day-opening request; the load ledger and partition ledger are
-  their latest state per key;
+* `<prefix>logs_meta.log` — the rows of every instance log, partitioned by tenant,
+  instance, the caller's day and then by file, so that a batch of loads over any number
+  of instances is one write, and a search reads only the folders of its instance and day;
+* `<prefix>logs_meta.load_attempts` and `day_attempts` — append-only ledgers of every load
+  and every day-opening request; the load ledger and partition ledger are their latest
+  state per key;
 * `<prefix>logs_meta.open_days` — the registry of days opened for loading;
-* `<prefix>logs_meta.unrouted_load_attempts` — attempts naming a tenant that
-  was never set up, kept so that none is lost.
+* `<prefix><tenant>_logs` — the tenant's database. Its `<instance>_log`, `load_attempts` and
+  `day_attempts` are views of that tenant's part of the tables above.
 
 Loads are set operations (see `stmtvault.plans.loading`): a batch of requests
 is assessed in one job, the winning file of each touched partition is written
@@ -20,13 +20,12 @@ batch that stops part way is repaired by applying it again.
 
 from __future__ import annotations
 
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stmtvault.functions.parsing import day_label
-from stmtvault.operators.records import DEFAULT_CHUNK_BYTES, file_summaries, prepared_records, with_query_prefix
+from stmtvault.operators.records import DEFAULT_CHUNK_BYTES, file_summaries, with_query_prefix
 from stmtvault.plans import loading, provisioning
 from stmtvault.schema import (
     DAY_ATTEMPT_SCHEMA,
@@ -38,7 +37,9 @@ from stmtvault.schema import (
     OPEN_DAY_SCHEMA,
     TARGET_KEY,
 )
-from stmtvault.session import shared_dir
+from stmtvault.session import scratch_path
+from stmtvault.sources.csv_logs import list_csv_logs, read_csv_logs
+
 
 
 def _ddl(schema) -> str:
@@ -46,8 +47,6 @@ def _ddl(schema) -> str:
 
 
 def _name_ok(name: str | None) -> bool:
-    import re
-
     return name is not None and re.fullmatch(r"[a-z_][a-z0-9_]*", name) is not None
 
 
@@ -64,13 +63,14 @@ class Warehouse:
         self.prefix = prefix
         self.meta_db = f"{prefix}logs_meta"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.meta_db}` LOCATION '{self.root}/logs_meta'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self._meta('open_days')} (tenant string, {_ddl(OPEN_DAY_SCHEMA)}) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self._meta('load_attempts')} ({_ddl(LOAD_ATTEMPT_SCHEMA)}) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self._meta('day_attempts')} ({_ddl(DAY_ATTEMPT_SCHEMA)}) USING parquet")
+        # Writes replace only the partitions that they bring rows for.
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{self.meta_db}`.`open_days` (tenant string, {_ddl(OPEN_DAY_SCHEMA)}) "
-            "USING parquet"
-        )
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{self.meta_db}`.`unrouted_load_attempts` ({_ddl(LOAD_ATTEMPT_SCHEMA)}) "
-            "USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {self.log_table} (tenant string, instance_name string, {_ddl(INSTANCE_LOG_SCHEMA)}) "
+            "USING parquet OPTIONS ('partitionOverwriteMode' = 'dynamic') "
+            f"PARTITIONED BY ({', '.join(TARGET_KEY)})"
         )
 
     # -- names ---------------------------------------------------------------
@@ -80,10 +80,13 @@ class Warehouse:
             raise ValueError(f"unusable tenant name: {tenant!r}")
         return f"{self.prefix}{tenant}_logs"
 
-    def log_table(self, tenant: str, instance: str) -> str:
-        if not _name_ok(instance):
-            raise ValueError(f"unusable instance name: {instance!r}")
-        return f"`{self.tenant_db(tenant)}`.`{instance}_log`"
+    def _meta(self, table: str) -> str:
+        return f"`{self.meta_db}`.`{table}`"
+
+    @property
+    def log_table(self) -> str:
+        """The table that holds the rows of every instance log."""
+        return self._meta("log")
 
     def has_tenant(self, tenant: str) -> bool:
         return _name_ok(tenant) and self.spark.catalog.databaseExists(self.tenant_db(tenant))
@@ -92,7 +95,7 @@ class Warehouse:
         return (
             self.has_tenant(tenant)
             and _name_ok(instance)
-            and self.spark.catalog.tableExists(f"{instance}_log", self.tenant_db(tenant))
+            and self.spark.catalog.tableExists(f"{self.tenant_db(tenant)}.{instance}_log")
         )
 
     def tenants(self) -> list[str]:
@@ -111,17 +114,20 @@ class Warehouse:
         db = self.tenant_db(tenant)
         existed = self.spark.catalog.databaseExists(db)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{tenant}_logs'")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`load_attempts` ({_ddl(LOAD_ATTEMPT_SCHEMA)}) USING parquet")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`day_attempts` ({_ddl(DAY_ATTEMPT_SCHEMA)}) USING parquet")
+        for ledger in ("load_attempts", "day_attempts"):
+            self.spark.sql(
+                f"CREATE VIEW IF NOT EXISTS `{db}`.`{ledger}` AS SELECT * FROM {self._meta(ledger)} WHERE tenant = '{tenant}'"
+            )
         return not existed
 
     def create_instance(self, tenant: str, instance: str) -> bool:
-        """Create the empty partitioned log table of one instance; False if it already existed."""
-        table = self.log_table(tenant, instance)
+        """Create the empty log of one instance, a view of its partitions; False if it already existed."""
+        if not _name_ok(instance):
+            raise ValueError(f"unusable instance name: {instance!r}")
         existed = self.has_instance(tenant, instance)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(INSTANCE_LOG_SCHEMA)}) USING parquet "
-            "PARTITIONED BY (log_sample_time, log_timestamp)"
+            f"CREATE VIEW IF NOT EXISTS `{self.tenant_db(tenant)}`.`{instance}_log` AS SELECT {', '.join(INSTANCE_LOG_COLUMNS)} "
+            f"FROM {self.log_table} WHERE tenant = '{tenant}' AND instance_name = '{instance}'"
         )
         return not existed
 
@@ -133,7 +139,7 @@ class Warehouse:
         return report
 
     def setup_instances(self, registrations: DataFrame) -> DataFrame:
-        """Create a log table for every usable registered (tenant, instance) pair."""
+        """Create a log for every usable registered (tenant, instance) pair."""
         self.setup_tenants(registrations)
         report = provisioning.instances(registrations)
         for row in report.where("created").select("tenant", "instance_name").collect():
@@ -143,7 +149,7 @@ class Warehouse:
     # -- days ----------------------------------------------------------------
 
     def open_days(self) -> DataFrame:
-        return self.spark.table(f"`{self.meta_db}`.`open_days`")
+        return self.spark.table(self._meta("open_days"))
 
     def created_instances(self) -> DataFrame:
         rows = [(t, i) for t in self.tenants() for i in self.instances(t)]
@@ -156,65 +162,46 @@ class Warehouse:
         known tenant is also appended to that tenant's day ledger. Returns the
         registry of open days.
         """
-        attempts = day_requests.select(
-            F.lower("tenant").alias("tenant"),
-            F.lower("instance_name").alias("instance_name"),
-            "partition_name",
-            day_label(F.col("partition_name")).alias("day"),
-            "requested_at",
-        )
-        known = self.created_instances()
-        qualifying = attempts.where(F.col("day").isNotNull()).join(known, ["tenant", "instance_name"], "left_semi")
-        new_days = (
-            qualifying.groupBy("tenant", "instance_name", "day")
-            .agg(F.min("requested_at").alias("opened_at"), F.count(F.lit(1)).alias("requests"))
-            .join(self.open_days().select("tenant", "instance_name", "day"), ["tenant", "instance_name", "day"], "left_anti")
+        attempts = provisioning.judged_day_requests(day_requests, self.created_instances(), self.open_days())
+        if audited:
+            # Written first: once the days are open, the same requests would be judged differently.
+            tenants = self.spark.createDataFrame([(t,) for t in self.tenants()], "tenant string")
+            rows = attempts.join(tenants, "tenant", "left_semi").select(*DAY_ATTEMPT_SCHEMA.fieldNames())
+            rows.write.insertInto(self._meta("day_attempts"))
+        opening = attempts.groupBy("tenant", "instance_name", "day").agg(
+            F.min(F.when(F.col("error").isNull(), F.col("requested_at"))).alias("opened_at"), F.count(F.lit(1)).alias("requests")
         )
-        new_days.select("tenant", *[f.name for f in OPEN_DAY_SCHEMA.fields]).write.insertInto(
-            f"`{self.meta_db}`.`open_days`"
+        opening.where(F.col("opened_at").isNotNull()).select("tenant", *OPEN_DAY_SCHEMA.fieldNames()).write.insertInto(
+            self._meta("open_days")
         )
-        if audited:
-            tenant_names = self.tenants()
-            for tenant in tenant_names:
-                rows = attempts.where(F.col("tenant") == tenant).select(*[f.name for f in DAY_ATTEMPT_SCHEMA.fields])
-                rows.write.insertInto(f"`{self.tenant_db(tenant)}`.`day_attempts`")
         return self.open_days()
 
     def partition_ledger(self) -> DataFrame:
         """Latest outcome per (tenant, instance, partition name) over all recorded day requests."""
-        attempts = self.spark.createDataFrame([], DAY_ATTEMPT_SCHEMA)
-        for t in self.tenants():
-            attempts = attempts.unionByName(self.spark.table(f"`{self.tenant_db(t)}`.`day_attempts`"))
-        return provisioning.ledger_from_attempts(attempts, self.created_instances())
+        return provisioning.partition_ledger(self.spark.table(self._meta("day_attempts")))
 
     # -- loading -------------------------------------------------------------
 
     def attempts(self) -> DataFrame:
         """Every recorded load attempt, of all tenants."""
-        frame = self.spark.table(f"`{self.meta_db}`.`unrouted_load_attempts`")
-        for t in self.tenants():
-            frame = frame.unionByName(self.spark.table(f"`{self.tenant_db(t)}`.`load_attempts`"))
-        return frame
+        return self.spark.table(self._meta("load_attempts"))
 
     def load_ledger(self) -> DataFrame:
         return loading.load_ledger(self.attempts())
 
     def log(self) -> DataFrame:
         """The stored rows of every instance log, with their owner, without the search key."""
-        frames = []
-        for t in self.tenants():
-            for i in self.instances(t):
-                frames.append(
-                    self.spark.table(self.log_table(t, i)).select(
-                        F.lit(t).alias("tenant"), F.lit(i).alias("instance_name"), *INSTANCE_LOG_COLUMNS
-                    )
-                )
-        if not frames:
-            return self.spark.createDataFrame([], _log_schema())
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.select(*LOG_COLUMNS)
+        return self.spark.table(self.log_table).select(*LOG_COLUMNS)
+
+    def apply_csv_requests(self, requests: DataFrame) -> DataFrame:
+        """Apply load requests to the CSV files under their `log_base` folders, which must exist.
+
+        Only the requested files are read. The driver handles their paths, never their rows.
+        """
+        bases = [r.log_base for r in requests.select("log_base").distinct().collect()]
+        files = list_csv_logs(self.spark, bases)
+        wanted = files.join(requests.select(*FILE_KEY), FILE_KEY, "left_semi").select("file_path").collect()
+        return self.apply_requests(requests, read_csv_logs(self.spark, [r.file_path for r in wanted]), files)
 
     def apply_requests(
         self,
@@ -233,14 +220,15 @@ class Warehouse:
         attempts are recorded: a stop in between leaves requests unrecorded,
         and applying them again rewrites their partitions whole.
         """
-        spark = self.spark
         done = self.attempts().select("request_id")
         batch = requests.join(done, "request_id", "left_anti")
-        batch_files = batch.select(*FILE_KEY).distinct()
-        wanted = records.join(batch_files, FILE_KEY, "left_semi")
-        prepared = prepared_records(wanted, chunk_bytes)
+        # The span of the batch's file names lets the scan skip the records of other files.
+        span = batch.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in FILE_KEY for f in (F.min, F.max)]).first()
+        for c in FILE_KEY:
+            records = records.where(F.col(c).between(F.lit(span[f"min_{c}"]), F.lit(span[f"max_{c}"])))
+        wanted = records.join(batch.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
         days = self.open_days().select("tenant", "instance_name", "day", "opened_at")
-        assessed = loading.assess_requests(batch, files, days, file_summaries(prepared))
+        assessed = loading.assess_requests(batch, files, days, file_summaries(wanted, chunk_bytes))
         assessed = self._stage(assessed, "assessed")
 
         history = self.attempts().select(*[c for c in LOAD_ATTEMPT_SCHEMA.fieldNames()]).withColumn("_new", F.lit(False))
@@ -257,71 +245,41 @@ class Warehouse:
             .select("request_id")
         )
         chosen = assessed.join(winners, "request_id", "left_semi")
-        rows = with_query_prefix(loading.log_rows(prepared, chosen))
-        staged = self._stage(rows.select("tenant", "instance_name", *INSTANCE_LOG_COLUMNS), "rows", ["tenant", "instance_name"])
-
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        # Only names of tables and of emptied partitions reach the driver, never rows.
-        tables = chosen.select("tenant", "instance_name").distinct().collect()
-        emptied = chosen.where("accepted_rows = 0").select(*TARGET_KEY).collect()
-        for tenant, instance in sorted((r.tenant, r.instance_name) for r in tables):
-            if not self.has_instance(tenant, instance):
-                continue
-            part = staged.where((F.col("tenant") == tenant) & (F.col("instance_name") == instance))
-            ordered = part.select(*INSTANCE_LOG_COLUMNS).sortWithinPartitions(
-                "log_sample_time", "log_timestamp", "pid", "log_time", "log_id"
-            )
-            ordered.write.insertInto(self.log_table(tenant, instance), overwrite=True)
-            empties = [r for r in emptied if r.tenant == tenant and r.instance_name == instance]
-            self._drop_partitions(tenant, instance, [(r.log_sample_time, r.log_timestamp) for r in empties])
+        rows = with_query_prefix(loading.log_rows(records, chosen, chunk_bytes))
+        ordered = rows.sortWithinPartitions(*TARGET_KEY, "pid", "log_time", "log_id")
+        stored = [c for c in INSTANCE_LOG_COLUMNS if c not in TARGET_KEY]
+        ordered.select(*stored, *TARGET_KEY).write.insertInto(self.log_table, overwrite=True)
+
+        # A file without records brings no rows to replace those of an earlier load.
+        held = contenders.where("accepted_rows > 0").select(*TARGET_KEY)
+        emptied = chosen.where("accepted_rows = 0").select(*TARGET_KEY).join(held, TARGET_KEY, "left_semi")
+        self._drop_partitions(emptied.collect())
 
-        self._record_attempts(assessed)
+        assessed.select(*LOAD_ATTEMPT_SCHEMA.fieldNames()).write.insertInto(self._meta("load_attempts"))
         return assessed
 
     def drop_file_partition(self, tenant: str, instance: str, day, log_timestamp: int) -> None:
         """Remove one file's rows from an instance log; nothing happens when absent. The ledger is untouched."""
         if self.has_instance(tenant, instance):
-            self._drop_partitions(tenant, instance, [(day, log_timestamp)])
+            self._drop_partitions([(tenant, instance, day, log_timestamp)])
 
-    def _drop_partitions(self, tenant: str, instance: str, targets) -> None:
+    def _drop_partitions(self, targets: list[tuple]) -> None:
         if not targets:
             return
         specs = ", ".join(
-            f"PARTITION (log_sample_time = DATE '{day.isoformat()}', log_timestamp = {int(epoch)})" for day, epoch in targets
+            f"PARTITION (tenant = '{tenant}', instance_name = '{instance}', "
+            f"log_sample_time = DATE '{day.isoformat()}', log_timestamp = {int(epoch)})"
+            for tenant, instance, day, epoch in targets
         )
-        self.spark.sql(f"ALTER TABLE {self.log_table(tenant, instance)} DROP IF EXISTS {specs}")
+        self.spark.sql(f"ALTER TABLE {self.log_table} DROP IF EXISTS {specs}")
 
-    def _record_attempts(self, assessed: DataFrame) -> None:
-        attempts = assessed.select(*LOAD_ATTEMPT_SCHEMA.fieldNames())
-        tenants = self.tenants()
-        for tenant in tenants:
-            attempts.where(F.col("tenant") == tenant).write.insertInto(f"`{self.tenant_db(tenant)}`.`load_attempts`")
-        routed = F.col("tenant").isin(*tenants) if tenants else F.lit(False)
-        attempts.where(~F.coalesce(routed, F.lit(False))).write.insertInto(f"`{self.meta_db}`.`unrouted_load_attempts`")
-
-    def _stage(self, frame: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write an intermediate result to the shared scratch folder and read it back.
+    def _stage(self, frame: DataFrame, name: str) -> DataFrame:
+        """Write a small intermediate table to the shared scratch folder and read it back.
 
         This cuts the lineage, so later steps (and a lost executor) reread the
-        staged files instead of recomputing the batch.
+        written files instead of judging the batch again.
         """
-        path = f"{shared_dir(self.spark)}/stage-{name}-{uuid.uuid4().hex}"
-        writer = frame.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        path = scratch_path(self.spark, f"stage-{name}")
+        frame.write.parquet(path)
         # Read with the known schema: an empty result leaves no files to infer it from.
-        from pyspark.sql import types as T
-
-        parts = partition_by or []
-        fields = [f for f in frame.schema.fields if f.name not in parts] + [frame.schema[p] for p in parts]
-        return self.spark.read.schema(T.StructType(fields)).parquet(path).select(*frame.columns)
-
-
-def _log_schema():
-    from pyspark.sql import types as T
-
-    fields = [T.StructField("tenant", T.StringType()), T.StructField("instance_name", T.StringType())]
-    fields += [f for f in INSTANCE_LOG_SCHEMA.fields if f.name != "query_prefix"]
-    return T.StructType(fields)
-
+        return self.spark.read.schema(frame.schema).parquet(path)

@@ -116,3 +116,63 @@ def test_ledger_keeps_first_day_and_last_success(spark):
     assert row.log_sample_time == dt.date(2024, 4, 8)
     assert row.errors == "BAD_VALUE" and row.load_count == 6
     assert row.log_load_time == dt.datetime(2024, 4, 10, 1, tzinfo=utc).astimezone().replace(tzinfo=None)
+
+
+def test_day_outcomes_are_kept_across_calls(spark):
+    import datetime as dt
+
+    def asked(hour, day="2024-04-08"):
+        return spark.createDataFrame(
+            [("acme", "main", day, dt.datetime(2024, 4, 8, hour, tzinfo=dt.timezone.utc))],
+            "tenant string, instance_name string, partition_name string, requested_at timestamp",
+        )
+
+    def outcome():
+        return {r.partition_name: r.errors for r in wh.partition_ledger().collect()}
+
+    wh = _fresh(spark)
+    wh.create_tenant("acme")
+    wh.open_requested_days(asked(1), audited=True)
+    assert outcome() == {"2024-04-08": "NO_INSTANCE"}
+    wh.create_instance("acme", "main")
+    wh.open_requested_days(asked(2), audited=True)
+    assert outcome() == {"2024-04-08": None}
+    wh.open_requested_days(asked(3), audited=True)
+    wh.open_requested_days(asked(4, "2024-04-09"))
+    wh.open_requested_days(asked(5, "2024-04-09").union(asked(5, "2024-02-30")), audited=True)
+    assert outcome() == {"2024-04-08": "DAY_EXISTS", "2024-04-09": "DAY_EXISTS", "2024-02-30": "BAD_DATE"}
+
+
+def test_load_from_csv_files(spark, tmp_dir):
+    """Made-up log files: one good, one with a short record whose quoted text holds a separator."""
+    import datetime as dt
+    import os
+
+    from stmtvault.plans.sql_functions import register_search_functions
+    from stmtvault.sources.csv_logs import log_file_path
+
+    def write(name, *lines):
+        path = log_file_path(tmp_dir, "acme", "main", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as file:
+            file.write("\n".join(["#".join("abcdefghijklmn"), *lines, ""]))
+
+    line = "2024-04-08 10:00:01#ann#shop#101#10.0.0.1#s1#LOG#00000#1.5#{}##web#client backend#1"
+    write("a-1712570400", line.format("select 1"), line.format("select 2"))
+    write("a-1712571000", line.format('"select 4#5"').removesuffix("#1"))
+    t0 = dt.datetime(2024, 4, 8, tzinfo=dt.timezone.utc)
+    columns = "request_id bigint, tenant string, instance_name string, partition_name string, logfile_name string, log_base string, requested_at timestamp"
+    names = ["a-1712570400", "a-1712571000", "a-1712571600"]
+    requests = spark.createDataFrame([(i, "acme", "main", "2024-04-08", n, tmp_dir, t0) for i, n in enumerate(names)], columns)
+
+    wh = _fresh(spark)
+    wh.create_tenant("acme")
+    register_search_functions(wh)
+    wh.create_instance("acme", "main")
+    wh.open_requested_days(requests.select("tenant", "instance_name", "partition_name", "requested_at"))
+    found = {r.request_id: (r.error, r.accepted_rows) for r in wh.apply_csv_requests(requests).collect()}
+    assert found == {0: (None, 2), 1: ("FIELD_COUNT", None), 2: ("FILE_NOT_FOUND", None)}
+    assert [r.query for r in wh.log().orderBy("log_id").collect()] == ["select 1", "select 2"]
+    # The functions cover an instance that was added after them.
+    assert spark.sql("SELECT * FROM acme_select_pid('main', 101, DATE '2024-04-08')").count() == 2
+    assert spark.sql("SELECT * FROM acme_select_pid('other', 101, DATE '2024-04-08')").count() == 0
