@@ -54,7 +54,7 @@ def test_search_reads_one_instance(spark, data_dir, name):
         at = jobs._busiest(log.where("pid is not null"), ["tenant", "instance_name", "log_sample_time", "pid"])
         whole = search.pid_trace(log, at.tenant, at.instance_name, at.pid, at.log_sample_time)
     else:
-        at = jobs._busiest_instance_day(log)
+        at = jobs._busiest(log, ["tenant", "instance_name", "log_sample_time"])
         whole = search.query_pid_stats(log, at.tenant, at.instance_name, jobs.DEFAULT_SEARCH_TEXT, at.log_sample_time)
     found = getattr(jobs, name)(spark, folder)
     assert found.collect() == whole.collect()
