@@ -13,6 +13,9 @@ have fewer take another cut of the domain as well, and in the last one sign empt
 Sets that share a signature are compared with the smallest one there. Whatever is then still
 in different groups is compared directly, so that no link is lost.
 
+Before texts are compared, profiles are: how many features fall into each of 256 bins. Two sets
+differ in at least as many features as their profiles do, which rules most pairs out.
+
 Features that only one of the compared sets has are differences to every other set. A set is
 heavy when they make up more than its part of the differences that a link allows. Two heavy
 sets can't link, so large groups of near copies that all differ in their own way cost nothing.
@@ -34,6 +37,7 @@ from stmtvault.llm.words import Words, chunks, expand, mix, span_hashes
 
 CUTS = 4
 BAND_GROWTH = 1.25
+BINS = 256
 
 
 def most_different(size: int, percent: int) -> int:
@@ -160,6 +164,9 @@ def _first_matches(words_each: int, percent: int) -> Callable:
         pair = np.unique(np.stack([node[~new], partner[~new]]), axis=1)
         pair_key = mix(pair[0].view(np.uint64) + mix(pair[1].view(np.uint64)))
         key, node, partner = np.concatenate([key[new], pair_key]), np.concatenate([node[new], pair[0]]), np.concatenate([node[new], pair[1]])
+        # Rows of a node in a row: the compressed shuffle then stores much of the node once.
+        order = np.argsort(node, kind="stable")
+        key, node, partner = key[order], node[order], partner[order]
         for i in range(0, len(key), 100_000):
             at = slice(i, i + 100_000)
             yield pa.RecordBatch.from_arrays([pa.array(key[at].view(np.int64)), pa.array(node[at]), pa.array(partner[at])], names=["key", "node", "partner"])
@@ -234,9 +241,55 @@ def _linked(words_each: int, percent: int) -> Callable:
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
-    a, b = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_linked(words_each, percent), "a long, b long")
+def profiles(text: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
+    """Features of each text per bin, modulo 256."""
+    found = np.zeros(n * BINS, dtype=np.uint8)
+    np.add.at(found, text * BINS + (shingle % np.uint64(BINS)).astype(np.int64), np.uint8(1))
+    return found.reshape(n, BINS)
+
+
+def least_different(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The least symmetric difference that sets with these profiles can have."""
+    apart = one - other
+    return np.minimum(apart, -apart).sum(axis=1, dtype=np.int64)
+
+
+def _profiles(words_each: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches):
+            text, shingle = shingle_sets(part.column("text"), words_each)
+            rows = pa.array([x.tobytes() for x in profiles(text, shingle, part.num_rows)], pa.binary())
+            sizes = pa.array(np.bincount(text, minlength=part.num_rows))
+            yield pa.RecordBatch.from_arrays([part.column("node"), sizes, rows], names=["node", "size", "profile"])
+
+    return run
+
+
+def _possible(percent: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            if not part.num_rows:
+                continue
+            one, other = (np.frombuffer(b"".join(part.column(c).to_pylist()), dtype=np.uint8).reshape(-1, BINS) for c in ("profile_a", "profile_b"))
+            sizes = part.column("size_a").to_numpy() + part.column("size_b").to_numpy()
+            near = (100 + percent) * least_different(one, other) <= (100 - percent) * sizes
+            yield part.select(["a", "b"]).filter(pa.array(near))
+
+    return run
+
+
+def _sides(table: DataFrame, *columns: str) -> list[DataFrame]:
+    return [table.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab"]
+
+
+def _verified(pairs: DataFrame, compared: tuple[DataFrame, DataFrame], words_each: int, percent: int) -> DataFrame:
+    """The pairs that link; `compared` holds the texts and the profiles of all nodes."""
+    texts, bins = compared
+    a, b = _sides(bins, "size", "profile")
+    near = saved(pairs.join(a, "a").join(b, "b").mapInArrow(_possible(percent), "a long, b long"), "near")
+    wanted = near.select(F.explode(F.array("a", "b")).alias("node"))
+    a, b = _sides(texts.join(wanted, "node", "left_semi"), "text")
+    return near.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_linked(words_each, percent), "a long, b long")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -264,26 +317,33 @@ def similar_sets(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Dat
     one_each = (keyed.text_key == chosen.text_key) & keyed.doc_id.eqNullSafe(chosen.doc_id)
     texts = saved(keyed.join(chosen, one_each).select("node", "text").dropDuplicates(["node"]), "compared-texts")
     linkable = saved(_linkable(chosen.select("node", "n_shingles"), texts, words_each, percent), "linkable")
-    a, b = (linkable.select(F.col("node").alias(x), F.col("light").alias(f"light_{x}")) for x in "ab")
+    compared = texts, saved(texts.mapInArrow(_profiles(words_each), "node long, size long, profile binary"), "profiles")
+    a, b = _sides(linkable, "light")
     likely = pairs.join(a, "a").join(b, "b").where("light_a or light_b").select("a", "b")
-    links = saved(_verified(likely, texts, words_each, percent), "links")
-
-    roots = saved(connected_components(links), "roots")
+    roots = saved(connected_components(_verified(likely, compared, words_each, percent)), "roots")
     labelled = texts.join(linkable, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     signed = labelled.select("node", "text", "root", "light").mapInArrow(
         _all_signatures(words_each, percent), "key long, node long, root long, light boolean"
     )
-    signed = saved(signed, "signatures")
-    mixed = signed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("light").alias("light"))
-    apart = saved(signed.join(mixed.where("low <> high and light").select("key"), "key", "left_semi"), "apart")
-    other = apart.where("light").select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    rest = _ordered(apart.join(other, "key").where("root <> other_root"), "node", "other")
-    more = saved(_verified(rest.join(pairs, ["a", "b"], "left_anti"), texts, words_each, percent), "links")
+    rest = _all_apart(saved(_still_apart(saved(signed, "signatures")), "apart")).join(pairs, ["a", "b"], "left_anti")
+    more = saved(_verified(rest, compared, words_each, percent), "links")
     if not more.isEmpty():
-        roots = saved(connected_components(links.union(more)), "roots")
+        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        roots = saved(connected_components(known.union(more)), "roots")
     return sets.join(roots, "node", "left").select("doc_id", "text_key", "n_shingles", F.coalesce("root", "node").alias("group"))
 
 
+def _still_apart(signed: DataFrame) -> DataFrame:
+    """Rows whose signature occurs in several groups, with a set among them that can link."""
+    mixed = signed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("light").alias("light"))
+    return signed.join(mixed.where("low <> high and light").select("key"), "key", "left_semi")
+
+
+def _all_apart(apart: DataFrame) -> DataFrame:
+    other = apart.where("light").select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
+    return _ordered(apart.join(other, "key").where("root <> other_root"), "node", "other")
+
+
 def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct()
 

@@ -55,6 +55,10 @@ class Settler:
         settled[:-1] |= again[1:]
         place = owner.view(np.uint64) + at.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         key = np.where(again, mix(place), key)
+        # Rows of an owner in a row again: the compressed shuffle then stores much of the owner once.
+        back = np.empty(len(order), dtype=np.int64)
+        back[order] = np.arange(len(order))
+        key, owner, at, settled = key[back], owner[back], at[back], settled[back]
         for i in range(0, len(key), 100_000):
             part = slice(i, i + 100_000)
             yield pa.RecordBatch.from_arrays(

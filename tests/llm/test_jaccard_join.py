@@ -48,6 +48,15 @@ def test_linked_sets_share_a_signature(percent):
         assert len(signed) < 2 or signed[0] & signed[1]
 
 
+def test_profiles_never_overstate_the_difference():
+    rng = np.random.default_rng(5)
+    for size, other, shared in [(1, 1, 0), (40, 50, 30), (900, 700, 650), (9000, 200, 10), (90_000, 90_000, 100)]:
+        both = rng.integers(1 << 63, size=size + other - shared, dtype=np.uint64)
+        sets = both[:size], both[size - shared :]
+        one, two = (jj.profiles(np.zeros(len(x), dtype=np.int64), x, 1) for x in sets)
+        assert jj.least_different(one, one)[0] == 0 and jj.least_different(one, two)[0] <= size + other - 2 * shared
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, made_up_texts())
     wanted = expected([(r.doc_id, r.text) for r in docs.collect()], 5, 80)
