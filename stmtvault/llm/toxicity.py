@@ -30,6 +30,7 @@ DEFAULT_SAMPLE = 3000
 DEFAULT_LIMIT = 0.5
 LANDMARKS = 96
 TRAINING_WORDS = 4000
+BLOCK_WORDS = 1000
 GAP_WEIGHT = 0.6
 REACH = 5
 CODES = 1 << 15
@@ -76,15 +77,38 @@ def subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     return word, code, weight / norm[word]
 
 
-def _matrix(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """One row of subsequence weights per word, and the code of each column."""
-    ends = np.cumsum([len(w) for w in words])
-    starts = np.concatenate([[0], ends[:-1]])
-    word, code, weight = subsequences(np.frombuffer(b"".join(words), dtype=np.uint8), starts, ends)
-    used, column = np.unique(code, return_inverse=True)
-    dense = np.zeros((len(words), len(used)), dtype=np.float32)
-    dense[word, column] = weight
-    return dense, used
+class _Features:
+    """Subsequence weights of some words, kept sparse; only blocks of them are ever spread out."""
+
+    def __init__(self, words: list[bytes]):
+        ends = np.cumsum([len(w) for w in words])
+        starts = np.concatenate([[0], ends[:-1]])
+        self.word, code, weight = subsequences(np.frombuffer(b"".join(words), dtype=np.uint8), starts, ends)
+        self.used, self.column = np.unique(code, return_inverse=True)
+        self.weight, self.n = weight.astype(np.float32), len(words)
+
+    def rows(self, first: int, end: int, columns: np.ndarray | None = None) -> np.ndarray:
+        """Some words' weights for all subsequences, or for those of `columns`."""
+        a, b = np.searchsorted(self.word, [first, end])
+        columns = np.arange(len(self.used)) if columns is None else columns
+        place = np.full(len(self.used), -1)
+        place[columns] = np.arange(len(columns))
+        column = place[self.column[a:b]]
+        inside = column >= 0
+        dense = np.zeros((end - first, len(columns)), dtype=np.float32)
+        dense[self.word[a:b][inside] - first, column[inside]] = self.weight[a:b][inside]
+        return dense
+
+    def blocks(self, first: int, end: int, size: int = BLOCK_WORDS) -> Iterator[tuple[int, int]]:
+        return ((i, min(i + size, end)) for i in range(first, end, size))
+
+    def times(self, other: np.ndarray) -> np.ndarray:
+        """Kernel of every word with each row of `other`."""
+        return np.concatenate([self.rows(*block) @ other.T for block in self.blocks(0, self.n)])
+
+
+def _influence(kernel: np.ndarray) -> np.ndarray:
+    return np.maximum(kernel, 0) ** SHARPNESS
 
 
 @dataclass(frozen=True)
@@ -153,10 +177,16 @@ def fit_words(suspects: list[tuple[bytes, int]], clean: list[tuple[bytes, int]],
     """
     words = [w for w, _ in suspects + clean]
     count = np.array([c for _, c in suspects + clean], dtype=np.float64)
-    features, used = _matrix(words)
-    bad = np.arange(len(words)) < len(suspects)
-    alike = np.maximum(features @ features[bad].T, 0) ** SHARPNESS
-    support, against = alike[bad] @ count[bad], alike[~bad].T @ count[~bad]
+    features, n = _Features(words), len(suspects)
+    bad = np.arange(len(words)) < n
+    support, against = np.zeros(n), np.zeros(n)
+    for a, b in features.blocks(0, n, BLOCK_WORDS // 10):
+        some = features.rows(a, b)
+        columns = np.flatnonzero(some.any(axis=0))
+        some = some[:, columns]
+        for total, first, end in ((support, 0, n), (against, n, len(words))):
+            for c, d in features.blocks(first, end):
+                total[a:b] += count[c:d] @ _influence(features.rows(c, d, columns) @ some.T)
     evidence = support * np.log((support + 1e-9) / (support + against + 0.5) * (1 + balance))
     value, landmarks = np.where(evidence > LEAST_EVIDENCE, evidence, 0), []
     for _ in range(min(LANDMARKS, len(suspects))):
@@ -164,17 +194,18 @@ def fit_words(suspects: list[tuple[bytes, int]], clean: list[tuple[bytes, int]],
         if value[best] <= 0:
             break
         landmarks.append(best)
-        value = value * (1 - np.clip(alike[bad][:, best], 0, 1))
+        kernel = np.bincount(features.word, features.weight * features.rows(best, best + 1)[0][features.column], minlength=features.n)
+        value = value * (1 - np.clip(_influence(kernel[:n]), 0, 1))
         value[best] = 0
     if not landmarks:
         return np.zeros(CODES), 0.0
-    marks = features[landmarks]
+    marks = np.concatenate([features.rows(i, i + 1) for i in landmarks])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = values > 1e-6
     project = vectors[:, good] / np.sqrt(values[good])
-    x = (features @ marks.T) @ project
+    x = features.times(marks) @ project
     harmful = bad.copy()
-    harmful[: len(suspects)] &= evidence > LEAST_EVIDENCE
+    harmful[:n] &= evidence > LEAST_EVIDENCE
     for _ in range(4):
         known = harmful | ~bad
         label = np.where(harmful, 1.0, -1.0)
@@ -185,7 +216,7 @@ def fit_words(suspects: list[tuple[bytes, int]], clean: list[tuple[bytes, int]],
             break
         harmful = now
     table = np.zeros(CODES)
-    table[used] = marks.T @ (project @ w[:-1])
+    table[features.used] = marks.T @ (project @ w[:-1])
     return table, float(w[-1])
 
 
