@@ -34,9 +34,11 @@ BLOCK_WORDS = 1000
 GAP_WEIGHT = 0.6
 REACH = 5
 CODES = 1 << 15
-# How fast the influence of less similar words fades, and the log-likelihood ratio from which a suspect counts as toxic.
+# How fast the influence of less similar words fades. A suspect counts as toxic from this log-likelihood ratio, and if
+# words like it are so many times as frequent in toxic documents as in clean ones.
 SHARPNESS = 8
 LEAST_EVIDENCE = 12
+LEAST_RATIO = 10
 # Distinct words that a task remembers; beyond it, it starts anew.
 REMEMBERED = 2_000_000
 # Offsets of a subsequence's second and third letter from its first one.
@@ -188,6 +190,7 @@ def fit_words(suspects: list[tuple[bytes, int]], clean: list[tuple[bytes, int]],
             for c, d in features.blocks(first, end):
                 total[a:b] += count[c:d] @ _influence(features.rows(c, d, columns) @ some.T)
     evidence = support * np.log((support + 1e-9) / (support + against + 0.5) * (1 + balance))
+    evidence = np.where(support * balance >= LEAST_RATIO * against, evidence, 0)
     value, landmarks = np.where(evidence > LEAST_EVIDENCE, evidence, 0), []
     for _ in range(min(LANDMARKS, len(suspects))):
         best = int(value.argmax())
@@ -243,7 +246,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = DEFAULT_
     if not suspects or not clean:
         return None
     others = {bytes(r.word): r.clean for r in [*clean, *rare]}
-    model = ToxicWords(*fit_words([(bytes(r.word), r.toxic) for r in suspects], list(others.items())))
+    sampled = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    balance = sampled.get(0, 0) / max(sampled.get(1, 0), 1)
+    model = ToxicWords(*fit_words([(bytes(r.word), r.toxic) for r in suspects], list(others.items()), balance))
 
     def worst(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = Judge(model)

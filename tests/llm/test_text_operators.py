@@ -117,6 +117,14 @@ def test_held_out_quality(spark, data_dir):
     assert rows.where("predicted = quality").count() > 0.95 * rows.count()
 
 
+def test_common_insults_are_learnt_from_few_toxic_documents(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    rows = toxicity.score_toxicity(docs, labels).join(docs, "doc_id").join(labels, "doc_id").where("held_out")
+    insulting = rows.where("toxic = 1 and lower(text) rlike '\\\\b(trash|clown|idiot|scum)\\\\b'")
+    assert insulting.count() > 0 and insulting.where("predicted = 0").count() == 0
+    assert rows.where("toxic = 0 and predicted = 1").count() == 0
+
+
 def test_gapped_insults_are_recognised():
     # Made-up training words.
     import pyarrow as pa
