@@ -3,13 +3,17 @@
 Two words are alike when they share subsequences of three different letters. These may have gaps;
 each skipped character lowers its weight. Inserted characters and changed endings so leave an
 insult recognisable. The kernel is projected on landmark words (Nyström), and the machine is
-linear there. A document is as toxic as its worst word.
+linear there.
+
+A document's suspicious words add up. The kernel of a document with a landmark is the sum over
+its distinct suspicious words, and a second machine, trained on whole documents, weighs these
+sums and the document's worst word. One such word can so be harmless where several are not.
 
 Labels are given for whole documents. Words that occur in toxic training documents only are
 suspects. The machine learns to tell them from words of clean documents, drops the suspects
 that it finds harmless, and learns anew.
 
-As a landmark's features are its subsequences, the trained machine folds into one weight per
+As a landmark's features are its subsequences, each trained machine folds into one weight per
 subsequence, and a word costs a few table look-ups.
 """
 
@@ -17,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +44,8 @@ CODES = 1 << 15
 SHARPNESS = 8
 LEAST_EVIDENCE = 12
 LEAST_RATIO = 10
+# About how many bytes of suspicious words are compared with the landmarks at once.
+COMPARED_BYTES = 5000
 # Distinct words that a task remembers; beyond it, it starts anew.
 REMEMBERED = 2_000_000
 # Offsets of a subsequence's second and third letter from its first one.
@@ -115,46 +122,111 @@ def _influence(kernel: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicWords:
-    """Weight of each subsequence, and how a document's worst word turns into a probability."""
+    """Weight of each subsequence for telling suspicious words; words above 0 are suspicious."""
 
     table: np.ndarray
     bias: float
-    slope: float = 1.0
-    shift: float = 0.0
 
     def word_scores(self, words: Words, picked: np.ndarray) -> np.ndarray:
-        word, code, weight = subsequences(words.data, words.starts[picked], words.ends[picked])
-        return np.bincount(word, weight * self.table[code], minlength=len(picked)) + self.bias
+        return _table_sums(self.table, words, picked) + self.bias
+
+
+@dataclass(frozen=True)
+class ToxicDocuments:
+    """What suspicious words add to a document, by subsequence, and how the total turns into a probability."""
+
+    words: ToxicWords
+    table: np.ndarray
+    worst: float
+    slope: float
+    shift: float
+
+    def probability(self, added: np.ndarray, worst: np.ndarray) -> np.ndarray:
+        total = added + self.worst * np.maximum(worst, 0)
+        return 1 / (1 + np.exp(-np.clip(self.slope * total + self.shift, -30, 30)))
 
-    def probability(self, worst: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.shift, -30, 30)))
+
+def _table_sums(table: np.ndarray, words: Words, picked: np.ndarray) -> np.ndarray:
+    word, code, weight = subsequences(words.data, words.starts[picked], words.ends[picked])
+    return np.bincount(word, weight * table[code], minlength=len(picked))
 
 
 class Judge:
-    """Scores texts by their worst word, and remembers the words that it has met."""
+    """Scores the words of texts, and remembers the words that it has met.
 
-    def __init__(self, model: ToxicWords):
-        self.model, self.hashes, self.scores = model, np.zeros(0, dtype=np.uint64), np.zeros(0)
+    `table` holds what a suspicious word adds to its document, by subsequence.
+    """
 
-    def worst(self, texts: pa.Array) -> np.ndarray:
-        """The highest word score of each text; the model's bias without words."""
-        words = Words(texts, fold_case=True)
+    def __init__(self, model: ToxicWords, table: np.ndarray | None = None):
+        self.model, self.table = model, table
+        self.hashes, self.scores, self.adds = np.zeros(0, dtype=np.uint64), np.zeros(0), np.zeros(0)
+
+    def _scored(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A place of each distinct word, which of them each word is, their scores, and what they add."""
         distinct, place, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self.hashes) + len(distinct) > REMEMBERED:
-            self.hashes, self.scores = self.hashes[:0], self.scores[:0]
+            self.hashes, self.scores, self.adds = self.hashes[:0], self.scores[:0], self.adds[:0]
         at = np.searchsorted(self.hashes, distinct)
         new = np.ones(len(distinct), dtype=bool)
         inside = at < len(self.hashes)
         new[inside] = self.hashes[at[inside]] != distinct[inside]
-        self.scores = np.insert(self.scores, at[new], self.model.word_scores(words, place[new]))
+        scores = self.model.word_scores(words, place[new])
+        adds = np.zeros(len(scores))
+        if self.table is not None:
+            adds[scores > 0] = _table_sums(self.table, words, place[new][scores > 0])
+        self.scores, self.adds = np.insert(self.scores, at[new], scores), np.insert(self.adds, at[new], adds)
         self.hashes = np.insert(self.hashes, at[new], distinct[new])
-        scores = self.scores[np.searchsorted(self.hashes, distinct)][which] if len(distinct) else self.scores
+        known = np.searchsorted(self.hashes, distinct)
+        return place, which, self.scores[known], self.adds[known]
+
+    def _worst(self, words: Words, scores: np.ndarray) -> np.ndarray:
         result = np.full(len(words), self.model.bias)
         full = np.flatnonzero(words.counts)
         if len(full):
             result[full] = np.maximum.reduceat(scores, words.first[full])
         return result
 
+    def worst(self, texts: pa.Array) -> np.ndarray:
+        """The highest word score of each text; the model's bias without words."""
+        words = Words(texts, fold_case=True)
+        _, which, scores, _ = self._scored(words)
+        return self._worst(words, scores[which])
+
+    def judged(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """What the distinct suspicious words of each text add up to, and its highest word score."""
+        words = Words(texts, fold_case=True)
+        _, which, scores, adds = self._scored(words)
+        text, word = _suspicious(words, which, scores)
+        return np.bincount(text, adds[word], minlength=len(words)), self._worst(words, scores[which])
+
+    def compared(self, texts: pa.Array, project: np.ndarray) -> np.ndarray:
+        """For each text the sum of its distinct suspicious words' projections, and its highest word score if above 0."""
+        words = Words(texts, fold_case=True)
+        place, which, scores, _ = self._scored(words)
+        text, word = _suspicious(words, which, scores)
+        used, word = np.unique(word, return_inverse=True)
+        order = np.argsort(word, kind="stable")
+        text, word = text[order], word[order]
+        result = np.zeros((len(words), project.shape[1] + 1))
+        starts, ends = words.starts[place[used]], words.ends[place[used]]
+        cuts = np.flatnonzero(np.diff(np.cumsum(ends - starts) // COMPARED_BYTES, prepend=-1, append=-1))
+        for i, j in pairwise(cuts.tolist()):
+            own, code, weight = subsequences(words.data, starts[i:j], ends[i:j])
+            values = np.zeros((j - i, project.shape[1]))
+            np.add.at(values, own, weight[:, None] * project[code])
+            a, b = np.searchsorted(word, [i, j])
+            np.add.at(result[:, :-1], text[a:b], values[word[a:b] - i])
+        result[:, -1] = np.maximum(self._worst(words, scores[which]), 0)
+        return result
+
+
+def _suspicious(words: Words, which: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, distinct word) of the suspicious words, each once a text."""
+    bad = np.flatnonzero(scores[which] > 0)
+    text = np.searchsorted(words.first, bad, side="right") - 1
+    pairs = np.unique(text * len(scores) + which[bad])
+    return pairs // max(len(scores), 1), pairs % max(len(scores), 1)
+
 
 def _machine(x: np.ndarray, label: np.ndarray, weight: np.ndarray, cost: float = 100.0) -> np.ndarray:
     """Linear support vector machine with squared hinge loss, by Newton steps; the last weight is the bias."""
@@ -177,6 +249,11 @@ def fit_words(suspects: list[tuple[bytes, int]], clean: list[tuple[bytes, int]],
 
     `balance` is the number of clean documents for each toxic one.
     """
+    return fit_landmarks(suspects, clean, balance)[:2]
+
+
+def fit_landmarks(suspects: list[tuple[bytes, int]], clean: list[tuple[bytes, int]], balance: float) -> tuple[np.ndarray, float, np.ndarray]:
+    """As `fit_words`, and the projection of each subsequence on the landmarks."""
     words = [w for w, _ in suspects + clean]
     count = np.array([c for _, c in suspects + clean], dtype=np.float64)
     features, n = _Features(words), len(suspects)
@@ -201,7 +278,7 @@ def fit_words(suspects: list[tuple[bytes, int]], clean: list[tuple[bytes, int]],
         value = value * (1 - np.clip(_influence(kernel[:n]), 0, 1))
         value[best] = 0
     if not landmarks:
-        return np.zeros(CODES), 0.0
+        return np.zeros(CODES), 0.0, np.zeros((CODES, 0))
     marks = np.concatenate([features.rows(i, i + 1) for i in landmarks])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = values > 1e-6
@@ -218,9 +295,9 @@ def fit_words(suspects: list[tuple[bytes, int]], clean: list[tuple[bytes, int]],
         if not now.any() or (now == harmful).all():
             break
         harmful = now
-    table = np.zeros(CODES)
-    table[features.used] = marks.T @ (project @ w[:-1])
-    return table, float(w[-1])
+    projection = np.zeros((CODES, project.shape[1]))
+    projection[features.used] = marks.T @ project
+    return projection @ w[:-1], float(w[-1]), projection
 
 
 def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +307,7 @@ def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([words, pa.array([label] * len(words), pa.int32())], names=["word", "label"])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = DEFAULT_SAMPLE) -> ToxicWords | None:
+def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = DEFAULT_SAMPLE) -> ToxicDocuments | None:
     """Learn `labels.toxic` from at most `per_class` documents of each class; None if a class has none."""
     sample, stands_for = training_sample(docs, labels, "toxic", per_class)
     if not all(stands_for.values()):
@@ -248,16 +325,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = DEFAULT_
     others = {bytes(r.word): r.clean for r in [*clean, *rare]}
     sampled = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     balance = sampled.get(0, 0) / max(sampled.get(1, 0), 1)
-    model = ToxicWords(*fit_words([(bytes(r.word), r.toxic) for r in suspects], list(others.items()), balance))
+    table, bias, projection = fit_landmarks([(bytes(r.word), r.toxic) for r in suspects], list(others.items()), balance)
+    model = ToxicWords(table, bias)
 
-    def worst(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = Judge(model)
         for part in chunks(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(judge.worst(part.column("text"))), part.column("label")], names=["worst", "label"])
+            values = pa.array(list(judge.compared(part.column("text"), projection)), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([values, part.column("label")], names=["values", "label"])
 
-    rows = np.array(sample.mapInArrow(worst, "worst double, label int").collect(), dtype=np.float64)
-    slope, shift = _calibrated(rows[:, 0], rows[:, 1], np.where(rows[:, 1] == 1, stands_for[1], stands_for[0]))
-    return ToxicWords(model.table, model.bias, slope, shift)
+    # At most 2 * per_class rows of LANDMARKS + 1 numbers each.
+    rows = sample.mapInArrow(compared, "values array<double>, label int").toArrow()
+    x = np.stack(rows.column("values").to_numpy())
+    label = rows.column("label").to_numpy()
+    weight = np.where(label == 1, 1 / max((label == 1).sum(), 1), 1 / max((label == 0).sum(), 1))
+    w = _machine(x, np.where(label == 1, 1.0, -1.0), weight)[:-1]
+    slope, shift = _calibrated(x @ w, label, np.where(label == 1, stands_for[1], stands_for[0]))
+    return ToxicDocuments(model, projection @ w[:-1], float(w[-1]), slope, shift)
 
 
 def _calibrated(score: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -282,9 +366,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, limit: float = DEFAULT_LI
     model = train_toxicity(docs, labels, per_class)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = model and Judge(model)
+        judge = model and Judge(model.words, model.table)
         for part in chunks(batches):
-            scores = model.probability(judge.worst(part.column("text"))) if model else np.zeros(part.num_rows)
+            scores = model.probability(*judge.judged(part.column("text"))) if model else np.zeros(part.num_rows)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
 
     scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")

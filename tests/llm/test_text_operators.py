@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -125,6 +126,21 @@ def test_common_insults_are_learnt_from_few_toxic_documents(spark, data_dir):
     assert rows.where("toxic = 0 and predicted = 1").count() == 0
 
 
+def test_suspicious_words_add_up(spark):
+    # Made-up texts: one word of a kind is harmless, four of them are toxic.
+    rng = random.Random(5)
+    word = lambda first: first + "".join(rng.choices("aeioulmnrst", k=4))
+    rows = []
+    for i in range(600):
+        toxic = int(i % 6 == 0)
+        kind = [word("zorbaqx") for _ in range(4 if toxic else i % 6 == 1)]
+        rows.append((i, " ".join(kind + [word(rng.choice(["gar", "win", "tab"])) for _ in range(30)]), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(docs.drop("toxic"), docs.drop("text")).join(docs, "doc_id").where("held_out")
+    assert scored.where("predicted = toxic").count() > 0.95 * scored.count()
+    assert scored.where("toxic = 1 and predicted = 1").count() > 0.9 * scored.where("toxic = 1").count()
+
+
 def test_gapped_insults_are_recognised():
     # Made-up training words.
     import pyarrow as pa
