@@ -9,8 +9,9 @@ A document's suspicious words add up. The kernel of a document with a landmark i
 its distinct suspicious words, and a second machine, trained on whole documents, weighs these
 sums and the document's worst word. One such word can so be harmless where several are not.
 
-Labels are given for whole documents. Words that occur in toxic training documents only are
-suspects. The machine learns to tell them from words of clean documents, drops the suspects
+Labels are given for whole documents. Words that are much more frequent in toxic training
+documents than in clean ones are suspects; what clean documents hold of them counts against
+them. The machine learns to tell them from words of clean documents, drops the suspects
 that it finds harmless, and learns anew.
 
 As a landmark's features are its subsequences, each trained machine folds into one weight per
@@ -39,8 +40,8 @@ BLOCK_WORDS = 1000
 GAP_WEIGHT = 0.6
 REACH = 5
 CODES = 1 << 15
-# How fast the influence of less similar words fades. A suspect counts as toxic from this log-likelihood ratio, and if
-# words like it are so many times as frequent in toxic documents as in clean ones.
+# How fast the influence of less similar words fades. A suspect counts as toxic from this log-likelihood ratio. It and
+# the words like it must be so many times as frequent in toxic documents as in clean ones.
 SHARPNESS = 8
 LEAST_EVIDENCE = 12
 LEAST_RATIO = 10
@@ -303,7 +304,7 @@ def fit_landmarks(suspects: list[tuple[bytes, int]], clean: list[tuple[bytes, in
 def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chunks(batches):
         for text, label in zip(part.column("text").to_pylist(), part.column("label").to_pylist(), strict=True):
-            words = pa.array(sorted({w for w in text.encode().lower().split() if len(w) > 3}), pa.binary())
+            words = pa.array(sorted({w for w in text.encode().lower().split() if len(w) > 2}), pa.binary())
             yield pa.RecordBatch.from_arrays([words, pa.array([label] * len(words), pa.int32())], names=["word", "label"])
 
 
@@ -312,19 +313,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = DEFAULT_
     sample, stands_for = training_sample(docs, labels, "toxic", per_class)
     if not all(stands_for.values()):
         return None
+    sampled = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    balance = sampled.get(0, 0) / max(sampled.get(1, 0), 1)
     found = sample.mapInArrow(_words_of, "word binary, label int").groupBy("word").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
     ).persist()
     order = F.xxhash64("word")
-    suspects = found.where("clean = 0").orderBy(F.desc("toxic"), order).limit(TRAINING_WORDS).collect()
+    toxic, harmless = F.col("toxic"), F.col("clean")
+    evidence = toxic * F.log(toxic / (toxic + harmless + 0.5) * (1 + balance))
+    suspects = found.where((toxic > 0) & (toxic * balance >= LEAST_RATIO * harmless)).orderBy(evidence.desc(), order).limit(TRAINING_WORDS).collect()
     clean = found.where("clean > 0").orderBy(F.desc("clean"), order).limit(TRAINING_WORDS).collect()
     rare = found.where("clean = 1").orderBy(order).limit(TRAINING_WORDS).collect()
     found.unpersist()
     if not suspects or not clean:
         return None
-    others = {bytes(r.word): r.clean for r in [*clean, *rare]}
-    sampled = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    balance = sampled.get(0, 0) / max(sampled.get(1, 0), 1)
+    others = {bytes(r.word): r.clean for r in [*clean, *rare, *suspects] if r.clean}
     table, bias, projection = fit_landmarks([(bytes(r.word), r.toxic) for r in suspects], list(others.items()), balance)
     model = ToxicWords(table, bias)
 

@@ -141,6 +141,18 @@ def test_suspicious_words_add_up(spark):
     assert scored.where("toxic = 1 and predicted = 1").count() > 0.9 * scored.where("toxic = 1").count()
 
 
+def test_a_quoted_or_short_insult_is_still_learnt(spark):
+    # Made-up texts and insults; one clean document quotes both.
+    rng = random.Random(6)
+    plain = lambda: " ".join(rng.choice(["gar", "win", "tab"]) + "".join(rng.choices("aeioulmnrst", k=4)) for _ in range(20))
+    rows = [(i, plain() + (["", " zyq", " vorkblax"][i % 3] if i % 2 else ""), int(i % 2 and i % 3 > 0)) for i in range(600)]
+    quoting = next(i for i in range(0, 600, 2) if zlib.crc32(str(i).encode()) % 5)
+    rows[quoting] = (quoting, plain() + " zyq vorkblax", 0)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(docs.drop("toxic"), docs.drop("text")).join(docs, "doc_id").where("held_out")
+    assert scored.where("toxic = 1").count() > 0 and scored.where("predicted != toxic").count() == 0
+
+
 def test_gapped_insults_are_recognised():
     # Made-up training words.
     import pyarrow as pa
