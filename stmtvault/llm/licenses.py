@@ -114,8 +114,10 @@ def find_licences(docs: DataFrame, coverage: float = DEFAULT_COVERAGE, templates
                     good = matches >= coverage * len(template)
                     found += zip(text[good].tolist(), (-matches[good]).tolist(), first[good].tolist(), last[good].tolist(), [t] * int(good.sum()))
             kept: list[tuple] = []
+            taken = np.zeros(len(hashes), dtype=bool)
             for text, matches, first, last, t in sorted(found):
-                if not any(k[0] == text and first <= k[3] and k[2] <= last for k in reversed(kept[-50:])):
+                if not taken[first : last + 1].any():
+                    taken[first : last + 1] = True
                     kept.append((text, matches, first, last, t))
             text = np.array([k[0] for k in kept], dtype=np.int64)
             start = words.first[text] if len(kept) else text

@@ -106,6 +106,12 @@ def test_licences_with_changed_words_are_found(spark):
     assert (found[0].first_word, found[111].coverage) == (3, 1.0)
 
 
+def test_many_headers_are_reported_once_each(spark):
+    texts = [(licenses.TEMPLATES["Apache-2.0 header"] + " some code. ") * 60]
+    found = licenses.find_licences(documents(spark, texts)).collect()
+    assert [r.license for r in found] == ["Apache-2.0 header"] * 60
+
+
 @pytest.mark.parametrize(("score", "label"), [(quality.score_quality, "quality"), (toxicity.score_toxicity, "toxic")])
 def test_scores_without_labels(spark, docs, score, label):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
