@@ -1,7 +1,7 @@
 """Licence notices inside documents: which licence, how much of its text, and where.
 
 Templates are cut into runs of three words. Winnowing keeps the smallest hash of every few
-neighbouring runs; these fingerprints form an inverted index. A document's runs are looked up
+neighbouring runs, and short templates keep all; these fingerprints form an inverted index. A document's runs are looked up
 there, and each hit proposes a template and an alignment. The template is then aligned with the
 words around it in a narrow band, where words may be changed, added or left out.
 
@@ -21,6 +21,8 @@ from stmtvault.llm.words import ALPHANUMERIC, Words, chunks, expand
 RUN = 3
 NEIGHBOURS = 3
 BAND = 8
+# Up to how many words a template is short.
+SHORT = 20
 DEFAULT_COVERAGE = 0.7
 
 # Opening or customary notice of common licences.
@@ -53,52 +55,55 @@ class LicenceIndex:
         kept = set()
         for t in range(len(self.names)):
             own = np.flatnonzero(text == t)
-            for i in range(max(len(own) - NEIGHBOURS + 1, 1)):
-                near = own[i : i + NEIGHBOURS]
+            neighbours = 1 if len(self.words[t]) <= SHORT else NEIGHBOURS
+            for i in range(max(len(own) - neighbours + 1, 1)):
+                near = own[i : i + neighbours]
                 if len(near):
                     kept.add(int(near[run[near].argmin()]))
         rows = np.array(sorted(kept, key=lambda i: int(run[i])), dtype=np.int64)
         self.hashes, self.template, self.at = run[rows], text[rows], start[rows] - words.first[text[rows]]
 
     def candidates(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        """Distinct (text, template, where the template would begin) rows, in steps of half a band."""
+        """Distinct (text, template, where the template would begin) rows."""
         text, start, run = words.windows(hashes, RUN)
         low = np.searchsorted(self.hashes, run)
         sizes = np.searchsorted(self.hashes, run, side="right") - low
         row = expand(low, sizes)
         begin = np.repeat(start, sizes) - self.at[row]
-        rows = np.stack([np.repeat(text, sizes), self.template[row], begin // (BAND // 2) * (BAND // 2)], axis=1)
+        rows = np.stack([np.repeat(text, sizes), self.template[row], begin], axis=1)
         return np.unique(rows, axis=0)
 
 
-def align(template: np.ndarray, words: np.ndarray, begin: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def align(template: np.ndarray, words: np.ndarray, begin: np.ndarray, low: np.ndarray, high: np.ndarray, band: int = BAND) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Most template words found in order near `begin`, with the first and last word of that match.
 
-    Each alignment may use the words from low to high, at most BAND places off the diagonal.
-    A cell packs the number of matches, then the start and the end of the match, so that more
-    matches win and then the later start.
+    Each alignment may use the words from low to high, at most `band` places off the diagonal.
+    A cell packs the number of matches, how near the match starts to the diagonal, its start, and
+    its end counted backwards, so that more matches win, then the nearer start, then the earlier end.
     """
-    off = np.arange(-BAND, BAND + 1)
+    field = (1 << 20) - 1
+    off = np.arange(-band, band + 1)
+    near = (band - np.abs(off)) << 40
     best = np.zeros((len(begin), len(off)), dtype=np.int64)
-    base = begin - BAND
+    base = begin - band
     for i, word in enumerate(template):
         at = begin[:, None] + i + off
         inside = (at >= low[:, None]) & (at < high[:, None])
         same = inside & (words[np.clip(at, 0, len(words) - 1)] == word)
         place = at - base[:, None]
-        started = np.where(best == 0, place << 20, best & ~((1 << 20) - 1))
-        matched = np.where(same, started + (1 << 40) + place, 0)
+        started = np.where(best == 0, near | place << 20, best & ~field)
+        matched = np.where(same, started + (1 << 44) + field - place, 0)
         skipped = np.concatenate([best[:, 1:], np.zeros((len(best), 1), dtype=np.int64)], axis=1)
         best = np.maximum.accumulate(np.maximum(np.maximum(best, skipped), matched), axis=1)
     top = best.max(axis=1)
-    return top >> 40, base + ((top >> 20) & ((1 << 20) - 1)), base + (top & ((1 << 20) - 1))
+    return top >> 44, base + ((top >> 20) & field), base + field - (top & field)
 
 
 def find_licences(docs: DataFrame, coverage: float = DEFAULT_COVERAGE, templates: dict[str, str] | None = None) -> DataFrame:
     """One row per notice found: doc_id, licence, matched share of the template, and the first and last matched word.
 
-    Of overlapping matches in a document, the one with the most matched words is kept. Null and
-    empty texts have none.
+    Of overlapping matches in a document, the one with the most matched words is kept, then the
+    tightest. Null and empty texts have none.
     """
     index = LicenceIndex(TEMPLATES if templates is None else templates)
 
@@ -109,13 +114,14 @@ def find_licences(docs: DataFrame, coverage: float = DEFAULT_COVERAGE, templates
             rows, found = index.candidates(words, hashes), []
             for t, template in enumerate(index.words):
                 text, begin = rows[rows[:, 1] == t][:, 0], rows[rows[:, 1] == t][:, 2]
-                if len(text):
-                    matches, first, last = align(template, hashes, begin, words.first[text], words.first[text + 1])
+                # The narrow band keeps a changed short notice apart from an intact one beside it.
+                for band in {BAND, min(BAND, (len(template) - 1) // 2)} if len(text) else ():
+                    matches, first, last = align(template, hashes, begin, words.first[text], words.first[text + 1], band)
                     good = matches >= coverage * len(template)
-                    found += zip(text[good].tolist(), (-matches[good]).tolist(), first[good].tolist(), last[good].tolist(), [t] * int(good.sum()))
+                    found += zip(text[good].tolist(), (-matches[good]).tolist(), (last - first)[good].tolist(), first[good].tolist(), last[good].tolist(), [t] * int(good.sum()))
             kept: list[tuple] = []
             taken = np.zeros(len(hashes), dtype=bool)
-            for text, matches, first, last, t in sorted(found):
+            for text, matches, _, first, last, t in sorted(found):
                 if not taken[first : last + 1].any():
                     taken[first : last + 1] = True
                     kept.append((text, matches, first, last, t))

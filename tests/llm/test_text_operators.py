@@ -112,6 +112,13 @@ def test_many_headers_are_reported_once_each(spark):
     assert [r.license for r in found] == ["Apache-2.0 header"] * 60
 
 
+def test_changed_and_repeated_short_notices_are_found(spark):
+    notice = "Released under the MIT License. "
+    texts = [notice.replace("under", "by"), notice.replace("MIT", "same"), notice * 3, notice.replace("License", "terms") + notice]
+    found = licenses.find_licences(documents(spark, texts)).groupBy("doc_id").agg(F.sort_array(F.collect_list("first_word")).alias("at"))
+    assert {r.doc_id: r.at for r in found.collect()} == {0: [0], 37: [0], 74: [0, 5, 10], 111: [0, 5]}
+
+
 @pytest.mark.parametrize(("score", "label"), [(quality.score_quality, "quality"), (toxicity.score_toxicity, "toxic")])
 def test_scores_without_labels(spark, docs, score, label):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
