@@ -38,6 +38,31 @@ TEMPLATES = {
     "BSD grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "ISC grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "All rights reserved": "All rights reserved.",
+    "GPL-2.0 notice": "This work is licensed under the GNU General Public License, version 2.",
+    "LGPL-3.0 notice": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "LGPL-2.1 notice": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL header": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "AGPL-3.0 notice": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "AGPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "CC-BY-4.0 short notice": "Licensed under CC BY 4.0.",
+    "CC-BY-SA-4.0 short notice": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-ND-4.0 short notice": "Licensed under CC BY-ND 4.0.",
+    "CC-BY-NC-SA-4.0 short notice": "Licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-ND-4.0 short notice": "Licensed under CC BY-NC-ND 4.0.",
+    "CC-BY-SA-4.0 notice": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-ND-4.0 notice": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "CC-BY-NC-4.0 long notice": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC-BY-NC-SA-4.0 notice": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "CC-BY-NC-ND-4.0 notice": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    "CC0-1.0 notice": "Licensed under CC0 1.0 Universal.",
+    "CC0-1.0 waiver": "has waived all copyright and related or neighboring rights to this work",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "EPL-2.0 header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "EPL-1.0 header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
+    "EPL-2.0 notice": "Licensed under the Eclipse Public License, version 2.0.",
+    "BSL-1.0 notice": "Distributed under the Boost Software License, Version 1.0.",
+    "Zlib grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
 }
 
 SCHEMA = "doc_id long, license string, coverage double, first_word long, last_word long"
@@ -103,7 +128,7 @@ def find_licences(docs: DataFrame, coverage: float = DEFAULT_COVERAGE, templates
     """One row per notice found: doc_id, licence, matched share of the template, and the first and last matched word.
 
     Of overlapping matches in a document, the one with the most matched words is kept, then the
-    tightest. Null and empty texts have none.
+    one of the shorter template, then the tightest. Null and empty texts have none.
     """
     index = LicenceIndex(TEMPLATES if templates is None else templates)
 
@@ -118,10 +143,10 @@ def find_licences(docs: DataFrame, coverage: float = DEFAULT_COVERAGE, templates
                 for band in {BAND, min(BAND, (len(template) - 1) // 2)} if len(text) else ():
                     matches, first, last = align(template, hashes, begin, words.first[text], words.first[text + 1], band)
                     good = matches >= coverage * len(template)
-                    found += zip(text[good].tolist(), (-matches[good]).tolist(), (last - first)[good].tolist(), first[good].tolist(), last[good].tolist(), [t] * int(good.sum()))
+                    found += zip(text[good].tolist(), (-matches[good]).tolist(), [len(template)] * int(good.sum()), (last - first)[good].tolist(), first[good].tolist(), last[good].tolist(), [t] * int(good.sum()))
             kept: list[tuple] = []
             taken = np.zeros(len(hashes), dtype=bool)
-            for text, matches, _, first, last, t in sorted(found):
+            for text, matches, _, _, first, last, t in sorted(found):
                 if not taken[first : last + 1].any():
                     taken[first : last + 1] = True
                     kept.append((text, matches, first, last, t))

@@ -119,6 +119,13 @@ def test_changed_and_repeated_short_notices_are_found(spark):
     assert {r.doc_id: r.at for r in found.collect()} == {0: [0], 37: [0], 74: [0, 5, 10], 111: [0, 5]}
 
 
+def test_every_licence_is_told_from_its_relatives(spark):
+    names = list(licenses.TEMPLATES)
+    found = licenses.find_licences(documents(spark, [f"Some words. {t} More words." for t in licenses.TEMPLATES.values()])).collect()
+    assert {r.doc_id: (r.license, r.coverage) for r in found} == {i * 37 % 1009: (name, 1.0) for i, name in enumerate(names)} and len(found) == len(names)
+    assert "All rights reserved" in names
+
+
 @pytest.mark.parametrize(("score", "label"), [(quality.score_quality, "quality"), (toxicity.score_toxicity, "toxic")])
 def test_scores_without_labels(spark, docs, score, label):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
