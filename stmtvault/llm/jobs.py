@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stmtvault.llm import byte_bpe, decontamination, jaccard_join, licenses, quality, repeated_passages, sharding, token_files, toxicity
+from stmtvault.llm import (
+    byte_bpe,
+    centroids,
+    decontamination,
+    importance,
+    jaccard_join,
+    licenses,
+    packing,
+    quality,
+    repeated_passages,
+    sharding,
+    token_files,
+    toxicity,
+)
 from stmtvault.session import scratch_path
 from stmtvault.sources.tables import read_input
 
@@ -76,3 +89,21 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(rows, "doc_id", SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents with 20 words and more, preferring those that read like the benchmark."""
+    docs, target = read_input(spark, folder, "documents"), read_input(spark, folder, "benchmark")
+    drawn = importance.draw_weighted(importance.target_weights(docs, target), percent=10, least_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all embeddings around 40 centroids, to sample or weight a corpus by topic."""
+    vectors = centroids.integer_vectors(read_input(spark, folder, "embeddings"), size=64, scale=256)
+    return centroids.cluster_report(vectors, clusters=40, rounds=5, seed=2)
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Cut and combine the token ids of all documents into training sequences of 1,024."""
+    return packing.packing_report(read_input(spark, folder, "documents"), tokenizer_path or tokenizer_file(TOKENIZER_FILE), end_id=0)

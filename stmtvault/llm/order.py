@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stmtvault.llm.scratch import saved
@@ -19,3 +19,17 @@ def numbered(rows: DataFrame, columns: list, name: str) -> DataFrame:
     offsets = parts.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
     inside = F.row_number().over(Window.partitionBy("_part").orderBy(*columns)) - 1
     return parts.withColumn("_inside", inside).join(offsets, "_part").withColumn(name, F.col("_offset") + F.col("_inside")).drop("_part", "_inside", "_offset")
+
+
+def sums_before(rows: DataFrame, columns: list, totals: dict[str, Column]) -> DataFrame:
+    """`rows` with, for each name in `totals`, the sum of its expression over all rows before, in the order of `columns`.
+
+    `columns` must tell all rows apart. Works like `numbered`, which is the sum of ones.
+    """
+    parts = saved(rows.select("*", *[x.cast("long").alias(f"_{n}") for n, x in totals.items()]).repartitionByRange(*columns).withColumn("_part", F.spark_partition_id()), "ordered")
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.groupBy("_part").agg(*[F.sum(f"_{n}").alias(f"_{n}") for n in totals])
+    offsets = offsets.select("_part", *[F.coalesce(F.sum(f"_{n}").over(before.orderBy("_part")), F.lit(0)).alias(f"_{n}_base") for n in totals])
+    inside = before.partitionBy("_part").orderBy(*columns)
+    summed = parts.select("*", *[F.coalesce(F.sum(f"_{n}").over(inside), F.lit(0)).alias(f"_{n}_inside") for n in totals])
+    return summed.join(offsets, "_part").select(*rows.columns, *[(F.col(f"_{n}_base") + F.col(f"_{n}_inside")).alias(n) for n in totals])

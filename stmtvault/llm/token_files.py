@@ -55,6 +55,12 @@ def _encoded(name: str, end_id: int) -> Callable:
     return run
 
 
+def encoded_texts(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+    """(doc_id, n_tokens, ids) of every row of `docs`, in no order; see `write_token_files`."""
+    docs.sparkSession.sparkContext.addFile(tokenizer_path)
+    return docs.select("doc_id", "text").mapInArrow(_encoded(tokenizer_path.rsplit("/", 1)[-1], end_id), SCHEMA)
+
+
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -> None:
     """Encode every whole text with a byte-level BPE tokenizer file, add `end_id`, and write the ids to `path`.
 
