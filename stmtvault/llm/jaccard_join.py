@@ -10,15 +10,18 @@ Ranges without features would match by being empty. They are left out: if one of
 sets has features in more than k ranges, then one range that agrees is not empty. Sets that
 have fewer take another cut of the domain as well, and in the last one sign empty ranges too.
 
-Sets that share a signature are compared with the smallest one there. Whatever is then still
-in different groups is compared directly, so that no link is lost.
+Sets that share a signature are compared with the smallest one there. Large families of near
+copies are then still in many groups, and comparing all of them with each other would cost the
+square of their number. So first all sets of a signature are measured against its hub, the set
+that shares the most signatures with others. That joins what is near the hub; and the distances
+to it tell, by the triangle inequality, which of the others can't be near each other either.
+The few pairs that stay possible are compared directly, so that no link is lost.
+
+Features that only one of the compared sets has are differences to every other set. They add to
+both bounds, which is what makes them sharp: copies that differ in their own way are far apart.
 
 Before texts are compared, profiles are: how many features fall into each of 256 bins. Two sets
 differ in at least as many features as their profiles do, which rules most pairs out.
-
-Features that only one of the compared sets has are differences to every other set. A set is
-heavy when they make up more than its part of the differences that a link allows. Two heavy
-sets can't link, so large groups of near copies that all differ in their own way cost nothing.
 """
 
 from __future__ import annotations
@@ -56,6 +59,21 @@ def size_bands(largest: int, percent: int) -> np.ndarray:
     return np.array(bands)
 
 
+def ranges_per_band(bands: np.ndarray, percent: int) -> np.ndarray:
+    """How many ranges the domain is cut into, so that nearly all sets of a band fill more than k of them.
+
+    Worked out for the smallest sets that are signed in the band, with two standard deviations to spare.
+    """
+    k = np.array([most_different(int(top), percent) for top in bands])
+    smallest = np.maximum(np.append(1, bands[:-1] + 1) * percent / 100, 1)
+    ranges = k + 1.0
+    for _ in range(20):
+        load = smallest / ranges
+        empty = ranges * np.exp(-load)
+        ranges = k + 1 + empty + 2 * np.sqrt(empty * np.maximum(1 - (1 + load) * np.exp(-load), 0))
+    return np.where(k == 0, 1, np.ceil(ranges)).astype(np.int64)
+
+
 def shingle_sets(texts: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray]:
     """(text index, shingle hash), sorted and distinct. A shorter text is one shingle, an empty one has none."""
     words = Words(texts, fold_case=True)
@@ -97,7 +115,7 @@ def signatures(text: np.ndarray, shingle: np.ndarray, n: int, percent: int) -> t
     sizes = np.bincount(text, minlength=n)
     bands = size_bands(int(sizes.max(initial=1)) * 2, percent)
     k = np.array([most_different(int(top), percent) for top in bands])
-    ranges = k + 1 + np.where(k >= 2, 1, 0) + np.where(k >= 8, 1 + k // 50, 0)
+    ranges = ranges_per_band(bands, percent)
     own = np.searchsorted(bands, sizes)
     found = []
     for above in (0, 1):
@@ -151,7 +169,7 @@ def _sets(words_each: int) -> Callable:
 
 
 def _first_matches(words_each: int, percent: int) -> Callable:
-    """Rows (key, node, partner): signatures, with those that meet inside the task already matched."""
+    """Rows (key, node, partner): signatures, with those that meet inside the task already matched; others have no partner yet."""
 
     def settled(parts):
         key, node = (np.concatenate(x) for x in zip(*parts, strict=True))
@@ -169,7 +187,8 @@ def _first_matches(words_each: int, percent: int) -> Callable:
         key, node, partner = key[order], node[order], partner[order]
         for i in range(0, len(key), 100_000):
             at = slice(i, i + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(key[at].view(np.int64)), pa.array(node[at]), pa.array(partner[at])], names=["key", "node", "partner"])
+            partners = pa.array(partner[at], mask=partner[at] == node[at])
+            yield pa.RecordBatch.from_arrays([pa.array(key[at].view(np.int64)), pa.array(node[at]), partners], names=["key", "node", "partner"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, parts, rows = set(), [], 0
@@ -204,12 +223,17 @@ def _shingle_rows(words_each: int) -> Callable:
 
 
 def _linkable(sizes: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """(node, light) of the sets that can link with another one, judged by the features they share with any."""
+    """(node, own, excess) of the sets that can link with another one, judged by the features they share with any.
+
+    `own` features are in no other set. Two sets with the symmetric difference d link when
+    (100 + percent) * d <= (100 - percent) * (sum of their sizes); `excess` is what a set's own
+    features and size bring into this, so linked sets have a sum of at most 0.
+    """
     shared = repeated(texts.select("node", "text").mapInArrow(_shingle_rows(words_each), SCHEMA))
     shared = shared.groupBy(F.col("owner").alias("node")).agg(F.count(F.lit(1)).alias("shared"))
     own, size = F.col("n_shingles") - F.col("shared"), F.col("n_shingles")
-    light = own * (100 + percent) <= (100 - percent) * size
-    return sizes.join(shared, "node").where(100 * F.col("shared") >= percent * size).select("node", light.alias("light"))
+    excess = (100 + percent) * own - (100 - percent) * size
+    return sizes.join(shared, "node").where(100 * F.col("shared") >= percent * size).select("node", own.alias("own"), excess.alias("excess"))
 
 
 def _all_signatures(words_each: int, percent: int) -> Callable:
@@ -218,14 +242,16 @@ def _all_signatures(words_each: int, percent: int) -> Callable:
             text, shingle = shingle_sets(part.column("text"), words_each)
             owner, key = signatures(text, shingle, part.num_rows, percent)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), *(part.column(c).take(pa.array(owner)) for c in ("node", "root", "light"))],
-                names=["key", "node", "root", "light"],
+                [pa.array(key.view(np.int64)), *(part.column(c).take(pa.array(owner)) for c in ("node", "own", "excess"))],
+                names=["key", "node", "own", "excess"],
             )
 
     return run
 
 
-def _linked(words_each: int, percent: int) -> Callable:
+def _measured(words_each: int, percent: int) -> Callable:
+    """Adds `different`, the number of features that one set has and the other hasn't, and `linked`."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text_a"):
             one, other = shingle_sets(part.column("text_a"), words_each), shingle_sets(part.column("text_b"), words_each)
@@ -235,8 +261,10 @@ def _linked(words_each: int, percent: int) -> Callable:
             same = (row[1:] == row[:-1]) & (value[1:] == value[:-1])
             shared = np.bincount(row[1:][same], minlength=part.num_rows)
             union = np.bincount(row, minlength=part.num_rows) - shared
-            links = pa.array((100 * shared >= percent * union) & (union > 0))
-            yield part.select(["a", "b"]).filter(links)
+            linked = (100 * shared >= percent * union) & (union > 0)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("a"), part.column("b"), pa.array(union - shared), pa.array(linked)], names=["a", "b", "different", "linked"]
+            )
 
     return run
 
@@ -282,14 +310,19 @@ def _sides(table: DataFrame, *columns: str) -> list[DataFrame]:
     return [table.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab"]
 
 
-def _verified(pairs: DataFrame, compared: tuple[DataFrame, DataFrame], words_each: int, percent: int) -> DataFrame:
-    """The pairs that link; `compared` holds the texts and the profiles of all nodes."""
-    texts, bins = compared
+def _compared(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """(a, b, different, linked) of every pair, from the texts of their sets."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    a, b = _sides(texts.join(wanted, "node", "left_semi"), "text")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
+    return both.mapInArrow(_measured(words_each, percent), "a long, b long, different long, linked boolean")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, bins: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """The pairs that link, of those that their profiles don't rule out."""
     a, b = _sides(bins, "size", "profile")
     near = saved(pairs.join(a, "a").join(b, "b").mapInArrow(_possible(percent), "a long, b long"), "near")
-    wanted = near.select(F.explode(F.array("a", "b")).alias("node"))
-    a, b = _sides(texts.join(wanted, "node", "left_semi"), "text")
-    return near.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_linked(words_each, percent), "a long, b long")
+    return _compared(near, texts, words_each, percent).where("linked").select("a", "b")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -308,7 +341,7 @@ def similar_sets(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Dat
     sets = saved(keyed.mapInArrow(_sets(words_each), "doc_id long, text_key long, node long, n_shingles long"), "sets")
 
     signed = keyed.select("text").mapInArrow(_first_matches(words_each, percent), "key long, node long, partner long")
-    matches = signed.withColumn("partner", F.min("partner").over(Window.partitionBy("key"))).where("node <> partner")
+    matches = signed.withColumn("partner", F.min(F.coalesce("partner", "node")).over(Window.partitionBy("key"))).where("node <> partner")
     pairs = saved(_ordered(matches, "node", "partner"), "candidates")
 
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
@@ -317,31 +350,76 @@ def similar_sets(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Dat
     one_each = (keyed.text_key == chosen.text_key) & keyed.doc_id.eqNullSafe(chosen.doc_id)
     texts = saved(keyed.join(chosen, one_each).select("node", "text").dropDuplicates(["node"]), "compared-texts")
     linkable = saved(_linkable(chosen.select("node", "n_shingles"), texts, words_each, percent), "linkable")
-    compared = texts, saved(texts.mapInArrow(_profiles(words_each), "node long, size long, profile binary"), "profiles")
-    a, b = _sides(linkable, "light")
-    likely = pairs.join(a, "a").join(b, "b").where("light_a or light_b").select("a", "b")
-    roots = saved(connected_components(_verified(likely, compared, words_each, percent)), "roots")
-    labelled = texts.join(linkable, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    signed = labelled.select("node", "text", "root", "light").mapInArrow(
-        _all_signatures(words_each, percent), "key long, node long, root long, light boolean"
+    bins = saved(texts.mapInArrow(_profiles(words_each), "node long, size long, profile binary"), "profiles")
+    a, b = _sides(linkable, "excess")
+    likely = pairs.join(a, "a").join(b, "b").where("excess_a + excess_b <= 0").select("a", "b")
+    roots = saved(connected_components(_verified(likely, texts, bins, words_each, percent)), "roots")
+
+    signed = texts.join(linkable, "node").select("node", "text", "own", "excess").mapInArrow(
+        _all_signatures(words_each, percent), "key long, node long, own long, excess long"
     )
-    rest = _all_apart(saved(_still_apart(saved(signed, "signatures")), "apart")).join(pairs, ["a", "b"], "left_anti")
-    more = saved(_verified(rest, compared, words_each, percent), "links")
-    if not more.isEmpty():
-        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        roots = saved(connected_components(known.union(more)), "roots")
+    apart = saved(_still_apart(signed, roots), "apart")
+    while True:
+        hubs = saved(_hubs(apart), "hubs")
+        to_hubs = hubs.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+        measured = saved(_compared(to_hubs, texts, words_each, percent), "measured")
+        across = hubs.where("root <> hub_root").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+        more = saved(measured.where("linked").join(across, ["a", "b"], "left_semi").select("a", "b"), "links")
+        if more.isEmpty():
+            break
+        roots = _joined(roots, more)
+        apart = saved(_still_apart(apart, roots), "apart")
+    rest = _possible_pairs(hubs, measured, percent).join(pairs, ["a", "b"], "left_anti")
+    more = saved(_verified(rest, texts, bins, words_each, percent), "links")
+    roots = roots if more.isEmpty() else _joined(roots, more)
     return sets.join(roots, "node", "left").select("doc_id", "text_key", "n_shingles", F.coalesce("root", "node").alias("group"))
 
 
-def _still_apart(signed: DataFrame) -> DataFrame:
-    """Rows whose signature occurs in several groups, with a set among them that can link."""
-    mixed = signed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("light").alias("light"))
-    return signed.join(mixed.where("low <> high and light").select("key"), "key", "left_semi")
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups that result when `links` are added."""
+    return saved(connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links)), "roots")
+
+
+def _still_apart(signed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows of the signatures that occur in several groups, with their group as `root`."""
+    rooted = signed.select("key", "node", "own", "excess").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("excess").alias("least"))
+    return rooted.join(mixed.where("low <> high and least <= 0").select("key"), "key", "left_semi")
 
 
-def _all_apart(apart: DataFrame) -> DataFrame:
-    other = apart.where("light").select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    return _ordered(apart.join(other, "key").where("root <> other_root"), "node", "other")
+def _hubs(apart: DataFrame) -> DataFrame:
+    """`apart` with each signature's hub and the hub's group."""
+    shared = apart.join(apart.groupBy("key").count(), "key").groupBy("node").agg(F.sum("count").alias("shared"))
+    hub = apart.join(shared, "node").groupBy("key").agg(F.max(F.struct("shared", "node", "root")).alias("hub"))
+    return apart.join(hub.select("key", F.col("hub.node").alias("hub"), F.col("hub.root").alias("hub_root")), "key")
+
+
+def _with_partner(placed: DataFrame) -> DataFrame:
+    """The rows for which far + near is at most 0 with the best partner in another group of their signature."""
+    groups = placed.groupBy("key", "root").agg(F.min("near").alias("near"))
+    best = groups.groupBy("key").agg(F.min(F.struct("near", "root")).alias("best"))
+    second = groups.join(best, "key").where("root <> best.root").groupBy("key").agg(F.min("near").alias("second"))
+    partner = F.when(F.col("root") == F.col("best.root"), F.col("second")).otherwise(F.col("best.near"))
+    return placed.join(best.join(second, "key"), "key").where(F.col("far") + partner <= 0).select(*placed.columns)
+
+
+def _possible_pairs(hubs: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups that share a signature and can link, judged by their distances to its hub.
+
+    Of the features that several sets have, two sets differ in at least as many as their numbers of
+    differences to the hub are apart. With `far` and `near` as below, x and y can link only if both
+    far(x) + near(y) and near(x) + far(y) are at most 0. A set that fails this with the best
+    partner outside its group is left out before any pairs are made.
+    """
+    to_hub = measured.select(F.col("a").alias("node"), F.col("b").alias("hub"), "different")
+    beside = (100 + percent) * F.coalesce(F.col("different") - F.col("own"), F.col("own"))  # the hub itself isn't measured
+    placed = hubs.join(to_hub, ["node", "hub"], "left")
+    placed = placed.select("key", "node", "root", (F.col("excess") + beside).alias("far"), (F.col("excess") - beside).alias("near"))
+    # The first pass leaves out sets that are far from all; the second one those that only had these as partners.
+    left = saved(_with_partner(_with_partner(placed)), "possible")
+    other = left.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "far", "near")])
+    can_link = "node > other_node and root <> other_root and far + other_near <= 0 and near + other_far <= 0"
+    return left.join(other, "key").where(can_link).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
 
 
 def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
