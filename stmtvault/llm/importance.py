@@ -199,7 +199,7 @@ def draw_weighted(weighted: DataFrame, percent: int, least_words: int, seed: int
     name = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     place = (F.conv(F.substring(F.sha2(name.cast("binary"), 256), 1, 8), 16, 10).cast("double") + 0.5) / 4294967296
     noise = F.floor(-1000 * F.log(-F.log(place)))
-    scored = weighted.select("doc_id", "n_words", "n_features", "weight", (F.col("weight") + noise).alias("score"))
+    scored = saved(weighted.select("doc_id", "n_words", "n_features", "weight", (F.col("weight") + noise).alias("score")), "scored")
     fits = F.col("n_words") >= least_words
     ordered = saved(numbered(scored, [F.desc(fits), F.desc("score"), "doc_id", "n_features"], "place"), "drawn")
     drawn = ordered.where(fits).count() * percent // 100

@@ -1,49 +1,29 @@
 """Packing token ids of whole documents into training sequences of one length, with next to no padding.
 
-A document longer than a sequence fills as many sequences as it can. What remains of each
-document is shorter, and only how many rests there are of each length decides how to combine
-them. That is worked out on these counts, so its cost depends on the sequence length, not on the
-data: each window takes the longest rest, and a subset-sum search over the others finds those
-that fill it closest to its capacity. The same combination serves for as many windows as the
-counts allow. If a gap stays, the beginning of another rest is cut off to fill it.
+A document longer than a sequence fills as many sequences as it can; what remains of it is shorter.
+These rests are combined block by block, a block being a few million ids in a row, so that no
+table has to be sorted, shuffled or stored. Each window takes the longest rest, and a subset-sum search over the
+others, by their lengths, finds those that fill it closest to its capacity. The same combination serves
+for as many windows as there are rests of its lengths. If a gap stays, the beginning of another
+rest is cut off to fill it. So all sequences of a block are full but the last one.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stmtvault.llm.order import sums_before
-from stmtvault.llm.scratch import saved
 from stmtvault.llm.token_files import encoded_texts
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
-
-
-class Stock(NamedTuple):
-    """Equal pieces of rests that had `rest` tokens: those numbered `first` and on, from token `start` of the rest."""
-
-    rest: int
-    first: int
-    count: int
-    start: int
-
-
-class Placed(NamedTuple):
-    """Where the pieces of a stock go: `each` of them in a row per sequence, `skip` being placed before them."""
-
-    stock: Stock
-    length: int
-    sequence: int
-    offset: int
-    each: int
-    skip: int
+BLOCK_IDS = 4_000_000
+# A task's sequences are numbered from its partition's number times this.
+SEQUENCES_PER_TASK = 1 << 33
 
 
 def closest_fill(counts: list[int], room: int) -> dict[int, int]:
@@ -60,6 +40,8 @@ def closest_fill(counts: list[int], room: int) -> dict[int, int]:
             steps.append((length, times, sums))
             sums |= sums << length * times & within
             left, times = left - times, times * 2
+        if sums & wanted:
+            break
     best, taken = sums.bit_length() - 1, {}
     for length, times, before in reversed(steps):
         if not before >> best & 1:
@@ -68,108 +50,88 @@ def closest_fill(counts: list[int], room: int) -> dict[int, int]:
     return taken
 
 
-class _Shelves:
-    """The pieces that are still to be placed, by length."""
+def fill_windows(rests: list[int], capacity: int) -> tuple[list[tuple[int, int, int, int, int]], int]:
+    """Cut and combine rests, given by their lengths below `capacity`, into as few windows as possible.
 
-    def __init__(self, rests: dict[int, int], capacity: int):
-        self.counts = [0] * capacity
-        self.stocks: list[list[Stock]] = [[] for _ in range(capacity)]
-        for length, count in rests.items():
-            self.put(length, Stock(length, 0, count, 0))
-
-    def put(self, length: int, stock: Stock) -> None:
-        self.counts[length] += stock.count
-        self.stocks[length].append(stock)
-
-    def take(self, length: int, count: int) -> Iterator[Stock]:
-        self.counts[length] -= count
-        while count:
-            stock = self.stocks[length].pop()
-            if stock.count > count:
-                self.stocks[length].append(stock._replace(first=stock.first + count, count=stock.count - count))
-                stock = stock._replace(count=count)
-            count -= stock.count
-            yield stock
-
-
-def fill_windows(rests: dict[int, int], capacity: int) -> tuple[list[Placed], int]:
-    """Places for all rests, given how many there are of each length below `capacity`, and the number of sequences.
-
-    Every sequence is full but the last one.
+    Returns (rest, start in it, length, window, offset in it) of every piece, and the number of
+    windows. All windows are full but the last one. A rest of length 0 has no piece.
     """
-    shelves, placed, sequences, longest = _Shelves(rests, capacity), [], 0, capacity - 1
+    shelves: list[list[tuple[int, int]]] = [[] for _ in range(capacity)]
+    for i, length in enumerate(rests):
+        shelves[length].append((i, 0))
+    counts = [0, *map(len, shelves[1:])]
+    pieces, window, longest = [], 0, capacity - 1
+
+    def place(length: int, offset: int, used: int) -> None:
+        rest, start = shelves[length].pop()
+        pieces.append((rest, start, used, window, offset))
+        if used < length:
+            shelves[length - used].append((rest, start + used))
+
     while longest:
-        if not shelves.counts[longest]:
+        if not counts[longest]:
             longest -= 1
             continue
-        shelves.counts[longest] -= 1
-        taken = closest_fill(shelves.counts, capacity - longest)
-        shelves.counts[longest] += 1
+        counts[longest] -= 1
+        taken = closest_fill(counts, capacity - longest)
+        counts[longest] += 1
         taken[longest] = taken.get(longest, 0) + 1
         gap = capacity - sum(length * n for length, n in taken.items())
         # Whatever is left is longer than the gap.
-        donor = next((n for n in range(longest, gap, -1) if shelves.counts[n] > taken.get(n, 0)), 0) if gap else 0
-        windows = min(shelves.counts[n] // (taken.get(n, 0) + (n == donor)) for n in {*taken, *([donor] if donor else [])})
-        offset = 0
-        for length, each in sorted(taken.items(), reverse=True):
-            skip = 0
-            for stock in shelves.take(length, each * windows):
-                placed.append(Placed(stock, length, sequences, offset, each, skip))
-                skip += stock.count
-            offset += length * each
-        if donor:
-            skip = 0
-            for stock in list(shelves.take(donor, windows)):
-                placed.append(Placed(stock, gap, sequences, offset, 1, skip))
-                shelves.put(donor - gap, stock._replace(start=stock.start + gap))
-                skip += stock.count
-        sequences += windows
-    return placed, sequences
-
-
-class _Places:
-    """Finds the pieces of one rest."""
-
-    def __init__(self, placed: list[Placed]):
-        by_rest: dict[int, list[Placed]] = {}
-        for p in placed:
-            by_rest.setdefault(p.stock.rest, []).append(p)
-        fields = lambda p: (p.stock.first, p.stock.first + p.stock.count, p.stock.start, p.length, p.sequence, p.offset, p.each, p.skip)
-        self.by_rest = {rest: np.array([fields(p) for p in rows], dtype=np.int64).T for rest, rows in by_rest.items()}
-
-    def of(self, rest: int, number: int) -> list[tuple[int, int, int, int]]:
-        """(start in the rest, length, sequence, offset) of the pieces of rest `number` among those with as many tokens."""
-        if not rest:
-            return []
-        first, end, start, length, sequence, offset, each, skip = self.by_rest[rest]
-        hit = np.flatnonzero((first <= number) & (number < end))
-        turn = skip[hit] + number - first[hit]
-        found = zip(start[hit], length[hit], sequence[hit] + turn // each[hit], offset[hit] + turn % each[hit] * length[hit], strict=True)
-        return sorted(tuple(map(int, p)) for p in found)
-
-
-def _cut(placed: list[Placed], sequences: int, before: dict[int, int], capacity: int) -> Callable:
+        cut = next((n for n in range(longest, gap, -1) if counts[n] > taken.get(n, 0)), 0) if gap else 0
+        needed = taken | {cut: taken.get(cut, 0) + 1} if cut else taken
+        windows = min(counts[length] // n for length, n in needed.items())
+        for _ in range(windows):
+            offset = 0
+            for length, n in taken.items():
+                for _ in range(n):
+                    place(length, offset, length)
+                    offset += length
+            if cut:
+                place(cut, offset, gap)
+            window += 1
+        for length, n in needed.items():
+            counts[length] -= n * windows
+        if cut:
+            counts[cut - gap] += windows
+    return pieces, window
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole rows with about BLOCK_IDS ids together."""
+    parts, size = [], 0
+    for batch in batches:
+        parts.append(batch)
+        size += len(batch.column("ids").flatten())
+        if size >= BLOCK_IDS:
+            yield pa.concat_batches(parts)
+            parts, size = [], 0
+    if size:
+        yield pa.concat_batches(parts)
+
+
+def _packed(capacity: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = _Places(placed)
-        for part in batches:
-            rows, source = [], []
-            at = np.concatenate([[0], np.cumsum(part.column("n_tokens").to_numpy())]).tolist()
-            columns = (part.column(c).to_pylist() for c in ("n_tokens", "place", "full_before"))
-            for i, (tokens, place, full_before) in enumerate(zip(*columns, strict=True)):
-                full, rest = divmod(tokens, capacity)
-                pieces = [(capacity * k, capacity, sequences + full_before + k, 0) for k in range(full)]
-                pieces += [(capacity * full + start, *where) for start, *where in places.of(rest, place - before.get(rest, 0))]
-                rows += [(*piece, tokens, at[i]) for piece in pieces]
-                source += [i] * len(pieces)
-            if rows:
-                start, length, sequence, offset, tokens, first = np.array(rows, dtype=np.int64).T
-                # The pieces of a document are in order and leave nothing out, so the ids are already in a row.
-                ids = pa.ListArray.from_arrays(pa.array(np.append(first + start, at[-1]), pa.int32()), part.column("ids").flatten())
-                numbers = [pa.array(x) for x in (start, length, tokens, sequence, offset)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(source)), *numbers, ids],
-                    names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
-                )
+        sequence = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
+        for block in _blocks(batches):
+            tokens = block.column("n_tokens").to_numpy()
+            full, rests = tokens // capacity, tokens % capacity
+            rows, windows = fill_windows(rests.tolist(), capacity)
+            doc, start, length, window, offset = np.array(rows, dtype=np.int64).reshape(-1, 5).T
+            whole = np.repeat(np.arange(len(tokens)), full)
+            turn = np.arange(len(whole)) - np.repeat(np.cumsum(full) - full, full)
+            doc, start = np.concatenate([whole, doc]), np.concatenate([turn * capacity, full[doc] * capacity + start])
+            length, offset = np.concatenate([np.full(len(whole), capacity), length]), np.concatenate([np.zeros(len(whole), dtype=np.int64), offset])
+            window = np.concatenate([windows + np.arange(len(whole)), window]) + sequence
+            sequence += windows + len(whole)
+            # In the order of the documents and their pieces, the ids are in a row already.
+            order = np.lexsort((start, doc))
+            ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length[order])), pa.int32()), block.column("ids").flatten())
+            numbers = [pa.array(x[order]) for x in (doc, start, length, tokens[doc], window, offset)]
+            yield pa.RecordBatch.from_arrays(
+                [block.column("doc_id").take(numbers[0]), *numbers[1:], ids],
+                names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
+            )
 
     return run
 
@@ -179,18 +141,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
     Every text is encoded whole, with `end_id` after it; a null or empty text has that id alone.
     `start` counts the document's ids before the piece, `offset` those before it in its sequence.
-    All sequences hold `capacity` ids, but for one. Repeated rows are documents of their own.
+    All sequences hold `capacity` ids, but for one in a block of four million. Their numbers are
+    unique, with gaps between tasks. Repeated rows are documents of their own.
     """
-    tokens = saved(encoded_texts(docs, tokenizer_path, end_id).withColumn("row", F.monotonically_increasing_id()), "tokens")
-    rest = F.col("n_tokens") % capacity
-    counts = tokens.groupBy(rest.alias("rest")).count().orderBy("rest").collect()  # at most one row for each length
-    before, total = {}, 0
-    for r in counts:
-        before[r.rest], total = total, total + r["count"]
-    placed, sequences = fill_windows({r.rest: r["count"] for r in counts if r.rest}, capacity)
-    sizes = tokens.select("row", rest.alias("rest"), F.floor(F.col("n_tokens") / capacity).alias("full"))
-    places = sums_before(sizes, ["rest", "row"], {"place": F.lit(1), "full_before": F.col("full")})
-    return tokens.join(places.select("row", "place", "full_before"), "row").mapInArrow(_cut(placed, sequences, before, capacity), PIECES)
+    return encoded_texts(docs, tokenizer_path, end_id).mapInArrow(_packed(capacity), PIECES)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,26 +24,17 @@ def test_fill_is_the_closest_one():
         assert all(k <= counts[n] for n, k in taken.items())
 
 
-@pytest.mark.parametrize("rests", [{}, {700: 100_001}, {1: 5}, {600: 3, 424: 1, 500: 10**9}, {n: n * n % 50 + 1 for n in range(1, 1024)}])
+@pytest.mark.parametrize("rests", [[], [0, 0], [700] * 10_001, [1] * 5, [600, 600, 424, 0, 500] * 9, [*range(1, 1024)] * 20])
 def test_windows_are_full_and_hold_every_token_once(rests):
-    placed, sequences = packing.fill_windows(rests, 1024)
-    total = sum(n * c for n, c in rests.items())
-    assert sequences == -(-total // 1024) and len(placed) < 20_000
-    assert sum(p.stock.count * p.length for p in placed) == total
-    if total < 10**7:
-        places = packing._Places(placed)
-        used = defaultdict(list)
-        for rest, count in rests.items():
-            for number in range(count):
-                at = 0
-                for start, length, sequence, offset in places.of(rest, number):
-                    assert start == at
-                    at += length
-                    used[sequence].append((offset, length))
-                assert at == rest
-        for spans in used.values():
-            ends = [0, *(a + b for a, b in sorted(spans))]
-            assert [a for a, _ in sorted(spans)] == ends[:-1]
+    pieces, windows = packing.fill_windows(rests, 1024)
+    assert windows == -(-sum(rests) // 1024)
+    own, used = defaultdict(list), defaultdict(list)
+    for rest, start, length, window, offset in pieces:
+        own[rest].append((start, length))
+        used[window].append((offset, length))
+    gapless = lambda spans: all(at == sum(n for a, n in spans if a < at) for at, _ in spans)
+    assert all(gapless(spans) for spans in [*own.values(), *used.values()])
+    assert [sum(n for _, n in own[i]) for i in range(len(rests))] == rests and all(sum(n for _, n in used[w]) == 1024 for w in range(windows - 1))
 
 
 @pytest.mark.parametrize("capacity", [16, 1024])
@@ -60,12 +51,22 @@ def test_packed_ids_equal_the_library(spark, capacity):
         sequences[r.sequence_id].append((r.offset, r.length))
     assert own == wanted
     fills = [sum(length for _, length in s) for s in sequences.values()]
-    assert sorted(sequences) == list(range(len(fills))) and max(fills) == capacity and sum(f < capacity for f in fills) <= 1
+    assert max(fills) == capacity and sum(f < capacity for f in fills) <= docs.rdd.getNumPartitions()
     assert all(sorted(s) == [(sum(n for o, n in s if o < offset), length) for offset, length in sorted(s)] for s in sequences.values())
     digests = {(r.doc_id, r.start): r.ids_crc32 for r in packing.packing_report(docs, path, 0, capacity).collect()}
     assert digests == {(r.doc_id, r.start): zlib.crc32(np.array(r.ids, dtype="<u4").tobytes()) for r in pieces}
 
 
+def test_blocks_are_packed_one_by_one(spark, monkeypatch):
+    import pyarrow as pa
+
+    sizes = [5, 0, 9, 30, 1, 1, 7]
+    schema = pa.schema({"n_tokens": pa.int64(), "ids": pa.list_(pa.int32())})
+    batches = [pa.RecordBatch.from_pydict({"n_tokens": [n], "ids": [[1] * n]}, schema) for n in sizes]
+    monkeypatch.setattr(packing, "BLOCK_IDS", 10)
+    assert [b.column("n_tokens").to_pylist() for b in packing._blocks(iter(batches))] == [[5, 0, 9], [30], [1, 1, 7]]
+
+
 def test_repeated_rows_and_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = documents(spark, ["a b c", None])
