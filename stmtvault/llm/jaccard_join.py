@@ -359,10 +359,13 @@ def similar_sets(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Dat
         _all_signatures(words_each, percent), "key long, node long, own long, excess long"
     )
     apart = saved(_still_apart(signed, roots), "apart")
+    measured = None
     while True:
         hubs = saved(_hubs(apart), "hubs")
         to_hubs = hubs.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-        measured = saved(_compared(to_hubs, texts, words_each, percent), "measured")
+        new = to_hubs if measured is None else to_hubs.join(measured, ["a", "b"], "left_anti")
+        found = saved(_compared(new, texts, words_each, percent), "measured")
+        measured = found if measured is None else measured.union(found)
         across = hubs.where("root <> hub_root").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
         more = saved(measured.where("linked").join(across, ["a", "b"], "left_semi").select("a", "b"), "links")
         if more.isEmpty():

@@ -1,8 +1,8 @@
 """Packing token ids of whole documents into training sequences of one length, with next to no padding.
 
 A document longer than a sequence fills as many sequences as it can; what remains of it is shorter.
-These rests are combined block by block, a block being a few million ids in a row, so that no
-table has to be sorted, shuffled or stored. Each window takes the longest rest, and a subset-sum search over the
+These rests are combined block by block, a block being about a million ids in a row,
+so that no table has to be sorted, shuffled or stored. Each window takes the longest rest, and a subset-sum search over the
 others, by their lengths, finds those that fill it closest to its capacity. The same combination serves
 for as many windows as there are rests of its lengths. If a gap stays, the beginning of another
 rest is cut off to fill it. So all sequences of a block are full but the last one.
@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from stmtvault.llm.token_files import encoded_texts
+from stmtvault.llm.token_files import batch_encoder
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
-BLOCK_IDS = 4_000_000
+BLOCK_IDS = 1_000_000
 # A task's sequences are numbered from its partition's number times this.
 SEQUENCES_PER_TASK = 1 << 33
 
@@ -141,10 +141,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
     Every text is encoded whole, with `end_id` after it; a null or empty text has that id alone.
     `start` counts the document's ids before the piece, `offset` those before it in its sequence.
-    All sequences hold `capacity` ids, but for one in a block of four million. Their numbers are
+    All sequences hold `capacity` ids, but for one in a block of about a million. Their numbers are
     unique, with gaps between tasks. Repeated rows are documents of their own.
     """
-    return encoded_texts(docs, tokenizer_path, end_id).mapInArrow(_packed(capacity), PIECES)
+    encode, pack = batch_encoder(docs.sparkSession, tokenizer_path, end_id), _packed(capacity)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: pack(encode(batches)), PIECES)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,6 +157,8 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def packing_report(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024) -> DataFrame:
     """`pack_documents` with the CRC-32 of each piece's ids, as little-endian 32-bit integers, in their place."""
+    encode, pack = batch_encoder(docs.sparkSession, tokenizer_path, end_id), _packed(capacity)
     schema = PIECES.replace("ids array<int>", "ids_crc32 long")
-    pieces = pack_documents(docs, tokenizer_path, end_id, capacity).mapInArrow(_digests, schema)
+    # All in one Python process, so that the ids themselves never leave it.
+    pieces = docs.select("doc_id", "text").mapInArrow(lambda batches: _digests(pack(encode(batches))), schema)
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -55,10 +55,10 @@ def _encoded(name: str, end_id: int) -> Callable:
     return run
 
 
-def encoded_texts(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """(doc_id, n_tokens, ids) of every row of `docs`, in no order; see `write_token_files`."""
-    docs.sparkSession.sparkContext.addFile(tokenizer_path)
-    return docs.select("doc_id", "text").mapInArrow(_encoded(tokenizer_path.rsplit("/", 1)[-1], end_id), SCHEMA)
+def batch_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable:
+    """A function for `mapInArrow` that turns (doc_id, text) into (doc_id, n_tokens, ids); see `write_token_files`."""
+    spark.sparkContext.addFile(tokenizer_path)
+    return _encoded(tokenizer_path.rsplit("/", 1)[-1], end_id)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -> None:
