@@ -8,6 +8,9 @@ instance, bucket):
 * a pair of overlapping ranges is found in the bucket where the later-starting
   one starts, which the earlier one necessarily covers; each pair is produced
   once, so no dedupe is needed;
+* buckets come in widths that grow eightfold. A range takes the narrowest width at which it
+  covers a few buckets only, so even one of thousands of years is a few rows. A starting
+  point is looked up at every width that ranges of its instance use;
 * the bucket width only trades exploded rows against candidates per bucket;
   it never changes a result.
 
@@ -26,6 +29,10 @@ ROW_KEY = ["log_id", "log_sample_time"]
 DEFAULT_BUCKET_US = 60_000_000
 COARSE_BUCKET_US = 3_600_000_000
 _MINUTE_US = 60_000_000
+# Minutes of a long range are listed in stretches of this many (11 days).
+_STRETCH = 16_384
+# Each width of buckets is 2^3 times the one before; a range covers at most 9 of its buckets.
+_WIDER_BITS = 3
 
 
 def range_columns(log: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -47,6 +54,27 @@ def _bucket(us, width: int):
     return F.floor(us / F.lit(width)).cast("long")
 
 
+def _bucket_at(us, width: int, level):
+    wider = F.call_function("shiftleft", F.lit(1).cast("long"), level * F.lit(_WIDER_BITS))
+    return F.floor(us / (F.lit(width).cast("long") * wider)).cast("long")
+
+
+def _covering(ranges: DataFrame, start: str, end: str, width: int) -> DataFrame:
+    """Each range [start, end) once for every bucket that it touches, as `_level` and `_bucket`."""
+    factor = 1 << _WIDER_BITS
+    level = F.ceil(F.log((F.col(end) - F.col(start)) / F.lit(float(width * factor))) / F.log(F.lit(float(factor))))
+    placed = ranges.withColumn("_level", F.greatest(F.coalesce(level, F.lit(0)), F.lit(0)).cast("int"))
+    first, last = (_bucket_at(us, width, F.col("_level")) for us in (F.col(start), F.greatest(F.col(end) - 1, F.col(start))))
+    return placed.withColumn("_bucket", F.explode(F.sequence(first, last)))
+
+
+def _looked_up(points: DataFrame, at: str, covering: DataFrame, width: int) -> DataFrame:
+    """Each point once for every width that `covering` uses in its instance, with the bucket it falls into."""
+    levels = covering.groupBy(*INSTANCE).agg(F.collect_set("_level").alias("_levels"))
+    at_levels = points.join(levels, INSTANCE).withColumn("_level", F.explode("_levels")).drop("_levels")
+    return at_levels.withColumn("_bucket", _bucket_at(F.col(at), width, F.col("_level")))
+
+
 def _smaller_key(a: str, b: str):
     """True when row a sorts before row b by (log_id, log_sample_time)."""
     return (F.col(f"{a}.log_id") < F.col(f"{b}.log_id")) | (
@@ -66,11 +94,10 @@ def bounded_overlaps(ranges: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> D
     the later-starting range `s` their key, pid and bounds (`e_*`, `s_*`).
     """
     b = bounded(ranges)
-    covering = b.withColumn(
-        "_bucket", F.explode(F.sequence(_bucket(F.col("_lo"), bucket_us), _bucket(F.col("_hi") - 1, bucket_us)))
-    ).alias("e")
-    starting = b.withColumn("_bucket", _bucket(F.col("_lo"), bucket_us)).alias("s")
-    cond = [F.col(f"e.{c}") == F.col(f"s.{c}") for c in [*INSTANCE, "_bucket"]] + [
+    covering = _covering(b, "_lo", "_hi", bucket_us)
+    starting = _looked_up(b, "_lo", covering, bucket_us).alias("s")
+    covering = covering.alias("e")
+    cond = [F.col(f"e.{c}") == F.col(f"s.{c}") for c in [*INSTANCE, "_level", "_bucket"]] + [
         _starts_first("e", "s"),
         F.col("s._lo") < F.col("e._hi"),
     ]
@@ -117,29 +144,24 @@ def concurrent_statements(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) ->
 def _unbounded_overlaps(ranges: DataFrame, coarse_us: int = COARSE_BUCKET_US) -> DataFrame:
     """Pairs in which at least one range has no lower bound.
 
-    Such a range x overlaps every non-empty y of its instance with
-    y.lower < x.upper. The test is an inequality, so y is bucketed by its start
-    (a range with no start goes to the instance's first bucket) and x is
-    exploded over coarse buckets from the instance's first bucket to the one
-    of its upper bound (the last one when it has none).
+    Such a range x overlaps every non-empty y of its instance with y.lower < x.upper. So x is
+    taken to start where the instance's first range does, and to end after the last one when it
+    has no end; y is looked up at its start, or at the first one when it has none.
     """
     live = ranges.where(~F.col("_empty"))
     extent = live.groupBy(*INSTANCE).agg(
-        F.least(F.min("_lo"), F.min("_hi")).alias("_first"),
-        F.greatest(F.max("_lo"), F.max("_hi")).alias("_last"),
+        F.coalesce(F.least(F.min("_lo"), F.min("_hi")), F.lit(0)).alias("_first"),
+        F.coalesce(F.greatest(F.max("_lo"), F.max("_hi")), F.lit(0)).alias("_last"),
     )
     framed = live.join(extent, INSTANCE)
-    first_b = _bucket(F.coalesce(F.col("_first"), F.lit(0)), coarse_us) - 1
-    last_b = _bucket(F.coalesce(F.col("_last"), F.lit(0)), coarse_us) + 1
-    x = framed.where(F.col("_lo").isNull()).withColumn(
-        "_bucket",
-        F.explode(F.sequence(first_b, F.coalesce(_bucket(F.col("_hi") - 1, coarse_us), last_b))),
-    ).alias("x")
-    y = framed.withColumn("_bucket", F.coalesce(_bucket(F.col("_lo"), coarse_us), first_b)).alias("y")
+    open_start = framed.where(F.col("_lo").isNull()).withColumn("_end", F.coalesce("_hi", F.col("_last") + 1))
+    x = _covering(open_start, "_first", "_end", coarse_us)
+    y = _looked_up(framed.withColumn("_start", F.coalesce("_lo", "_first")), "_start", x, coarse_us).alias("y")
+    x = x.alias("x")
     y_before_x_end = F.col("y._lo").isNull() | F.col("x._hi").isNull() | (F.col("y._lo") < F.col("x._hi"))
     # When both lack a lower bound the pair is met from both sides; keep one.
     once = F.col("y._lo").isNotNull() | _smaller_key("x", "y")
-    cond = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in [*INSTANCE, "_bucket"]] + [y_before_x_end, once]
+    cond = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in [*INSTANCE, "_level", "_bucket"]] + [y_before_x_end, once]
     joined = x.join(y, cond)
     return joined.select(
         *[F.col(f"x.{c}") for c in INSTANCE],
@@ -221,11 +243,8 @@ def deadlock_partners(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> Dat
         F.col("log_sample_time").alias("error_day"),
         F.unix_micros("log_time").alias("_t"),
     )
-    targets = targets.withColumn("_bucket", _bucket(F.col("_t"), bucket_us))
-    running = bounded(range_columns(log, ["query_id"])).withColumn(
-        "_bucket", F.explode(F.sequence(_bucket(F.col("_lo"), bucket_us), _bucket(F.col("_hi") - 1, bucket_us)))
-    )
-    joined = targets.join(running, [*INSTANCE, "_bucket"]).where(
+    running = _covering(bounded(range_columns(log, ["query_id"])), "_lo", "_hi", bucket_us)
+    joined = _looked_up(targets, "_t", running, bucket_us).join(running, [*INSTANCE, "_level", "_bucket"]).where(
         (F.col("_lo") <= F.col("_t"))
         & (F.col("_t") < F.col("_hi"))
         & ~((F.col("log_id") == F.col("error_log_id")) & (F.col("log_sample_time") == F.col("error_day")))
@@ -235,10 +254,14 @@ def deadlock_partners(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> Dat
 
 def minute_events(log: DataFrame) -> DataFrame:
     """Bounded ranges cut into the UTC minutes they overlap, one row per (range, minute)."""
-    b = bounded(range_columns(log))
-    return b.withColumn(
-        "_minute", F.explode(F.sequence(_bucket(F.col("_lo"), _MINUTE_US), _bucket(F.col("_hi") - 1, _MINUTE_US)))
-    ).select(*INSTANCE, "_minute", "_lo", "_hi")
+    first, last = (_bucket(us, _MINUTE_US) for us in (F.col("_lo"), F.col("_hi") - 1))
+    stretches = bounded(range_columns(log)).select(
+        *INSTANCE, "_lo", "_hi", first.alias("_first"), last.alias("_last"),
+        F.explode(F.sequence(F.floor(first / _STRETCH), F.floor(last / _STRETCH))).alias("_stretch"),
+    )
+    start = F.col("_stretch") * _STRETCH
+    minutes = F.sequence(F.greatest("_first", start), F.least("_last", start + (_STRETCH - 1)))
+    return stretches.select(*INSTANCE, F.explode(minutes).alias("_minute"), "_lo", "_hi")
 
 
 def concurrency_per_minute(log: DataFrame) -> DataFrame:

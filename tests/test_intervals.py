@@ -151,3 +151,28 @@ def test_active_window_and_partners(spark):
     }
     assert {(p.partner_log_id, p.partner_day, p.overlap_us) for p in partners} == expected
     assert log.where(F.col("exec_range.is_empty")).count() > 0
+
+
+def test_a_very_long_statement_is_a_range_like_any_other(spark):
+    # The longest duration that the log can hold ends up as a start about 31,700 years ago.
+    rows = [*_rows(5, 40), ("t", "a", 1, dt.date(2024, 3, 4), 1, 0, 10**9, False)]
+    longest = F.expr("timestamp_micros(unix_micros(exec_range.upper) - 999999999999999000)")
+    log = _frame(spark, rows)
+    stretched = log.withColumn("exec_range", F.when(F.col("log_id") == 1, F.col("exec_range").withField("lower", longest)).otherwise(F.col("exec_range")))
+    before = [(*r[:5], -(10**18) if r[2] == 1 else r[5], *r[6:]) for r in rows]
+    pairs = intervals.concurrent_statements(stretched)
+    assert {(r.log_id_a, r.log_id_b) for r in pairs.collect()} == {(p[1], p[3]) for p in _brute_pairs(before, unbounded=False)}
+    errors = log.where("log_id = 1").withColumn("log_id", F.lit(2).cast("long")).withColumn("log_time", F.expr("exec_range.lower"))
+    both = stretched.withColumn("log_time", F.lit(None).cast("timestamp")).unionByName(errors)
+    both = both.withColumn("sqlstate", F.when(F.col("log_id") == 2, "40P01")).withColumn("query_id", F.lit(7))
+    found = {r.log_id for r in intervals.deadlock_partners(both).where("error_log_id = 2").collect()}
+    assert found == {r[2] for r in before if r[1] == "a" and r[5] is not None and r[6] is not None and not r[7] and r[5] <= 0 < r[6]}
+
+
+def test_ten_years_have_a_row_for_each_minute(spark):
+    start = dt.datetime(2014, 1, 1, tzinfo=UTC)
+    rows = [("t", "a", 1, start.date(), 1, (start, start.replace(year=2024), False), None)]
+    log = spark.createDataFrame(rows, _frame(spark, []).schema)
+    counted = intervals.concurrency_per_minute(log).agg(F.count("minute"), F.countDistinct("minute"), F.max("peak"), F.min("active")).first()
+    minutes = (start.replace(year=2024) - start).days * 1440
+    assert tuple(counted) == (minutes, minutes, 1, 1)
