@@ -19,7 +19,7 @@ from operator import and_
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stmtvault.operators import intervals, reports, search, sketches
+from stmtvault.operators import exports, intervals, latency, reports, search, sequences, sketches
 from stmtvault.operators.records import distinct_records, exec_range, file_summaries, numbered_records, type_records
 from stmtvault.plans import loading
 from stmtvault.plans.checks import duplicate_record_report as _duplicate_record_report
@@ -483,3 +483,26 @@ def duration_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     from stmtvault.operators.diagnostics import duration_anomalies as anomalies
 
     return anomalies(_log(spark, folder))
+
+
+# -- statement sequences and exports ------------------------------------------------------
+
+
+def repeated_statement_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a process ran the same statement several times in a row."""
+    return sequences.repeated_statement_runs(_log(spark, folder))
+
+
+def statement_latency_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily median and 95th percentile duration of each statement, against its previous logged day."""
+    return latency.statement_latency_trend(_log(spark, folder))
+
+
+def redacted_log_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a copy of the logs without literal values, apart for each tenant."""
+    return exports.written_by_tenant(exports.redacted_log(_log(spark, folder)), scratch_path(spark, "redacted-log"))
+
+
+def workload_replay_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the logged statements in a form that can be run again, apart for each tenant."""
+    return exports.written_by_tenant(exports.replayable_workload(_log(spark, folder)), scratch_path(spark, "replay"))

@@ -20,7 +20,8 @@ FILE_KEY = ["tenant", "instance_name", "logfile_name"]
 # Identity of one raw record.
 RECORD_KEY = FILE_KEY + ["byte_offset"]
 # One instance-log partition: the caller's day label, then the file's epoch.
-TARGET_KEY = ["tenant", "instance_name", "log_sample_time", "log_timestamp"]
+INSTANCE_PARTITION = ["log_sample_time", "log_timestamp"]
+TARGET_KEY = ["tenant", "instance_name", *INSTANCE_PARTITION]
 # Identity of one stored log row.
 LOG_KEY = ["tenant", "instance_name", "log_sample_time", "log_id"]
 

@@ -9,8 +9,9 @@ Layout, all created with Spark SQL DDL:
   and every day-opening request; the load ledger and partition ledger are their latest
   state per key;
 * `<prefix>logs_meta.open_days` — the registry of days opened for loading;
-* `<prefix><tenant>_logs` — the tenant's database. Its `<instance>_log`, `load_attempts` and
-  `day_attempts` are views of that tenant's part of the tables above.
+* `<prefix><tenant>_logs` — the tenant's database. Each `<instance>_log` is a table over that
+  instance's folder of the log, partitioned by day and file; a load adds its partitions there.
+  `load_attempts` and `day_attempts` are views of the tenant's part of the ledgers.
 
 Loads are set operations (see `stmtvault.plans.loading`): a batch of requests
 is assessed in one job, the winning file of each touched partition is written
@@ -21,9 +22,11 @@ batch that stops part way is repaired by applying it again.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stmtvault.operators.records import DEFAULT_CHUNK_BYTES, file_summaries, with_query_prefix
 from stmtvault.plans import loading, provisioning
@@ -32,6 +35,7 @@ from stmtvault.schema import (
     FILE_KEY,
     INSTANCE_LOG_COLUMNS,
     INSTANCE_LOG_SCHEMA,
+    INSTANCE_PARTITION,
     LOAD_ATTEMPT_SCHEMA,
     LOG_COLUMNS,
     OPEN_DAY_SCHEMA,
@@ -50,6 +54,19 @@ def _name_ok(name: str | None) -> bool:
     return name is not None and re.fullmatch(r"[a-z_][a-z0-9_]*", name) is not None
 
 
+def _by_instance(targets: list[tuple]) -> dict[tuple[str, str], list[tuple]]:
+    """The (day, file epoch) partitions of each instance."""
+    found = defaultdict(list)
+    for tenant, instance, *part in targets:
+        found[tenant, instance].append(part)
+    return found
+
+
+def _spec(part: tuple, owner: str = "") -> str:
+    day, epoch = part
+    return f"PARTITION ({owner}log_sample_time = DATE '{day.isoformat()}', log_timestamp = {int(epoch)})"
+
+
 class Warehouse:
     """A statement-log warehouse rooted at a shared folder.
 
@@ -83,6 +100,9 @@ class Warehouse:
     def _meta(self, table: str) -> str:
         return f"`{self.meta_db}`.`{table}`"
 
+    def _instance_log(self, tenant: str, instance: str) -> str:
+        return f"`{self.tenant_db(tenant)}`.`{instance}_log`"
+
     @property
     def log_table(self) -> str:
         """The table that holds the rows of every instance log."""
@@ -121,13 +141,14 @@ class Warehouse:
         return not existed
 
     def create_instance(self, tenant: str, instance: str) -> bool:
-        """Create the empty log of one instance, a view of its partitions; False if it already existed."""
+        """Create the empty log of one instance, partitioned by day and file; False if it already existed."""
         if not _name_ok(instance):
             raise ValueError(f"unusable instance name: {instance!r}")
         existed = self.has_instance(tenant, instance)
+        columns = T.StructType([f for f in INSTANCE_LOG_SCHEMA if f.name != "query_prefix"])
         self.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS `{self.tenant_db(tenant)}`.`{instance}_log` AS SELECT {', '.join(INSTANCE_LOG_COLUMNS)} "
-            f"FROM {self.log_table} WHERE tenant = '{tenant}' AND instance_name = '{instance}'"
+            f"CREATE TABLE IF NOT EXISTS {self._instance_log(tenant, instance)} ({_ddl(columns)}) USING parquet "
+            f"PARTITIONED BY ({', '.join(INSTANCE_PARTITION)}) LOCATION '{self.root}/logs_meta/log/tenant={tenant}/instance_name={instance}'"
         )
         return not existed
 
@@ -249,6 +270,7 @@ class Warehouse:
         ordered = rows.sortWithinPartitions(*TARGET_KEY, "pid", "log_time", "log_id")
         stored = [c for c in INSTANCE_LOG_COLUMNS if c not in TARGET_KEY]
         ordered.select(*stored, *TARGET_KEY).write.insertInto(self.log_table, overwrite=True)
+        self._add_partitions(chosen.where("accepted_rows > 0").select(*TARGET_KEY).distinct().collect())
 
         # A file without records brings no rows to replace those of an earlier load.
         held = contenders.where("accepted_rows > 0").select(*TARGET_KEY)
@@ -266,12 +288,18 @@ class Warehouse:
     def _drop_partitions(self, targets: list[tuple]) -> None:
         if not targets:
             return
-        specs = ", ".join(
-            f"PARTITION (tenant = '{tenant}', instance_name = '{instance}', "
-            f"log_sample_time = DATE '{day.isoformat()}', log_timestamp = {int(epoch)})"
-            for tenant, instance, day, epoch in targets
-        )
-        self.spark.sql(f"ALTER TABLE {self.log_table} DROP IF EXISTS {specs}")
+        for (tenant, instance), parts in _by_instance(targets).items():
+            self.spark.sql(f"ALTER TABLE {self._instance_log(tenant, instance)} DROP IF EXISTS {', '.join(map(_spec, parts))}")
+        owned = [_spec(part, f"tenant = '{tenant}', instance_name = '{instance}', ") for tenant, instance, *part in targets]
+        self.spark.sql(f"ALTER TABLE {self.log_table} DROP IF EXISTS {', '.join(owned)}")
+
+    def _add_partitions(self, targets: list[tuple]) -> None:
+        """Make written partitions known to the tables of their instances."""
+        for (tenant, instance), parts in _by_instance(targets).items():
+            table = self._instance_log(tenant, instance)
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(_spec, parts))}")
+            # Files of a partition that was there before have been replaced.
+            self.spark.catalog.refreshTable(table)
 
     def _stage(self, frame: DataFrame, name: str) -> DataFrame:
         """Write a small intermediate table to the shared scratch folder and read it back.

@@ -176,3 +176,18 @@ def test_load_from_csv_files(spark, tmp_dir):
     # The functions cover an instance that was added after them.
     assert spark.sql("SELECT * FROM acme_select_pid('main', 101, DATE '2024-04-08')").count() == 2
     assert spark.sql("SELECT * FROM acme_select_pid('other', 101, DATE '2024-04-08')").count() == 0
+
+
+def test_instance_logs_are_partitioned_tables(spark, loaded, small):
+    table = "`{}`.`{}_log`".format
+    empty = _fresh(spark)
+    empty.setup_instances(small.registrations)
+    tenant, instance = loaded.log().select("tenant", "instance_name").first()
+    name = table(empty.tenant_db(tenant), instance)
+    columns = spark.catalog.listColumns(name)
+    assert len(columns) == 18 and [c.name for c in columns if c.isPartition] == ["log_sample_time", "log_timestamp"]
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 0 and spark.table(name).count() == 0
+    name, own = table(loaded.tenant_db(tenant), instance), loaded.log().where(f"tenant = '{tenant}' and instance_name = '{instance}'")
+    parts = {f"log_sample_time={r.log_sample_time}/log_timestamp={r.log_timestamp}" for r in own.select("log_sample_time", "log_timestamp").distinct().collect()}
+    assert {r.partition for r in spark.sql(f"SHOW PARTITIONS {name}").collect()} == parts
+    assert _rows(spark.table(name), spark.table(name).columns) == _rows(own, spark.table(name).columns)
