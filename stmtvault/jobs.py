@@ -25,6 +25,7 @@ from stmtvault.plans import loading
 from stmtvault.plans.checks import duplicate_record_report as _duplicate_record_report
 from stmtvault.plans.checks import key_violations
 from stmtvault.plans.loading import LoadPlan
+from stmtvault.plans.provisioning import open_days
 from stmtvault.schema import FILE_KEY, RECORD_KEY, TARGET_KEY
 from stmtvault.session import scratch_path
 from stmtvault.sources.tables import LogInputs, read_inputs
@@ -51,21 +52,34 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return _plan(spark, folder).log()
 
 
-def _narrowed(log: DataFrame, folder: str, at: Row | None) -> tuple[DataFrame, Row]:
-    """The loaded log of the tenant, or the instance, that `at` names, from a scan of its records only.
+def _log_of(spark: SparkSession, folder: str, at: Row) -> DataFrame:
+    """The loaded log of what `at` names: a tenant, one of its instances, or one day of it. Only records of these are read.
 
     The names' spellings come from the load requests, so that the scan can skip by them.
-    Without `at`, as in an empty log, nothing is asked for.
     """
-    if at is None:
-        return log, _NOBODY
     names = [c for c in ("tenant", "instance_name") if c in at]
     mine = reduce(and_, [F.lower(c) == str(at[c]).lower() for c in names])
-    inputs = read_inputs(log.sparkSession, folder)
+    inputs = read_inputs(spark, folder)
     requests = inputs.requests.where(mine)
-    spelled = requests.agg(*[F.collect_set(c).alias(c) for c in names]).first()
+    if "log_sample_time" in at:
+        requests = requests.where(F.col("partition_name") == str(at.log_sample_time))
+    spelled = requests.agg(*[F.collect_set(c).alias(c) for c in names], F.min("logfile_name").alias("low"), F.max("logfile_name").alias("high")).first()
     records = inputs.records.where(reduce(and_, [F.col(c).isin(spelled[c]) for c in names]))
-    return LoadPlan(replace(inputs, records=records, requests=requests, files=inputs.files.where(mine))).log(), at
+    records = records.where(F.col("logfile_name").between(F.lit(spelled.low), F.lit(spelled.high)))
+    records = records.join(requests.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
+    return LoadPlan(replace(inputs, records=records, requests=requests, files=inputs.files.where(mine))).log()
+
+
+def _largest(spark: SparkSession, folder: str, keys: list[str]) -> Row:
+    """The key values with the most bytes of log files to load; no record is read. Matches nothing when there are none."""
+    inputs = read_inputs(spark, folder)
+    unread = spark.createDataFrame([], "tenant string, instance_name string, logfile_name string, records long, first_error string, "
+                                       "chunks array<struct<chunk: long, rows: long>>, copied boolean")
+    days = open_days(inputs.day_requests, inputs.registrations)
+    accepted = loading.assess_requests(inputs.requests, inputs.files, days, unread).where("error is null").select("request_id", *keys)
+    sizes = inputs.requests.select("request_id", *FILE_KEY).join(inputs.files.select(*FILE_KEY, "size_bytes"), FILE_KEY)
+    totals = accepted.join(sizes.select("request_id", "size_bytes"), "request_id").groupBy(*keys).agg(F.sum("size_bytes").alias("_n"))
+    return totals.orderBy(F.col("_n").desc(), *keys).first() or _NOBODY
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
@@ -276,50 +290,43 @@ def missed_file_backfill(spark: SparkSession, folder: str) -> DataFrame:
 # -- searches ------------------------------------------------------------------------
 
 
-def _busiest_loaded(plan: LoadPlan, keys: list[str]) -> Row | None:
-    """As `_busiest` of the loaded log, from the row counts of its files."""
-    counted = plan.winners.where("accepted_rows > 0").groupBy(*keys).agg(F.sum("accepted_rows").alias("_n"))
-    return counted.orderBy(F.col("_n").desc(), *[F.col(k).asc_nulls_last() for k in keys]).first()
+INSTANCE_DAY = ["tenant", "instance_name", "log_sample_time"]
 
 
-def query_prefix_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Statements starting with the search text, on the busiest instance and day."""
-    plan = _plan(spark, folder)
-    at = _busiest_loaded(plan, ["tenant", "instance_name", "log_sample_time"])
-    log, at = _narrowed(plan.log(), folder, at)
-    return search.query_prefix_filter(log, at.tenant, at.instance_name, DEFAULT_SEARCH_TEXT, at.log_sample_time)
+def query_prefix_filter(spark: SparkSession, folder: str, at: Row | None = None, text: str = DEFAULT_SEARCH_TEXT) -> DataFrame:
+    """Statements starting with the search text, on the given instance and day, or the one with the largest log files."""
+    at = at or _largest(spark, folder, INSTANCE_DAY)
+    return search.query_prefix_filter(_log_of(spark, folder, at), at.tenant, at.instance_name, text, at.log_sample_time)
 
 
-def query_pid_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-process statistics of statements starting with the search text, on the busiest instance and day."""
-    plan = _plan(spark, folder)
-    at = _busiest_loaded(plan, ["tenant", "instance_name", "log_sample_time"])
-    log, at = _narrowed(plan.log(), folder, at)
-    return search.query_pid_stats(log, at.tenant, at.instance_name, DEFAULT_SEARCH_TEXT, at.log_sample_time)
+def query_pid_stats(spark: SparkSession, folder: str, at: Row | None = None, text: str = DEFAULT_SEARCH_TEXT) -> DataFrame:
+    """Per-process statistics of statements starting with the search text, on the given or largest instance and day."""
+    at = at or _largest(spark, folder, INSTANCE_DAY)
+    return search.query_pid_stats(_log_of(spark, folder, at), at.tenant, at.instance_name, text, at.log_sample_time)
 
 
-def query_prefix_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Prefix statistics per instance, day and process, for the busiest tenant."""
-    plan = _plan(spark, folder)
-    at = _busiest_loaded(plan, ["tenant"])
-    log, at = _narrowed(plan.log(), folder, at)
-    return search.query_prefix_daily_stats(log, at.tenant, DEFAULT_SEARCH_TEXT)
+def query_prefix_daily_stats(spark: SparkSession, folder: str, at: Row | None = None, text: str = DEFAULT_SEARCH_TEXT) -> DataFrame:
+    """Prefix statistics per instance, day and process, for the given or largest tenant."""
+    at = at or _largest(spark, folder, ["tenant"])
+    return search.query_prefix_daily_stats(_log_of(spark, folder, Row(tenant=at.tenant)), at.tenant, text)
 
 
-def pid_trace(spark: SparkSession, folder: str) -> DataFrame:
-    """The ordered trace of the busiest process on its busiest day."""
-    log = _log(spark, folder)
-    at = _busiest(log.where(F.col("pid").isNotNull()), ["tenant", "instance_name", "log_sample_time", "pid"])
-    log, at = _narrowed(log, folder, at)
-    return search.pid_trace(log, at.tenant, at.instance_name, at.pid, at.log_sample_time)
+def pid_trace(spark: SparkSession, folder: str, at: Row | None = None, pid: int | None = None) -> DataFrame:
+    """The ordered trace of a process on one day of an instance: the given one, or the busiest of the largest."""
+    at = at or _largest(spark, folder, INSTANCE_DAY)
+    log = _log_of(spark, folder, at)
+    if pid is None:
+        pid = (_busiest(log.where("pid is not null"), ["pid"]) or _NOBODY).pid
+    return search.pid_trace(log, at.tenant, at.instance_name, pid, at.log_sample_time)
 
 
-def session_trace(spark: SparkSession, folder: str) -> DataFrame:
-    """The ordered trace of the busiest client session."""
-    log = _log(spark, folder)
-    at = _busiest(log.where(F.col("sessionid").isNotNull()), ["tenant", "instance_name", "sessionid"])
-    log, at = _narrowed(log, folder, at)
-    return search.session_trace(log, at.tenant, at.instance_name, at.sessionid)
+def session_trace(spark: SparkSession, folder: str, at: Row | None = None, sessionid: str | None = None) -> DataFrame:
+    """The ordered trace of a client session of an instance: the given one, or the busiest of the largest."""
+    at = at or _largest(spark, folder, INSTANCE_DAY[:2])
+    log = _log_of(spark, folder, at)
+    if sessionid is None:
+        sessionid = (_busiest(log.where("sessionid is not null"), ["sessionid"]) or _NOBODY).sessionid
+    return search.session_trace(log, at.tenant, at.instance_name, sessionid)
 
 
 def search_table_functions(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,9 +340,12 @@ def search_table_functions(spark: SparkSession, folder: str) -> DataFrame:
 # -- reports ---------------------------------------------------------------------------
 
 
-def _report(fn):
+def _report(fn, numbered: bool = False):
+    """A job that runs a report over the whole loaded log, with record ids only where it needs them."""
+
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(_log(spark, folder))
+        plan = _plan(spark, folder)
+        return fn(plan.log() if numbered else plan.unnumbered_log())
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -344,8 +354,8 @@ def _report(fn):
 
 error_summary = _report(reports.error_summary)
 session_summary = _report(reports.session_summary)
-top_slow_statements = _report(reports.top_slow_statements)
-fingerprint_stats = _report(reports.fingerprint_stats)
+top_slow_statements = _report(reports.top_slow_statements, numbered=True)
+fingerprint_stats = _report(reports.fingerprint_stats, numbered=True)
 statement_type_mix = _report(reports.statement_type_mix)
 user_activity = _report(reports.user_activity)
 client_activity = _report(reports.client_activity)
@@ -353,18 +363,18 @@ app_duration_rollup = _report(reports.app_duration_rollup)
 hourly_load_profile = _report(reports.hourly_load_profile)
 instance_daily_summary = _report(reports.instance_daily_summary)
 duration_histogram = _report(reports.duration_histogram)
-out_of_order_records = _report(reports.out_of_order_records)
+out_of_order_records = _report(reports.out_of_order_records, numbered=True)
 cross_midnight_files = _report(reports.cross_midnight_files)
 cross_day_duplicate_copies = _report(reports.cross_day_duplicate_copies)
-transaction_spans = _report(reports.transaction_spans)
+transaction_spans = _report(reports.transaction_spans, numbered=True)
 duration_percentiles = _report(sketches.duration_percentiles)
 distinct_sessions_approx = _report(sketches.distinct_sessions_approx)
 heavy_hitter_fingerprints = _report(sketches.heavy_hitter_fingerprints)
-concurrent_statements = _report(intervals.concurrent_statements)
-concurrent_statements_unbounded = _report(intervals.concurrent_statements_unbounded)
-deadlock_partners = _report(intervals.deadlock_partners)
+concurrent_statements = _report(intervals.concurrent_statements, numbered=True)
+concurrent_statements_unbounded = _report(intervals.concurrent_statements_unbounded, numbered=True)
+deadlock_partners = _report(intervals.deadlock_partners, numbered=True)
 concurrency_peak_per_minute = _report(intervals.concurrency_per_minute)
-overlap_components = _report(intervals.overlap_components)
+overlap_components = _report(intervals.overlap_components, numbered=True)
 
 
 def _longest_statement(log: DataFrame):
@@ -377,28 +387,30 @@ def _longest_statement(log: DataFrame):
     ).first()
 
 
-def statements_active(spark: SparkSession, folder: str) -> DataFrame:
-    """Statements running at the midpoint of the longest statement."""
-    log = _log(spark, folder)
-    at = _longest_statement(log)
-    log, at = _narrowed(log, folder, at)
+def _longest(spark: SparkSession, folder: str) -> tuple[DataFrame, Row]:
+    """The log of the instance with the largest log files, and its longest statement."""
+    log = _log_of(spark, folder, _largest(spark, folder, INSTANCE_DAY[:2]))
+    return log, _longest_statement(log) or _NOBODY
+
+
+def statements_active(spark: SparkSession, folder: str, at: Row | None = None, moment: datetime | None = None) -> DataFrame:
+    """Statements of an instance running at a moment; by default halfway through the longest one of the largest instance."""
+    if at is not None:
+        return intervals.statements_active(_log_of(spark, folder, at), at.tenant, at.instance_name, moment)
+    log, at = _longest(spark, folder)
     mid = at.exec_range.lower + (at.exec_range.upper - at.exec_range.lower) / 2
     return intervals.statements_active(log, at.tenant, at.instance_name, mid)
 
 
 def statements_active_window(spark: SparkSession, folder: str) -> DataFrame:
-    """Statements running at any moment while the longest statement ran."""
-    log = _log(spark, folder)
-    at = _longest_statement(log)
-    log, at = _narrowed(log, folder, at)
+    """Statements running at any moment while the longest statement of the largest instance ran."""
+    log, at = _longest(spark, folder)
     return intervals.statements_active_window(log, at.tenant, at.instance_name, at.exec_range.lower, at.exec_range.upper)
 
 
 def concurrent_partners(spark: SparkSession, folder: str) -> DataFrame:
-    """Statements that overlapped the longest statement."""
-    log = _log(spark, folder)
-    at = _longest_statement(log)
-    log, at = _narrowed(log, folder, at)
+    """Statements that overlapped the longest statement of the largest instance."""
+    log, at = _longest(spark, folder)
     return intervals.concurrent_partners(log, at.tenant, at.instance_name, at.log_id, at.log_sample_time)
 
 

@@ -37,9 +37,12 @@ _WIDER_BITS = 3
 
 def range_columns(log: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The log with `_lo`, `_hi` (microseconds, NULL when unbounded) and `_empty`."""
-    cols = [*INSTANCE, *ROW_KEY, "pid", *(extra or [])]
+    return _ranges(log, [*INSTANCE, *ROW_KEY, "pid", *(extra or [])])
+
+
+def _ranges(log: DataFrame, columns: list[str]) -> DataFrame:
     return log.select(
-        *cols,
+        *columns,
         F.unix_micros(F.col("exec_range.lower")).alias("_lo"),
         F.unix_micros(F.col("exec_range.upper")).alias("_hi"),
         F.coalesce(F.col("exec_range.is_empty"), F.lit(False)).alias("_empty"),
@@ -255,7 +258,7 @@ def deadlock_partners(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> Dat
 def minute_events(log: DataFrame) -> DataFrame:
     """Bounded ranges cut into the UTC minutes they overlap, one row per (range, minute)."""
     first, last = (_bucket(us, _MINUTE_US) for us in (F.col("_lo"), F.col("_hi") - 1))
-    stretches = bounded(range_columns(log)).select(
+    stretches = bounded(_ranges(log, INSTANCE)).select(
         *INSTANCE, "_lo", "_hi", first.alias("_first"), last.alias("_last"),
         F.explode(F.sequence(F.floor(first / _STRETCH), F.floor(last / _STRETCH))).alias("_stretch"),
     )

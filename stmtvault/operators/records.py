@@ -7,6 +7,8 @@ are built-in expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ from stmtvault.schema import (
 # single huge file is numbered by many tasks instead of one.
 DEFAULT_CHUNK_BYTES = 256 * 1024 * 1024
 
+# What can be wrong with a single record.
+RECORD_ERRORS = (FIELD_COUNT, BAD_VALUE, NEGATIVE_DURATION)
+
 _CONVERTED = {
     "log_time": parse_log_time,
     "pid": lambda c: parse_integer(c, "int"),
@@ -75,23 +80,37 @@ def _with_chunk(records: DataFrame, chunk_bytes: int) -> DataFrame:
 
 
 def file_summaries(raw: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """Per file: distinct record count, the error of its first bad record, and the records of each chunk.
+    """Per file: distinct record count, the error of its first bad record, the records of each chunk, and whether any are repeated.
 
     Reads only the fields that can be wrong. Counts are combined on each task before they
-    are shuffled, however large or skewed a file is.
+    are shuffled, however large or skewed a file is. Errors are numbers until the end, as Spark
+    aggregates those without sorting.
     """
-    judged = type_records(_with_chunk(raw, chunk_bytes)).select(*RECORD_KEY, "_chunk", "error")
-    per_chunk = distinct_records(judged).groupBy(*FILE_KEY, "_chunk").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min(F.when(F.col("error").isNotNull(), F.struct("byte_offset", "error"))).alias("_bad"),
+    numbers = dict(enumerate(RECORD_ERRORS, 1))
+    number = reduce(lambda found, i: found.when(F.col("error") == numbers[i], i), numbers, F)
+    judged = type_records(_with_chunk(raw, chunk_bytes)).select(*RECORD_KEY, "_chunk", number.otherwise(0).alias("_error"))
+    per_record = judged.groupBy(*RECORD_KEY, "_chunk").agg(F.max("_error").alias("_error"), F.count(F.lit(1)).alias("_copies"))
+    # One number for place and error, so that the least one is that of the first bad record.
+    bad = F.when(F.col("_error") > 0, F.col("byte_offset") * (len(RECORD_ERRORS) + 1) + F.col("_error"))
+    per_chunk = per_record.groupBy(*FILE_KEY, "_chunk").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(bad).alias("_bad"), F.max("_copies").alias("_copies")
     )
+    first = F.min("_bad") % (len(RECORD_ERRORS) + 1)
     return per_chunk.groupBy(*FILE_KEY).agg(
         F.sum("rows").alias("records"),
-        F.min("_bad").getField("error").alias("first_error"),
+        reduce(lambda found, i: found.when(first == i, numbers[i]), numbers, F).alias("first_error"),
         F.collect_list(F.struct(F.col("_chunk").alias("chunk"), "rows")).alias("chunks"),
+        (F.max("_copies") > 1).alias("copied"),
     )
 
 
+def unnumbered_records(raw: DataFrame, files: DataFrame, targets: list[str] | None = None) -> DataFrame:
+    """As `numbered_records`, but without `log_id`: only files with repeated records (`copied`) are shuffled."""
+    chosen = raw.where("byte_offset is not null").join(files.drop("chunks"), FILE_KEY)
+    copied = chosen.where("copied").dropDuplicates([*RECORD_KEY, *(targets or [])])
+    return type_records(chosen.where("not copied").union(copied)).withColumn("log_timestamp", file_epoch(F.col("logfile_name")))
+
+
 def numbered_records(
     raw: DataFrame, files: DataFrame, targets: list[str] | None = None, chunk_bytes: int = DEFAULT_CHUNK_BYTES
 ) -> DataFrame:
@@ -111,7 +130,7 @@ def numbered_records(
         F.filter("chunks", lambda c: c["chunk"] < part["chunk"]), F.lit(0).cast("long"), lambda n, c: n + c["rows"]
     )
     chunks = files.withColumn("_part", F.explode("chunks")).withColumn("_before", before)
-    chunks = chunks.withColumn("_chunk", part["chunk"]).drop("chunks", "_part")
+    chunks = chunks.withColumn("_chunk", part["chunk"]).drop("chunks", "copied", "_part")
     in_chunk = Window.partitionBy(*FILE_KEY, "_chunk", *(targets or [])).orderBy("byte_offset")
     placed = (
         _with_chunk(raw, chunk_bytes)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stmtvault.functions.parsing import day_label, epoch_date, file_epoch
-from stmtvault.operators.records import DEFAULT_CHUNK_BYTES, exec_range, file_summaries, numbered_records
+from stmtvault.operators.records import DEFAULT_CHUNK_BYTES, exec_range, file_summaries, numbered_records, unnumbered_records
 from stmtvault.plans.provisioning import open_days
 from stmtvault.session import scratch_path
 from stmtvault.schema import (
@@ -104,6 +104,7 @@ def assess_requests(
         error.alias("error"),
         F.when(error.isNull(), F.coalesce(F.col("records"), F.lit(0)).cast("long")).alias("accepted_rows"),
         "chunks",
+        "copied",
     )
 
 
@@ -118,8 +119,11 @@ def winning_loads(assessed: DataFrame) -> DataFrame:
     )
 
 
-def log_rows(records: DataFrame, winners: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """The instance-log rows of the winning files, in the layout of the stored log."""
+def log_rows(records: DataFrame, winners: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES, numbered: bool = True) -> DataFrame:
+    """The instance-log rows of the winning files, in the layout of the stored log.
+
+    Without `numbered` there is no `log_id`, which saves shuffling and sorting the records.
+    """
     chosen = winners.select(
         F.col("_source_tenant").alias("tenant"),
         F.col("_source_instance").alias("instance_name"),
@@ -128,19 +132,20 @@ def log_rows(records: DataFrame, winners: DataFrame, chunk_bytes: int = DEFAULT_
         F.col("instance_name").alias("_instance"),
         F.col("log_sample_time").alias("_day"),
         "chunks",
+        "copied",
     )
-    rows = numbered_records(records, chosen, ["_day"], chunk_bytes)
+    rows = numbered_records(records, chosen, ["_day"], chunk_bytes) if numbered else unnumbered_records(records, chosen, ["_day"])
     return rows.select(
         F.col("_tenant").alias("tenant"),
         F.col("_instance").alias("instance_name"),
-        "log_id",
+        *(["log_id"] if numbered else []),
         "log_time",
         exec_range().alias("exec_range"),
         "user_name", "database_name", "pid", "client", "sessionid", "loglevel", "sqlstate",
         "duration", "query", "parameters", "appname", "backend_type", "query_id",
         F.col("_day").alias("log_sample_time"),
         "log_timestamp",
-    ).select(*LOG_COLUMNS)
+    ).select(*[c for c in LOG_COLUMNS if numbered or c != "log_id"])
 
 
 def load_ledger(assessed: DataFrame) -> DataFrame:
@@ -191,6 +196,10 @@ class LoadPlan:
         """The final rows of all instance logs."""
         return log_rows(self.inputs.records, self.winners, self.chunk_bytes)
 
+    def unnumbered_log(self) -> DataFrame:
+        """`log` without `log_id`, for reports that don't need it; much cheaper."""
+        return log_rows(self.inputs.records, self.winners, self.chunk_bytes, numbered=False)
+
     def ledger(self) -> DataFrame:
         return load_ledger(self.assessed)
 
