@@ -40,10 +40,10 @@ def zone_offset_minutes(zone: Column) -> Column:
     sign = F.when(F.regexp_extract(zone, _OFFSET_PATTERN, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hours = F.regexp_extract(zone, _OFFSET_PATTERN, 2).try_cast("int")
     minutes = F.coalesce(F.nullif(F.regexp_extract(zone, _OFFSET_PATTERN, 3), F.lit("")).try_cast("int"), F.lit(0))
-    expr = F.when((zone == "") | zone.isin(*UTC_ZONE_NAMES), F.lit(0))
-    for name, hours_off in ZONE_OFFSET_HOURS.items():
-        expr = expr.when(zone == name, F.lit(hours_off * 60))
-    return expr.when(zone.rlike(_OFFSET_PATTERN) & (minutes < 60), sign * (hours * 60 + minutes))
+    # One lookup instead of a branch for each name: Spark copies `zone` into every branch.
+    known = dict.fromkeys(("", *UTC_ZONE_NAMES), 0) | {name: 60 * hours_off for name, hours_off in ZONE_OFFSET_HOURS.items()}
+    named = F.create_map(*[F.lit(x) for item in known.items() for x in item])[zone]
+    return F.coalesce(named, F.when(zone.rlike(_OFFSET_PATTERN) & (minutes < 60), sign * (hours * 60 + minutes)))
 
 
 def parse_log_time(text: Column | str) -> Column:
