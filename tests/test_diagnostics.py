@@ -56,7 +56,10 @@ def test_search_reads_one_instance(spark, data_dir, name):
     else:
         at = jobs._busiest(log, ["tenant", "instance_name", "log_sample_time"])
         whole = search.query_pid_stats(log, at.tenant, at.instance_name, jobs.DEFAULT_SEARCH_TEXT, at.log_sample_time)
+    # Long lists of filters are cut from the plan's text otherwise.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     found = getattr(jobs, name)(spark, folder)
     assert found.collect() == whole.collect()
-    plan = found._jdf.queryExecution().toString()
-    assert "In(instance_name" in plan or "EqualTo(instance_name" in plan
+    scans = [line for line in found._jdf.queryExecution().toString().splitlines() if "PushedFilters" in line and "log_records.parquet" in line]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert scans and all("In(instance_name" in scan or "EqualTo(instance_name" in scan for scan in scans)
