@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stmtvault.operators import exports, intervals, latency, reports, search, sequences, sketches
+from stmtvault.operators import exports, intervals, latency, reports, search, sequences, server_activity, sketches
 from stmtvault.operators.records import distinct_records, exec_range, file_summaries, numbered_records, type_records
 from stmtvault.plans import loading
 from stmtvault.plans.checks import duplicate_record_report as _duplicate_record_report
@@ -35,6 +35,8 @@ from stmtvault.warehouse import Warehouse
 DEFAULT_SEARCH_TEXT = "select"
 # Time at which a backfill files its requests.
 BACKFILL_REQUESTED_AT = datetime(2024, 4, 1, tzinfo=timezone.utc)
+# Days before this one are archived.
+ARCHIVE_BEFORE = date(2024, 3, 18)
 # Asked for when the log is empty; matches nothing.
 _NOBODY = Row(
     tenant="", instance_name="", log_sample_time=BACKFILL_REQUESTED_AT.date(), pid=0, sessionid="", log_id=0,
@@ -133,6 +135,11 @@ def instance_table_create(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def instance_onboarding(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up each registered instance so that its tenant can search it at once; one row per registration."""
+    return new_warehouse(spark).onboard_instances(read_inputs(spark, folder).registrations)
+
+
 def day_partition_create(spark: SparkSession, folder: str) -> DataFrame:
     """Open days for loading from the day requests; bad dates and unknown instances open nothing."""
     inputs = read_inputs(spark, folder)
@@ -287,6 +294,16 @@ def missed_file_backfill(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stored_copy_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the outdated copies of files that were loaded again under another day, so that reports count their records once."""
+    return loaded_warehouse(spark, read_inputs(spark, folder)).remove_outdated_copies()
+
+
+def log_archive(spark: SparkSession, folder: str, before: date = ARCHIVE_BEFORE) -> DataFrame:
+    """Move log days past their retention from the instance logs to an archive for each tenant."""
+    return loaded_warehouse(spark, read_inputs(spark, folder)).archive_days(before)
+
+
 # -- searches ------------------------------------------------------------------------
 
 
@@ -375,6 +392,8 @@ concurrent_statements_unbounded = _report(intervals.concurrent_statements_unboun
 deadlock_partners = _report(intervals.deadlock_partners, numbered=True)
 concurrency_peak_per_minute = _report(intervals.concurrency_per_minute)
 overlap_components = _report(intervals.overlap_components, numbered=True)
+connection_activity = _report(server_activity.connection_activity)
+maintenance_activity = _report(server_activity.maintenance_activity)
 
 
 def _longest_statement(log: DataFrame):
@@ -438,6 +457,14 @@ def unloaded_files(spark: SparkSession, folder: str) -> DataFrame:
     return worklist(plan.inputs.files, plan.inputs.requests, plan.ledger())
 
 
+def capture_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stretch of full logging of an instance, with its present, loaded and missing files."""
+    from stmtvault.plans.checks import capture_coverage as coverage
+
+    plan = _plan(spark, folder)
+    return coverage(plan.inputs.files, plan.ledger())
+
+
 def late_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per instance, files first requested long after they were written."""
     from stmtvault.plans.checks import late_load_report as late

@@ -8,10 +8,13 @@ first qualifying request decides.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stmtvault.functions.parsing import day_label, is_identifier
+from stmtvault.functions.parsing import day_label, is_identifier, utc_date
 from stmtvault.schema import BAD_DATE, DAY_EXISTS, NO_INSTANCE
 
 
@@ -51,6 +54,39 @@ def created_instances(registrations: DataFrame) -> DataFrame:
     return instances(registrations).where("created").select("tenant", "instance_name")
 
 
+def onboarding(registrations: DataFrame, known_tenants: DataFrame, known_instances: DataFrame) -> DataFrame:
+    """What each registration creates, applied one at a time in (requested_at, reg_id) order, and how many logs its tenant then has.
+
+    The first registration of a usable name that isn't known yet creates it. `_tenant` and `_instance` are the
+    names in lower case. `searchable_instances` is NULL for an unusable tenant name. `reg_id` must be unique.
+    """
+    calls = registrations.select(
+        "reg_id", "tenant", "instance_name", F.lower("tenant").alias("_tenant"), F.lower("instance_name").alias("_instance"),
+        "requested_at", utc_date("requested_at").alias("_day"),
+    )
+
+    def creating(names: list[str], known: DataFrame, flag: str) -> DataFrame:
+        usable = calls.where(reduce(and_, [is_identifier(name) for name in names]))
+        first = usable.groupBy(*names).agg(F.min(F.struct("requested_at", "reg_id")).alias("_first"))
+        return first.join(known.toDF(*names), names, "left_anti").select("_first.reg_id", F.lit(True).alias(flag))
+
+    flagged = calls.join(creating(["_tenant"], known_tenants, "tenant_created"), "reg_id", "left").join(
+        creating(["_tenant", "_instance"], known_instances, "table_created"), "reg_id", "left"
+    ).fillna(False, ["tenant_created", "table_created"])
+    # Logs are counted within each day and then over the days, so that one tenant's registrations needn't meet in one task.
+    made = F.count_if("table_created")
+    earlier = Window.partitionBy("_tenant").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    known = known_instances.groupBy(F.col("tenant").alias("_tenant")).agg(F.count(F.lit(1)).alias("_known"))
+    days = flagged.groupBy("_tenant", "_day").agg(made.alias("_made")).join(known, "_tenant", "left").select(
+        "_tenant", "_day", (F.coalesce(F.sum("_made").over(earlier), F.lit(0)) + F.coalesce("_known", F.lit(0))).alias("_before")
+    )
+    so_far = Window.partitionBy("_tenant", "_day").orderBy("requested_at", "reg_id").rowsBetween(Window.unboundedPreceding, 0)
+    reach = F.when(is_identifier(F.col("_tenant")), F.col("_before") + F.col("_inside"))
+    return flagged.withColumn("_inside", made.over(so_far)).join(days, ["_tenant", "_day"]).select(
+        "reg_id", "tenant", "instance_name", "tenant_created", "table_created", reach.alias("searchable_instances"), "_tenant", "_instance"
+    )
+
+
 def _day_attempts(day_requests: DataFrame) -> DataFrame:
     return day_requests.select(
         F.lower("tenant").alias("tenant"),

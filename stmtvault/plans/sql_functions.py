@@ -50,10 +50,10 @@ def prefix_function_sql(warehouse, tenant: str) -> str:
     )
 
 
-def register_search_functions(warehouse) -> DataFrame:
-    """(Re)create both functions for every tenant; one row per function with the instances it spans."""
+def register_search_functions(warehouse, tenants: list[str] | None = None) -> DataFrame:
+    """(Re)create both functions for every tenant, or those given; one row per function with the instances it spans."""
     rows = []
-    for tenant in warehouse.tenants():
+    for tenant in warehouse.tenants() if tenants is None else tenants:
         n = len(warehouse.instances(tenant))
         warehouse.spark.sql(pid_function_sql(warehouse, tenant))
         warehouse.spark.sql(prefix_function_sql(warehouse, tenant))

@@ -8,10 +8,12 @@ Layout, all created with Spark SQL DDL:
 * `<prefix>logs_meta.load_attempts` and `day_attempts` — append-only ledgers of every load
   and every day-opening request; the load ledger and partition ledger are their latest
   state per key;
+* `<prefix>logs_meta.log_archive` — rows of days past their retention, moved out of the log,
+  in a folder for each tenant;
 * `<prefix>logs_meta.open_days` — the registry of days opened for loading;
 * `<prefix><tenant>_logs` — the tenant's database. Each `<instance>_log` is a table over that
   instance's folder of the log, partitioned by day and file; a load adds its partitions there.
-  `load_attempts` and `day_attempts` are views of the tenant's part of the ledgers.
+  `load_attempts`, `day_attempts` and `log_archive` are views of the tenant's part of those tables.
 
 Loads are set operations (see `stmtvault.plans.loading`): a batch of requests
 is assessed in one job, the winning file of each touched partition is written
@@ -23,13 +25,17 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stmtvault.functions.parsing import day_label
 from stmtvault.operators.records import DEFAULT_CHUNK_BYTES, file_summaries, with_query_prefix
-from stmtvault.plans import loading, provisioning
+from stmtvault.plans import loading, provisioning, retention
+from stmtvault.plans.sql_functions import register_search_functions
 from stmtvault.schema import (
     DAY_ATTEMPT_SCHEMA,
     FILE_KEY,
@@ -44,6 +50,10 @@ from stmtvault.schema import (
 from stmtvault.session import scratch_path
 from stmtvault.sources.csv_logs import list_csv_logs, read_csv_logs
 
+# What callers see of an instance log: all but the search key.
+TABLE_COLUMNS = T.StructType([f for f in INSTANCE_LOG_SCHEMA if f.name != "query_prefix"])
+# Partitions named in one statement at most.
+PARTITIONS_PER_STATEMENT = 1000
 
 
 def _ddl(schema) -> str:
@@ -81,14 +91,18 @@ class Warehouse:
         self.meta_db = f"{prefix}logs_meta"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.meta_db}` LOCATION '{self.root}/logs_meta'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self._meta('open_days')} (tenant string, {_ddl(OPEN_DAY_SCHEMA)}) USING parquet")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self._meta('load_attempts')} ({_ddl(LOAD_ATTEMPT_SCHEMA)}) USING parquet")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self._meta('day_attempts')} ({_ddl(DAY_ATTEMPT_SCHEMA)}) USING parquet")
-        # Writes replace only the partitions that they bring rows for.
+        # A load only needs the attempts for its own days.
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.log_table} (tenant string, instance_name string, {_ddl(INSTANCE_LOG_SCHEMA)}) "
-            "USING parquet OPTIONS ('partitionOverwriteMode' = 'dynamic') "
-            f"PARTITIONED BY ({', '.join(TARGET_KEY)})"
+            f"CREATE TABLE IF NOT EXISTS {self._meta('load_attempts')} ({_ddl(LOAD_ATTEMPT_SCHEMA)}) USING parquet PARTITIONED BY (log_sample_time)"
         )
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self._meta('day_attempts')} ({_ddl(DAY_ATTEMPT_SCHEMA)}) USING parquet")
+        # Writes replace only the partitions that they bring rows for.
+        for table, columns in ((self.log_table, INSTANCE_LOG_SCHEMA), (self._meta("log_archive"), TABLE_COLUMNS)):
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table} (tenant string, instance_name string, {_ddl(columns)}) "
+                "USING parquet OPTIONS ('partitionOverwriteMode' = 'dynamic') "
+                f"PARTITIONED BY ({', '.join(TARGET_KEY)})"
+            )
 
     # -- names ---------------------------------------------------------------
 
@@ -130,13 +144,13 @@ class Warehouse:
     # -- setup ---------------------------------------------------------------
 
     def create_tenant(self, tenant: str) -> bool:
-        """Create the tenant's database and its two empty ledgers; False if it already existed."""
+        """Create the tenant's database with two empty ledgers and an empty archive; False if it already existed."""
         db = self.tenant_db(tenant)
         existed = self.spark.catalog.databaseExists(db)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{tenant}_logs'")
-        for ledger in ("load_attempts", "day_attempts"):
+        for table in ("load_attempts", "day_attempts", "log_archive"):
             self.spark.sql(
-                f"CREATE VIEW IF NOT EXISTS `{db}`.`{ledger}` AS SELECT * FROM {self._meta(ledger)} WHERE tenant = '{tenant}'"
+                f"CREATE VIEW IF NOT EXISTS `{db}`.`{table}` AS SELECT * FROM {self._meta(table)} WHERE tenant = '{tenant}'"
             )
         return not existed
 
@@ -145,9 +159,8 @@ class Warehouse:
         if not _name_ok(instance):
             raise ValueError(f"unusable instance name: {instance!r}")
         existed = self.has_instance(tenant, instance)
-        columns = T.StructType([f for f in INSTANCE_LOG_SCHEMA if f.name != "query_prefix"])
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._instance_log(tenant, instance)} ({_ddl(columns)}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self._instance_log(tenant, instance)} ({_ddl(TABLE_COLUMNS)}) USING parquet "
             f"PARTITIONED BY ({', '.join(INSTANCE_PARTITION)}) LOCATION '{self.root}/logs_meta/log/tenant={tenant}/instance_name={instance}'"
         )
         return not existed
@@ -167,6 +180,23 @@ class Warehouse:
             self.create_instance(row.tenant, row.instance_name)
         return report
 
+    def onboard_instances(self, registrations: DataFrame) -> DataFrame:
+        """Set up each registered instance so that its tenant can search it at once: database, log and search functions.
+
+        Returns one row per registration: what it created, and how many instances its tenant's functions
+        reach right after it. What exists already stays as it is.
+        """
+        tenants = self.spark.createDataFrame([(t,) for t in self.tenants()], "tenant string")
+        # Kept, as it would read differently once the tables are there.
+        report = self._stage(provisioning.onboarding(registrations, tenants, self.created_instances()), "onboarding")
+        for row in report.where("tenant_created").select("_tenant").collect():
+            self.create_tenant(row._tenant)
+        for row in report.where("table_created").select("_tenant", "_instance").collect():
+            self.create_instance(row._tenant, row._instance)
+        named = report.where("searchable_instances is not null").select("_tenant").distinct().collect()
+        register_search_functions(self, [row._tenant for row in named])
+        return report.drop("_tenant", "_instance")
+
     # -- days ----------------------------------------------------------------
 
     def open_days(self) -> DataFrame:
@@ -205,7 +235,7 @@ class Warehouse:
 
     def attempts(self) -> DataFrame:
         """Every recorded load attempt, of all tenants."""
-        return self.spark.table(self._meta("load_attempts"))
+        return self.spark.table(self._meta("load_attempts")).select(*LOAD_ATTEMPT_SCHEMA.fieldNames())
 
     def load_ledger(self) -> DataFrame:
         return loading.load_ledger(self.attempts())
@@ -241,7 +271,10 @@ class Warehouse:
         attempts are recorded: a stop in between leaves requests unrecorded,
         and applying them again rewrites their partitions whole.
         """
-        done = self.attempts().select("request_id")
+        # All attempts for a partition, or by a request, name the same day.
+        named = [r.day for r in requests.select(day_label("partition_name").alias("day")).distinct().collect() if r.day]
+        recorded = self.attempts().where(F.col("log_sample_time").isin(named) | F.col("log_sample_time").isNull())
+        done = recorded.select("request_id")
         batch = requests.join(done, "request_id", "left_anti")
         # The span of the batch's file names lets the scan skip the records of other files.
         span = batch.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in FILE_KEY for f in (F.min, F.max)]).first()
@@ -252,7 +285,7 @@ class Warehouse:
         assessed = loading.assess_requests(batch, files, days, file_summaries(wanted, chunk_bytes))
         assessed = self._stage(assessed, "assessed")
 
-        history = self.attempts().select(*[c for c in LOAD_ATTEMPT_SCHEMA.fieldNames()]).withColumn("_new", F.lit(False))
+        history = recorded.withColumn("_new", F.lit(False))
         current = assessed.select(*LOAD_ATTEMPT_SCHEMA.fieldNames()).withColumn("_new", F.lit(True))
         touched = current.where(F.col("log_timestamp").isNotNull() & F.col("log_sample_time").isNotNull()).select(
             *TARGET_KEY
@@ -277,7 +310,9 @@ class Warehouse:
         emptied = chosen.where("accepted_rows = 0").select(*TARGET_KEY).join(held, TARGET_KEY, "left_semi")
         self._drop_partitions(emptied.collect())
 
-        assessed.select(*LOAD_ATTEMPT_SCHEMA.fieldNames()).write.insertInto(self._meta("load_attempts"))
+        # One file for each day, with the partition column last.
+        attempts = assessed.select(*[c for c in LOAD_ATTEMPT_SCHEMA.fieldNames() if c != "log_sample_time"], "log_sample_time")
+        attempts.repartition("log_sample_time").write.insertInto(self._meta("load_attempts"))
         return assessed
 
     def drop_file_partition(self, tenant: str, instance: str, day, log_timestamp: int) -> None:
@@ -285,13 +320,43 @@ class Warehouse:
         if self.has_instance(tenant, instance):
             self._drop_partitions([(tenant, instance, day, log_timestamp)])
 
+    def remove_outdated_copies(self) -> DataFrame:
+        """Remove the rows of files that were later loaded again under another day; returns the removed partitions.
+
+        The ledger is untouched. Running it again, or after a stop, removes what is left.
+        """
+        stored = self.log().groupBy(*TARGET_KEY).agg(F.count(F.lit(1)).alias("rows"))
+        outdated = self._stage(retention.outdated_copies(self.attempts(), stored), "outdated")
+        self._drop_partitions(outdated.select("tenant", "instance_name", "removed_day", "log_timestamp").collect())
+        return outdated
+
+    def archive(self) -> DataFrame:
+        """The archived rows of every instance log."""
+        return self.spark.table(self._meta("log_archive")).select(*LOG_COLUMNS)
+
+    def archive_days(self, before: date) -> DataFrame:
+        """Move the days before a date from the instance logs to the archives of their tenants; returns the moved days.
+
+        A day leaves its log only once all its files read back equal from the archive; otherwise it stays, and
+        is not returned. Both ledgers are untouched, so a backfill doesn't load archived files again. After a
+        stop, running it again moves the rest. A file loaded again into an archived day replaces its archived rows.
+        """
+        old = self.log().where(F.col("log_sample_time") < F.lit(before))
+        moving = self._stage(retention.partition_digests(old), "archiving")
+        old.select(*[c for c in LOG_COLUMNS if c not in TARGET_KEY], *TARGET_KEY).write.insertInto(self._meta("log_archive"), overwrite=True)
+        copied = self.archive().where(F.col("log_sample_time") < F.lit(before)).join(moving.select(*TARGET_KEY), TARGET_KEY, "left_semi")
+        moved = self._stage(retention.complete_days(moving, retention.partition_digests(copied)), "archived")
+        self._drop_partitions(moved.select(*TARGET_KEY).collect())
+        return retention.archived_days(moved)
+
     def _drop_partitions(self, targets: list[tuple]) -> None:
-        if not targets:
-            return
         for (tenant, instance), parts in _by_instance(targets).items():
-            self.spark.sql(f"ALTER TABLE {self._instance_log(tenant, instance)} DROP IF EXISTS {', '.join(map(_spec, parts))}")
-        owned = [_spec(part, f"tenant = '{tenant}', instance_name = '{instance}', ") for tenant, instance, *part in targets]
-        self.spark.sql(f"ALTER TABLE {self.log_table} DROP IF EXISTS {', '.join(owned)}")
+            for some in batched(parts, PARTITIONS_PER_STATEMENT):
+                for table, owner in (
+                    (self._instance_log(tenant, instance), ""),
+                    (self.log_table, f"tenant = '{tenant}', instance_name = '{instance}', "),
+                ):
+                    self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(_spec(part, owner) for part in some)}")
 
     def _add_partitions(self, targets: list[tuple]) -> None:
         """Make written partitions known to the tables of their instances."""
