@@ -225,14 +225,16 @@ def _shared(docs: DataFrame, ranks_path: str) -> str:
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """`docs` with `token_ids`, the ids of the whole text; a null or empty text has none.
 
-    `docs` must not have a column of that name already.
+    A column that has this name already is replaced.
     """
+    docs = docs.drop("token_ids")
     schema = StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType()))])
     return docs.mapInArrow(_encoded(_shared(docs, ranks_path)), schema)
 
 
 def decode_texts(tokens: DataFrame, ranks_path: str) -> DataFrame:
-    """`tokens` with `decoded`, the bytes that `token_ids` stand for; null for null."""
+    """`tokens` with `decoded`, the bytes that `token_ids` stand for; null for null. A column that has this name already is replaced."""
+    tokens = tokens.drop("decoded")
     schema = StructType([*tokens.schema, StructField("decoded", BinaryType())])
     return tokens.mapInArrow(_decoded(_shared(tokens, ranks_path)), schema)
 

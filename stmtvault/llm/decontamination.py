@@ -133,11 +133,12 @@ def _searched(searches: list[WindowSearch], names: list[str]) -> Callable:
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """`docs` with `_n_words`, `_hits` (positions of words inside an occurring window) and `_items` (ids of items with one).
 
-    `benchmark` has `item_id` and `text`. Items without words match nothing; one without an id counts as the empty id.
+    Columns that have these names already are replaced. `benchmark` has `item_id` and `text`. Items without words match nothing; one without an id counts as the empty id.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + int(size) // PART_BYTES
+    docs = docs.drop(*FOUND.names)
     schema = StructType([*docs.schema, *FOUND])
     if parts > 1:
         items = saved(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))), "benchmark")
@@ -168,5 +169,11 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = DE
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """`docs` without the rows whose text holds a benchmark window; all columns stay."""
-    return find_benchmark_text(docs, benchmark, window).where(F.size("_hits") == 0).select(*docs.columns)
+    """`docs` without the rows whose text holds a benchmark window; all columns stay, whatever their names.
+
+    Null and empty texts hold none, so they stay.
+    """
+    # The search adds columns of its own; the caller's are out of their way in a struct.
+    rows = docs.select("text", F.struct("*").dropFields("text").alias("row"))
+    clean = find_benchmark_text(rows, benchmark, window).where(F.size("_hits") == 0)
+    return clean.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -444,7 +444,7 @@ def similar_document_groups(docs: DataFrame, words_each: int = 5, percent: int =
 def one_per_group(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """`docs` with one row of each group of similar texts: the one with the smallest doc_id.
 
-    Texts without words all stay. All columns stay.
+    Texts without words all stay. All columns stay, whatever their names.
     """
     sets = saved(similar_sets(docs, words_each, percent), "groups")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
@@ -452,11 +452,12 @@ def one_per_group(docs: DataFrame, words_each: int = 5, percent: int = 80) -> Da
     kept = kept.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     rows = sets.where("group is not null").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).count()
     repeats = rows.where("count > 1").drop("count")
-    key = F.xxhash64(F.coalesce(docs.text, F.lit("")))
-    same = docs.doc_id.eqNullSafe(F.col("_id")) & (key == F.col("_key"))
+    whole = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
     empty = sets.where("group is null").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
     if repeats.isEmpty():
-        return docs.join(kept.union(empty), same, "left_semi")
+        return whole.join(kept.union(empty), same, "left_semi").select("row.*")
     twice = kept.join(repeats, (kept._id.eqNullSafe(repeats._id)) & (kept._key == repeats._key), "left_semi")
     once = kept.join(repeats, (kept._id.eqNullSafe(repeats._id)) & (kept._key == repeats._key), "left_anti")
-    return docs.join(once.union(empty), same, "left_semi").union(docs.join(twice, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    one_each = whole.join(twice, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return whole.join(once.union(empty), same, "left_semi").union(one_each).select("row.*")

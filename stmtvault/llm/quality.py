@@ -149,7 +149,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, limit: float = DEFAULT_LIM
 
 
 def keep_good_texts(docs: DataFrame, labels: DataFrame, limit: float = DEFAULT_LIMIT, per_class: int = DEFAULT_SAMPLE) -> DataFrame:
-    """`docs` without the rows whose score is below `limit`; all columns stay."""
+    """`docs` without the rows whose score is below `limit`; all columns stay.
+
+    Null and empty texts are scored like any other, and go when they fall below it.
+    """
     model = train_quality(docs, labels, per_class)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -199,10 +199,11 @@ def repeated_passage_report(docs: DataFrame, window: int = DEFAULT_WINDOW) -> Da
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """`docs` with repeated passages cut from `text`; all rows and columns stay, a null text stays null."""
+    """`docs` with repeated passages cut from `text`; all rows and columns stay, whatever their names, and a null text stays null."""
     lost = saved(
         texts_without_repeats(docs, window).where("n_removed > 0").select(F.col("owner").alias("_owner"), F.col("kept_text").alias("_kept")),
         "kept-texts",
     )
-    joined = docs.join(lost, F.xxhash64(docs.text) == F.col("_owner"), "left")
-    return joined.select(*[F.coalesce("_kept", docs.text).alias(c) if c == "text" else docs[c] for c in docs.columns])
+    joined = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("owner")).join(lost, F.col("owner") == F.col("_owner"), "left")
+    row = F.col("row")
+    return joined.select(*[F.coalesce("_kept", row.text).alias(c) if c == "text" else row.getField(c).alias(c) for c in docs.columns])

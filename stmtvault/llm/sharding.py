@@ -56,6 +56,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int, slack: float = 0.0, po
     With `slack` 0 the shards' row counts differ by at most one. With a larger one a shard may
     hold that share more than the mean, and fewer rows move when the number of shards changes.
     Rows with equal keys (nulls too) lie side by side on the ring and part only at a full shard.
+    All columns stay, whatever their names, but for those named `shard` and `slot`, which are replaced.
     """
     spark = rows.sparkSession
     ring = ring_points(spark, shards, points)
@@ -66,11 +67,12 @@ def assign_shards(rows: DataFrame, key: str, shards: int, slack: float = 0.0, po
     edges = [bisect_left(places, c * width) for c in range(-(1 << CELL_BITS - 1), (1 << CELL_BITS - 1) + 1)]
     cells = [(c - (1 << CELL_BITS - 1), a, places[a:b]) for c, (a, b) in enumerate(zip(edges, edges[1:]))]
     cells = spark.createDataFrame(cells, "_cell long, _before int, _points array<long>")
-    placed = rows.withColumn("_place", F.xxhash64(F.lit("row"), key)).withColumn("_cell", F.shiftright("_place", 64 - CELL_BITS))
+    whole = rows.select(F.struct("*").dropFields("shard", "slot").alias("row"), F.col(key).alias("_key"))
+    placed = whole.withColumn("_place", F.xxhash64(F.lit("row"), "_key")).withColumn("_cell", F.shiftright("_place", 64 - CELL_BITS))
     arc = F.col("_before") + F.size(F.filter("_points", lambda p: p < F.col("_place")))
     placed = placed.join(F.broadcast(cells), "_cell").withColumn("_arc", arc).drop("_cell", "_before", "_points")
 
-    placed = saved(numbered(placed, ["_place", key], "_at"), "ring")
+    placed = saved(numbered(placed, ["_place", "_key"], "_at"), "ring")
     found = {r[0]: (r[1], r[2]) for r in placed.groupBy("_arc").agg(F.count(F.lit(1)), F.min("_at")).collect()}
     arcs = [found.get(i, (0, 0)) for i in range(len(ring) + 1)]
     total = sum(n for n, _ in arcs)
@@ -81,4 +83,4 @@ def assign_shards(rows: DataFrame, key: str, shards: int, slack: float = 0.0, po
         "_arc int, _from long, _to long, shard int, _slot long",
     )
     given = placed.join(F.broadcast(stretches), "_arc").where("_at >= _from and _at < _to")
-    return given.withColumn("slot", F.col("_slot") + F.col("_at") - F.col("_from")).select(*rows.columns, "shard", "slot")
+    return given.withColumn("slot", F.col("_slot") + F.col("_at") - F.col("_from")).select("row.*", "shard", "slot")
