@@ -383,7 +383,7 @@ duration_histogram = _report(reports.duration_histogram)
 out_of_order_records = _report(reports.out_of_order_records, numbered=True)
 cross_midnight_files = _report(reports.cross_midnight_files)
 cross_day_duplicate_copies = _report(reports.cross_day_duplicate_copies)
-transaction_spans = _report(reports.transaction_spans, numbered=True)
+transaction_spans = _report(sequences.transaction_spans, numbered=True)
 duration_percentiles = _report(sketches.duration_percentiles)
 distinct_sessions_approx = _report(sketches.distinct_sessions_approx)
 heavy_hitter_fingerprints = _report(sketches.heavy_hitter_fingerprints)

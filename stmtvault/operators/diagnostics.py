@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stmtvault.operators.intervals import INSTANCE
+from stmtvault.operators.intervals import DEFAULT_BUCKET_US, INSTANCE, covering_buckets, looked_up
 
 # "process <pid> still waiting for <mode> on <object> after <ms> ms"
 WAIT_PATTERN = r"^process (\d+) still waiting for (\S+) on (.+?) after ([0-9.]+) ms"
@@ -24,9 +24,7 @@ def lock_waits(log: DataFrame) -> DataFrame:
         F.regexp_extract(q, WAIT_PATTERN, 4).try_cast("decimal(18,3)").alias("wait_ms"),
         F.unix_micros("log_time").alias("_seen_us"),
     )
-    return waits.where(F.col("_seen_us").isNotNull()).withColumn(
-        "_since_us", F.col("_seen_us") - (F.col("wait_ms") * F.lit(1000)).cast("long")
-    )
+    return waits.withColumn("_since_us", F.col("_seen_us") - (F.col("wait_ms") * F.lit(1000)).cast("long"))
 
 
 def lock_wait_edges(log: DataFrame) -> DataFrame:
@@ -34,14 +32,17 @@ def lock_wait_edges(log: DataFrame) -> DataFrame:
 
     A process that was already waiting for the same object when this wait began is ahead of it;
     of several, the last to join the queue is next in line. The messages don't name who holds a
-    lock, so a wait with nobody ahead has a null holder.
+    lock, so a wait with nobody ahead has a null holder; so has one without a time. Waits for a
+    busy lock only meet those of the same stretch of time.
     """
     waits = lock_waits(log)
     ahead = waits.select(
         *INSTANCE, "lock_object", F.col("waiter_pid").alias("_pid"), F.col("wait_log_id").alias("_id"),
-        F.col("_since_us").alias("_from"), F.col("_seen_us").alias("_to"),
+        F.col("_since_us").alias("_from"), F.col("_seen_us").alias("_to"), (F.col("_seen_us") + 1).alias("_past"),
     )
-    behind = waits.join(ahead, [*INSTANCE, "lock_object"]).where(
+    ahead = covering_buckets(ahead, "_from", "_past", DEFAULT_BUCKET_US)
+    joining = looked_up(waits, "_since_us", ahead, DEFAULT_BUCKET_US)
+    behind = joining.join(ahead, [*INSTANCE, "lock_object", "_level", "_bucket"]).where(
         (F.col("_pid") != F.col("waiter_pid")) & (F.col("_from") < F.col("_since_us")) & (F.col("_since_us") <= F.col("_to"))
     )
     key = [*INSTANCE, "log_sample_time", "wait_log_id"]
@@ -87,16 +88,18 @@ def lock_wait_chains(log: DataFrame) -> DataFrame:
             step.groupBy(*[c for c in chains.columns])
             .agg(F.min("_n_holder").alias("_next"))
         )
-        extended = grown.where(F.col("_next").isNotNull()).count()
         chains = grown.select(
             *[c for c in chains.columns if c not in ("root_pid", "depth", "_path")],
             F.coalesce("_next", "root_pid").alias("root_pid"),
             (F.col("depth") + F.when(F.col("_next").isNotNull(), 1).otherwise(0)).alias("depth"),
             F.when(F.col("_next").isNotNull(), F.concat("_path", F.array("_next"))).otherwise(F.col("_path")).alias("_path"),
+            F.col("_next").isNotNull().alias("_grew"),
         )
         # Cut the lineage each round; the checkpoint goes to the shared checkpoint folder.
         chains = chains.checkpoint(eager=True)
-        if extended == 0:
+        done = chains.where("_grew").isEmpty()
+        chains = chains.drop("_grew")
+        if done:
             break
     return chains.select(
         *INSTANCE, "log_sample_time", "wait_log_id", "waiter_pid", "lock_mode", "lock_object", "wait_ms",

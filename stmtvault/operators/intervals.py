@@ -62,7 +62,7 @@ def _bucket_at(us, width: int, level):
     return F.floor(us / (F.lit(width).cast("long") * wider)).cast("long")
 
 
-def _covering(ranges: DataFrame, start: str, end: str, width: int) -> DataFrame:
+def covering_buckets(ranges: DataFrame, start: str, end: str, width: int) -> DataFrame:
     """Each range [start, end) once for every bucket that it touches, as `_level` and `_bucket`."""
     factor = 1 << _WIDER_BITS
     level = F.ceil(F.log((F.col(end) - F.col(start)) / F.lit(float(width * factor))) / F.log(F.lit(float(factor))))
@@ -71,7 +71,7 @@ def _covering(ranges: DataFrame, start: str, end: str, width: int) -> DataFrame:
     return placed.withColumn("_bucket", F.explode(F.sequence(first, last)))
 
 
-def _looked_up(points: DataFrame, at: str, covering: DataFrame, width: int) -> DataFrame:
+def looked_up(points: DataFrame, at: str, covering: DataFrame, width: int) -> DataFrame:
     """Each point once for every width that `covering` uses in its instance, with the bucket it falls into."""
     levels = covering.groupBy(*INSTANCE).agg(F.collect_set("_level").alias("_levels"))
     at_levels = points.join(levels, INSTANCE).withColumn("_level", F.explode("_levels")).drop("_levels")
@@ -97,8 +97,8 @@ def bounded_overlaps(ranges: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> D
     the later-starting range `s` their key, pid and bounds (`e_*`, `s_*`).
     """
     b = bounded(ranges)
-    covering = _covering(b, "_lo", "_hi", bucket_us)
-    starting = _looked_up(b, "_lo", covering, bucket_us).alias("s")
+    covering = covering_buckets(b, "_lo", "_hi", bucket_us)
+    starting = looked_up(b, "_lo", covering, bucket_us).alias("s")
     covering = covering.alias("e")
     cond = [F.col(f"e.{c}") == F.col(f"s.{c}") for c in [*INSTANCE, "_level", "_bucket"]] + [
         _starts_first("e", "s"),
@@ -158,8 +158,8 @@ def _unbounded_overlaps(ranges: DataFrame, coarse_us: int = COARSE_BUCKET_US) ->
     )
     framed = live.join(extent, INSTANCE)
     open_start = framed.where(F.col("_lo").isNull()).withColumn("_end", F.coalesce("_hi", F.col("_last") + 1))
-    x = _covering(open_start, "_first", "_end", coarse_us)
-    y = _looked_up(framed.withColumn("_start", F.coalesce("_lo", "_first")), "_start", x, coarse_us).alias("y")
+    x = covering_buckets(open_start, "_first", "_end", coarse_us)
+    y = looked_up(framed.withColumn("_start", F.coalesce("_lo", "_first")), "_start", x, coarse_us).alias("y")
     x = x.alias("x")
     y_before_x_end = F.col("y._lo").isNull() | F.col("x._hi").isNull() | (F.col("y._lo") < F.col("x._hi"))
     # When both lack a lower bound the pair is met from both sides; keep one.
@@ -246,8 +246,8 @@ def deadlock_partners(log: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> Dat
         F.col("log_sample_time").alias("error_day"),
         F.unix_micros("log_time").alias("_t"),
     )
-    running = _covering(bounded(range_columns(log, ["query_id"])), "_lo", "_hi", bucket_us)
-    joined = _looked_up(targets, "_t", running, bucket_us).join(running, [*INSTANCE, "_level", "_bucket"]).where(
+    running = covering_buckets(bounded(range_columns(log, ["query_id"])), "_lo", "_hi", bucket_us)
+    joined = looked_up(targets, "_t", running, bucket_us).join(running, [*INSTANCE, "_level", "_bucket"]).where(
         (F.col("_lo") <= F.col("_t"))
         & (F.col("_t") < F.col("_hi"))
         & ~((F.col("log_id") == F.col("error_log_id")) & (F.col("log_sample_time") == F.col("error_day")))

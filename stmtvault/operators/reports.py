@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stmtvault.functions.parsing import utc_date, utc_hour
-from stmtvault.functions.text import ends_transaction, starts_transaction, statement_kind
+from stmtvault.functions.text import statement_kind
 from stmtvault.schema import TOTAL_DURATION_TYPE
 
 ERROR_LEVELS = ("ERROR", "FATAL")
@@ -260,61 +260,3 @@ def cross_day_duplicate_copies(log: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("log_sample_time")).alias("days"), F.sum("_rows").alias("rows"))
         .where(F.size("days") >= 2)
     )
-
-
-def transaction_spans(log: DataFrame) -> DataFrame:
-    """Explicit transactions per backend process: start and end rows, statements between, elapsed time.
-
-    A start opens a span only when none is open; an end closes the open span.
-    Walking a process's rows in id order, the state after each row is
-    determined by the last start or end seen so far, so one windowed pass
-    finds every span: a start opens one exactly when the marker before it
-    is an end (or there is none).
-    """
-    key = ["tenant", "instance_name", "log_sample_time", "pid"]
-    ordered = Window.partitionBy(*key).orderBy("log_id")
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*key)
-    rows = log.where(F.col("pid").isNotNull()).select(
-        *key,
-        "log_id",
-        "log_time",
-        starts_transaction(F.col("query")).alias("_start"),
-        ends_transaction(F.col("query")).alias("_end"),
-        F.row_number().over(ordered).alias("_idx"),
-        F.count(F.lit(1)).over(whole).alias("_rows"),
-    )
-    marker = F.when(F.col("_start"), F.lit("S")).when(F.col("_end"), F.lit("E"))
-    with_state = rows.withColumn("_marker", marker).withColumn(
-        "_prev_marker", F.last("_marker", ignorenulls=True).over(before)
-    )
-    # The state after a start is open and after an end is closed, whether or not
-    # it changed anything; so a start opens a span exactly when the last marker
-    # before it is an end (or there is none), and an end closes one exactly when
-    # that marker is a start. Opens and closes then alternate, and the running
-    # count of opens pairs each close with its open.
-    opens = F.col("_start") & (F.coalesce(F.col("_prev_marker"), F.lit("E")) == "E")
-    closes = F.col("_end") & (F.col("_prev_marker") == "S")
-    events = with_state.where(opens | closes).select(*key, "log_id", "log_time", "_idx", "_rows", opens.alias("_is_open"))
-    numbered = events.withColumn(
-        "_span", F.sum(F.col("_is_open").cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    begins = numbered.where("_is_open").select(
-        *key, "_span", "_rows",
-        F.col("log_id").alias("begin_log_id"), F.col("log_time").alias("_begin_time"), F.col("_idx").alias("_begin_idx"),
-    )
-    ends = numbered.where("NOT _is_open").select(
-        *key, "_span",
-        F.col("log_id").alias("end_log_id"), F.col("log_time").alias("_end_time"), F.col("_idx").alias("_end_idx"),
-    )
-    spans = begins.join(ends, [*key, "_span"], "left")
-    # An unclosed span runs to the process's last row of the day.
-    between = F.coalesce(F.col("_end_idx") - 1, F.col("_rows")) - F.col("_begin_idx")
-    span_us = F.unix_micros(F.col("_end_time")) - F.unix_micros(F.col("_begin_time"))
-    return spans.select(
-        *key,
-        "begin_log_id",
-        "end_log_id",
-        between.cast("long").alias("statements"),
-        F.when(F.col("end_log_id").isNotNull(), span_us).alias("span_us"),
-    )

@@ -29,11 +29,12 @@ def test_every_lock_wait_is_kept(spark):
         return ("t", "i", date(2024, 3, 5), n, text, NOON.replace(second=second))
 
     log = spark.createDataFrame(
-        [wait(1, 11, "transaction 5", 9000, 10), wait(2, 12, "transaction 5", 5000, 11), wait(3, 13, "transaction 5", 1000, 10), wait(4, 14, "relation 7", 1000, 12)],
+        [wait(1, 11, "transaction 5", 9000, 10), wait(2, 12, "transaction 5", 5000, 11), wait(3, 13, "transaction 5", 1000, 10), wait(4, 14, "relation 7", 1000, 12),
+         (*wait(5, 15, "relation 7", 1000, 12)[:-1], None)],
         "tenant string, instance_name string, log_sample_time date, log_id long, query string, log_time timestamp",
     )
     found = {r.waiter_pid: (r.holder_pid, r.root_pid, r.depth) for r in diagnostics.lock_wait_chains(log).collect()}
-    assert found == {11: (None, None, 0), 12: (11, 11, 1), 13: (12, 11, 2), 14: (None, None, 0)}
+    assert found == {11: (None, None, 0), 12: (11, 11, 1), 13: (12, 11, 2), 14: (None, None, 0), 15: (None, None, 0)}
 
 
 def test_case_folds_letter_by_letter(spark):

@@ -5,7 +5,7 @@ import random
 import re
 from decimal import Decimal
 
-from stmtvault.operators import reports
+from stmtvault.operators import reports, sequences
 from stmtvault.schema import EXEC_RANGE_TYPE
 
 UTC = dt.timezone.utc
@@ -67,9 +67,9 @@ def _brute_spans(rows):
 
 
 def test_transaction_spans_match_brute_force(spark):
-    for seed in (7, 8):
-        rows = _random_rows(seed)
-        got = reports.transaction_spans(_log(spark, rows)).collect()
+    for seed, file_rows in ((7, 1000), (8, 40), (9, 12), (10, 3)):
+        rows = [(*r[:-1], n // file_rows) for n, r in enumerate(_random_rows(seed))]
+        got = sequences.transaction_spans(_log(spark, rows)).collect()
         assert {(r.pid, r.begin_log_id, r.end_log_id, r.statements, r.span_us) for r in got} == _brute_spans(rows)
 
 
