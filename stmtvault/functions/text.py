@@ -17,6 +17,7 @@ OTHER_KIND = "other"
 # Words that open and close an explicit transaction.
 TRANSACTION_START = r"(?i)^\s*(begin|start\s+transaction)(?!\p{L})"
 TRANSACTION_END = r"(?i)^\s*(commit|rollback|end|abort)(?!\p{L})"
+TRANSACTION_COMMIT = r"(?i)^\s*(commit|end)(?!\p{L})"
 
 
 def _col(c: Column | str) -> Column:
@@ -89,3 +90,8 @@ def starts_transaction(query: Column | str) -> Column:
 
 def ends_transaction(query: Column | str) -> Column:
     return F.coalesce(_col(query).rlike(TRANSACTION_END), F.lit(False))
+
+
+def commits(query: Column | str) -> Column:
+    """Whether a statement ends a transaction and keeps its changes."""
+    return F.coalesce(_col(query).rlike(TRANSACTION_COMMIT), F.lit(False))

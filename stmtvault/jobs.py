@@ -19,7 +19,9 @@ from operator import and_
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stmtvault.operators import exports, intervals, latency, reports, search, sequences, server_activity, sketches
+from stmtvault.operators import (
+    exports, interference, intervals, latency, reports, retries, search, sequences, server_activity, sketches, table_access,
+)
 from stmtvault.operators.records import distinct_records, exec_range, file_summaries, numbered_records, type_records
 from stmtvault.plans import loading
 from stmtvault.plans.checks import duplicate_record_report as _duplicate_record_report
@@ -532,6 +534,26 @@ def repeated_statement_runs(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.repeated_statement_runs(_log(spark, folder))
 
 
+def transaction_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Kinds of transactions by the statements they run, with the time they took and held their locks."""
+    return sequences.transaction_shapes(_log(spark, folder))
+
+
+def error_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """How often applications get a failed statement through on a later try."""
+    return retries.error_recovery(_log(spark, folder))
+
+
+def statement_interference(spark: SparkSession, folder: str) -> DataFrame:
+    """How much longer each statement takes when another one is already running."""
+    return interference.statement_interference(_log(spark, folder))
+
+
+def table_access_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tables each role and application reads and writes."""
+    return table_access.table_access_report(_log(spark, folder))
+
+
 def statement_latency_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily median and 95th percentile duration of each statement, against its previous logged day."""
     return latency.statement_latency_trend(_log(spark, folder))

@@ -289,6 +289,19 @@ def concurrency_per_minute(log: DataFrame) -> DataFrame:
     ).select(*INSTANCE, F.timestamp_micros(F.col("_minute") * F.lit(_MINUTE_US)).alias("minute"), "active", "peak")
 
 
+def with_reach(ranges: DataFrame, group: list[str], row_key: list[str], chunk_us: int = COARSE_BUCKET_US) -> DataFrame:
+    """Bounded ranges with `_reach`, the latest end of those before them in their group by (start, end, `row_key`), and their time `_chunk`.
+
+    The running maximum is worked out per chunk and seeded with that of all earlier chunks, a small table.
+    """
+    chunked = ranges.withColumn("_chunk", _bucket(F.col("_lo"), chunk_us))
+    prior = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = chunked.groupBy(*group, "_chunk").agg(F.max("_hi").alias("_chunk_hi")).select(*group, "_chunk", F.max("_chunk_hi").over(prior).alias("_seed_hi"))
+    earlier = Window.partitionBy(*group, "_chunk").orderBy("_lo", "_hi", *row_key).rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.greatest(F.max("_hi").over(earlier), F.col("_seed_hi"))
+    return chunked.join(seeds, [*group, "_chunk"]).withColumn("_reach", reach).drop("_seed_hi")
+
+
 def overlap_components(log: DataFrame, chunk_us: int = COARSE_BUCKET_US) -> DataFrame:
     """Clusters of one instance's statements connected by overlapping ranges.
 
@@ -298,15 +311,11 @@ def overlap_components(log: DataFrame, chunk_us: int = COARSE_BUCKET_US) -> Data
     chunks (a small table), and cluster numbers are offset the same way, so
     the work splits by chunk however busy an instance is.
     """
-    b = bounded(range_columns(log)).withColumn("_chunk", _bucket(F.col("_lo"), chunk_us))
-    chunk_max = b.groupBy(*INSTANCE, "_chunk").agg(F.max("_hi").alias("_chunk_hi"))
+    b = with_reach(bounded(range_columns(log)), INSTANCE, ROW_KEY, chunk_us)
     prior = Window.partitionBy(*INSTANCE).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = chunk_max.select(*INSTANCE, "_chunk", F.max("_chunk_hi").over(prior).alias("_seed_hi"))
     in_chunk = Window.partitionBy(*INSTANCE, "_chunk").orderBy("_lo", "_hi", *ROW_KEY)
-    earlier = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     flagged = (
-        b.join(seeds, [*INSTANCE, "_chunk"])
-        .withColumn("_reach", F.greatest(F.max("_hi").over(earlier), F.col("_seed_hi")))
+        b
         .withColumn("_opens", (F.col("_reach").isNull() | (F.col("_lo") >= F.col("_reach"))).cast("int"))
         .withColumn("_local", F.sum("_opens").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
     )
