@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stmtvault.operators.intervals import INSTANCE, bounded, covering_buckets, looked_up, range_columns, with_reach
 from stmtvault.operators.sequences import first_copies
 from stmtvault.schema import TOTAL_DURATION_TYPE
+from stmtvault.session import shared_dir
 
 # Most statements take milliseconds, so narrow buckets keep the candidates few.
 BUCKET_US = 1_000_000
@@ -21,7 +22,9 @@ def statement_interference(log: DataFrame, bucket_us: int = BUCKET_US) -> DataFr
     starts while hundreds of equal ones run then meets one row, not hundreds, and is counted once.
     """
     calls = bounded(range_columns(first_copies(log), ["query_id", "duration"])).where("query_id <> 0").drop("log_sample_time", "pid")
-    calls = with_reach(calls, STATEMENT, ["log_id"])
+    # What is kept of a call is small, and is read several times.
+    shared_dir(log.sparkSession)
+    calls = with_reach(calls, STATEMENT, ["log_id"]).checkpoint()
 
     uncovered = calls.where("_reach is null or _reach < _hi").select(
         *INSTANCE, F.col("query_id").alias("other_query_id"), F.greatest("_lo", "_reach").alias("_start"), F.col("_hi").alias("_end")

@@ -41,12 +41,14 @@ def range_columns(log: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 
 def _ranges(log: DataFrame, columns: list[str]) -> DataFrame:
-    return log.select(
-        *columns,
+    # As generated columns, the bounds are worked out once. Otherwise Spark copies the parsing of times into every
+    # filter on them, until a stage has more code than it can compile.
+    bounds = F.struct(
         F.unix_micros(F.col("exec_range.lower")).alias("_lo"),
         F.unix_micros(F.col("exec_range.upper")).alias("_hi"),
         F.coalesce(F.col("exec_range.is_empty"), F.lit(False)).alias("_empty"),
     )
+    return log.select(*columns, F.inline(F.array(bounds)))
 
 
 def bounded(ranges: DataFrame) -> DataFrame:
