@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stmtvault.operators.intervals import INSTANCE
 from stmtvault.operators.sequences import first_copies
+from stmtvault.session import shared_dir
 
 STATEMENT = [*INSTANCE, "sessionid", "query", "parameters"]
 
@@ -29,7 +30,9 @@ def error_recovery(log: DataFrame, within_s: int = 300) -> DataFrame:
     )
     rows = rows.where("failed or duration is not null")
     with_failures = rows.where("failed").select(*INSTANCE, "sessionid", "_text").distinct()
-    tries = rows.join(with_failures, [*INSTANCE, "sessionid", "_text"], "left_semi").drop("duration", "_text")
+    # Few statements fail, so this is small; it is read several times.
+    shared_dir(log.sparkSession)
+    tries = rows.join(with_failures, [*INSTANCE, "sessionid", "_text"], "left_semi").drop("duration", "_text").checkpoint()
     stretch = F.floor(F.col("_at") / F.lit(within + 1))
     tries = tries.withColumn("_back", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("_stretch", stretch - F.col("_back"))
 
