@@ -21,10 +21,10 @@ def statement_interference(log: DataFrame, bucket_us: int = BUCKET_US) -> DataFr
     The calls of one statement are first cut so that no two of them cover the same moment. A call that
     starts while hundreds of equal ones run then meets one row, not hundreds, and is counted once.
     """
-    calls = bounded(range_columns(first_copies(log), ["query_id", "duration"])).where("query_id <> 0").drop("log_sample_time", "pid")
-    # What is kept of a call is small, and is read several times.
     shared_dir(log.sparkSession)
-    calls = with_reach(calls, STATEMENT, ["log_id"]).checkpoint()
+    calls = bounded(range_columns(first_copies(log), ["query_id", "duration"])).where("query_id <> 0").drop("log_sample_time", "pid")
+    # What is kept of a call is small, and each of the two tables is read several times.
+    calls = with_reach(calls.checkpoint(), STATEMENT, ["log_id"]).checkpoint()
 
     uncovered = calls.where("_reach is null or _reach < _hi").select(
         *INSTANCE, F.col("query_id").alias("other_query_id"), F.greatest("_lo", "_reach").alias("_start"), F.col("_hi").alias("_end")
