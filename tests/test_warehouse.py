@@ -191,3 +191,18 @@ def test_instance_logs_are_partitioned_tables(spark, loaded, small):
     parts = {f"log_sample_time={r.log_sample_time}/log_timestamp={r.log_timestamp}" for r in own.select("log_sample_time", "log_timestamp").distinct().collect()}
     assert {r.partition for r in spark.sql(f"SHOW PARTITIONS {name}").collect()} == parts
     assert _rows(spark.table(name), spark.table(name).columns) == _rows(own, spark.table(name).columns)
+
+
+def test_csv_texts_are_split_into_fields_once(spark, tmp_dir, monkeypatch):
+    import os
+
+    from stmtvault.sources.csv_logs import log_file_path
+
+    path = log_file_path(f"{tmp_dir}/base", "acme", "main", "server-main-1712570400")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w") as fh:
+        fh.write("#".join("h" * 14) + "\n" + "#" * 13 + "\n")
+    requests = spark.createDataFrame([("acme", "main", "server-main-1712570400", f"{tmp_dir}/base")], "tenant string, instance_name string, logfile_name string, log_base string")
+    monkeypatch.setattr(Warehouse, "apply_requests", lambda self, requests, records, files: records)
+    records = _fresh(spark).apply_csv_requests(requests)
+    assert records.count() == 1 and not any(f.endswith(".csv") for f in records.inputFiles())
