@@ -33,6 +33,13 @@ def shuffled_with(spark, frame, column):
     return len(re.findall(rf"\) Exchange\nInput \[\d+\]: \[[^\n]*\b{column}#", plan))
 
 
+def test_only_files_shipped_twice_are_shuffled(spark, records):
+    found = distinct_records(records)
+    assert sorted(r.query for r in found.collect()) == ["a1", "a2", "a3", "b1", "b2"]
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+    assert re.search(r"BroadcastHashJoin[^\n]*LeftAnti", plan)
+
+
 def test_replay_shuffles_texts_once(spark):
     log = spark.createDataFrame([], f"tenant string, instance_name string, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in INSTANCE_LOG_SCHEMA)}")
     found = replayable_workload(log)
