@@ -40,6 +40,20 @@ def test_only_files_shipped_twice_are_shuffled(spark, records):
     assert re.search(r"BroadcastHashJoin[^\n]*LeftAnti", plan)
 
 
+def test_numbering_shuffles_texts_once(spark, records):
+    files = file_summaries(records).select(*FILE_KEY, "chunks")
+    found = numbered_records(records, files)
+    assert sorted((r.log_id % 10**9, r.query) for r in found.collect()) == [(1, "a1"), (1, "b1"), (2, "a2"), (2, "b2"), (3, "a3")]
+    assert shuffled_with(spark, found, "query") == 1
+
+
+def test_fields_are_converted_once(spark, records):
+    typed = type_records(records).select("duration", "error")
+    plan = spark._jvm.PythonSQLUtils.explainString(typed._jdf.queryExecution(), "simple")
+    # The error is judged by the converted value, so the text of a number is matched once.
+    assert plan.count("RLIKE(duration#") == 1
+
+
 def test_replay_shuffles_texts_once(spark):
     log = spark.createDataFrame([], f"tenant string, instance_name string, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in INSTANCE_LOG_SCHEMA)}")
     found = replayable_workload(log)
