@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from stmtvault import session
 from stmtvault.operators.exports import replayable_workload
 from stmtvault.operators.records import distinct_records, file_summaries, numbered_records, type_records
 from stmtvault.schema import FILE_KEY, INSTANCE_LOG_SCHEMA, RAW_RECORD_SCHEMA
@@ -47,6 +49,14 @@ def test_numbering_shuffles_texts_once(spark, records):
     assert shuffled_with(spark, found, "query") == 1
 
 
+def test_more_records_are_numbered_by_more_tasks(spark, records, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    many = records.selectExpr("*", "explode(sequence(0, 49)) as n").withColumn("byte_offset", F.expr("byte_offset * 100 + n")).drop("n")
+    found = numbered_records(many, file_summaries(many, 20).select(*FILE_KEY, "chunks"), chunk_bytes=20)
+    assert found.rdd.getNumPartitions() == 350 // 10
+    assert sorted(r.log_id % 10**9 for r in found.collect()) == sorted([*range(1, 151), *range(1, 101)])
+
+
 def test_fields_are_converted_once(spark, records):
     typed = type_records(records).select("duration", "error")
     plan = spark._jvm.PythonSQLUtils.explainString(typed._jdf.queryExecution(), "simple")
