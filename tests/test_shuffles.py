@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stmtvault import session
 from stmtvault.operators.exports import replayable_workload
 from stmtvault.operators.records import distinct_records, file_summaries, numbered_records, type_records
+from stmtvault.operators.sequences import repeated_statement_runs
 from stmtvault.schema import FILE_KEY, INSTANCE_LOG_SCHEMA, RAW_RECORD_SCHEMA
 
 
@@ -64,8 +65,20 @@ def test_fields_are_converted_once(spark, records):
     assert plan.count("RLIKE(duration#") == 1
 
 
-def test_replay_shuffles_texts_once(spark):
-    log = spark.createDataFrame([], f"tenant string, instance_name string, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in INSTANCE_LOG_SCHEMA)}")
-    found = replayable_workload(log)
+@pytest.fixture
+def empty_log(spark):
+    return spark.createDataFrame([], f"tenant string, instance_name string, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in INSTANCE_LOG_SCHEMA)}")
+
+
+def test_runs_of_more_rows_are_found_by_more_tasks(spark, empty_log, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    found = repeated_statement_runs(empty_log, 350)
+    assert found.count() == 0
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+    assert re.search(r"Exchange hashpartitioning\(tenant[^)]*log_timestamp#\d+L, 35\)", plan)
+
+
+def test_replay_shuffles_texts_once(spark, empty_log):
+    found = replayable_workload(empty_log)
     assert found.count() == 0
     assert shuffled_with(spark, found, "statement") == 1
