@@ -7,9 +7,21 @@ from pyspark.sql import functions as F
 
 from stmtvault.operators.intervals import INSTANCE
 from stmtvault.operators.sequences import first_copies
-from stmtvault.session import shared_dir
+from stmtvault.schema import TARGET_KEY
+from stmtvault.session import staged
 
 STATEMENT = [*INSTANCE, "sessionid", "query", "parameters"]
+# What `error_recovery` reads of a log.
+COLUMNS = [*TARGET_KEY, "log_id", "log_time", "sessionid", "query", "parameters", "loglevel", "sqlstate", "duration", "appname"]
+
+
+def with_text_digests(records: DataFrame) -> DataFrame:
+    """Records with a SHA-256 digest of statement and bind values as `query`, equal for equal texts, and no `parameters`.
+
+    Retries are found by comparing texts, and digests are much smaller to shuffle and store. Missing statements stay missing.
+    """
+    both = F.concat(F.sha2("query", 256), F.coalesce(F.sha2("parameters", 256), F.lit("")))
+    return records.withColumns({"query": F.base64(F.unhex(F.sha2(both, 256))), "parameters": F.lit(None).cast("string")})
 
 
 def error_recovery(log: DataFrame, within_s: int = 300) -> DataFrame:
@@ -24,15 +36,14 @@ def error_recovery(log: DataFrame, within_s: int = 300) -> DataFrame:
     """
     within = within_s * 1_000_000
     failed = F.coalesce(F.col("loglevel") == "ERROR", F.lit(False))
-    text = F.xxhash64("query", "parameters")
     rows = first_copies(log).where(F.col("log_time").isNotNull() & F.col("sessionid").isNotNull() & F.col("query").isNotNull()).select(
-        *STATEMENT, "log_id", "appname", "sqlstate", text.alias("_text"), F.unix_micros("log_time").alias("_at"), failed.alias("failed"), "duration"
+        *STATEMENT, "log_id", "appname", "sqlstate", F.xxhash64(*STATEMENT).alias("_statement"), F.unix_micros("log_time").alias("_at"), failed.alias("failed"), "duration"
     )
     rows = rows.where("failed or duration is not null")
-    with_failures = rows.where("failed").select(*INSTANCE, "sessionid", "_text").distinct()
-    # Few statements fail, so this is small; it is read several times.
-    shared_dir(log.sparkSession)
-    tries = rows.join(with_failures, [*INSTANCE, "sessionid", "_text"], "left_semi").drop("duration", "_text").checkpoint()
+    # Few statements fail. Written first, their hashes are known to be small, so that the other rows aren't shuffled to find their tries.
+    with_failures = staged(log.sparkSession, rows.where("failed").select("_statement").distinct(), "failures")
+    # This is small as well; it is read several times.
+    tries = rows.join(with_failures, "_statement", "left_semi").drop("duration", "_statement").checkpoint()
     stretch = F.floor(F.col("_at") / F.lit(within + 1))
     tries = tries.withColumn("_back", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("_stretch", stretch - F.col("_back"))
 

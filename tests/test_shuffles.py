@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stmtvault import session
+from stmtvault import jobs, session
+from stmtvault.operators import retries
 from stmtvault.operators.exports import replayable_workload
 from stmtvault.operators.records import distinct_records, file_summaries, numbered_records, type_records
 from stmtvault.operators.sequences import repeated_statement_runs
@@ -82,3 +83,16 @@ def test_replay_shuffles_texts_once(spark, empty_log):
     found = replayable_workload(empty_log)
     assert found.count() == 0
     assert shuffled_with(spark, found, "statement") == 1
+
+
+def test_retries_are_found_in_a_stored_log_of_digests(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(retries, "error_recovery", lambda log: log)
+    log = jobs.error_recovery(spark, f"{data_dir}/sf0.001")
+    assert shuffled_with(spark, log, "query") == 0
+    assert log.count() > 0 and log.where("length(query) > 44 or parameters is not null").count() == 0
+
+
+def test_only_equal_texts_have_equal_digests(spark):
+    texts = [("a", None), ("a", None), ("a", ""), ("a", "b"), ("ab", None), ("", "a"), (None, "a")]
+    found = [r.query for r in retries.with_text_digests(spark.createDataFrame(texts, "query string, parameters string").coalesce(1)).collect()]
+    assert found[0] == found[1] and len(set(found)) == 6 and found[6] is None
