@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stmtvault import jobs, session
-from stmtvault.operators import retries
+from stmtvault.functions.text import commits, ends_transaction, starts_transaction
+from stmtvault.operators import retries, sequences
 from stmtvault.operators.exports import replayable_workload
 from stmtvault.operators.records import distinct_records, file_summaries, numbered_records, type_records
 from stmtvault.operators.sequences import repeated_statement_runs
@@ -92,6 +93,20 @@ def test_retries_are_found_in_a_stored_log_of_digests(spark, data_dir, monkeypat
     assert log.count() > 0 and log.where("length(query) > 44 or parameters is not null").count() == 0
 
 
+def test_transactions_are_found_in_a_stored_log_without_texts(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(sequences, "transaction_shapes", lambda log: log)
+    log = jobs.transaction_shapes(spark, f"{data_dir}/sf0.001")
+    assert shuffled_with(spark, log, "query") == 0
+    assert {r.query for r in log.select("query").distinct().collect()} <= {"begin", "commit", "rollback", None}
+
+
+def test_transaction_words_mean_the_same_as_their_statements(spark):
+    texts = ["BEGIN", " start  transaction read only", "start", "Commit;", "END", "ended", "abort", "rollback to a", "select 'commit'", "", None]
+    kinds = [starts_transaction("query"), ends_transaction("query"), commits("query")]
+    statements = spark.createDataFrame([(t,) for t in texts], "query string").coalesce(1)
+    assert sequences.with_transaction_words(statements).select(*kinds).collect() == statements.select(*kinds).collect()
+
+
 def test_only_equal_texts_have_equal_digests(spark):
     texts = [("a", None), ("a", None), ("a", ""), ("a", "b"), ("ab", None), ("", "a"), (None, "a")]
     found = [r.query for r in retries.with_text_digests(spark.createDataFrame(texts, "query string, parameters string").coalesce(1)).collect()]
