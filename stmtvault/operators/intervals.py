@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stmtvault.session import staged
+
 INSTANCE = ["tenant", "instance_name"]
 ROW_KEY = ["log_id", "log_sample_time"]
 
@@ -98,7 +100,8 @@ def bounded_overlaps(ranges: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> D
     Output: tenant, instance_name, then for the earlier-starting range `e` and
     the later-starting range `s` their key, pid and bounds (`e_*`, `s_*`).
     """
-    b = bounded(ranges)
+    # Read three times below; working out a log takes much longer than reading its ranges back.
+    b = staged(ranges.sparkSession, bounded(ranges), "ranges")
     covering = covering_buckets(b, "_lo", "_hi", bucket_us)
     starting = looked_up(b, "_lo", covering, bucket_us).alias("s")
     covering = covering.alias("e")

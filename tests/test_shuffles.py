@@ -107,6 +107,11 @@ def test_transaction_words_mean_the_same_as_their_statements(spark):
     assert sequences.with_transaction_words(statements).select(*kinds).collect() == statements.select(*kinds).collect()
 
 
+def test_overlapping_pairs_are_found_from_stored_ranges(spark, data_dir):
+    found = jobs.concurrent_statements(spark, f"{data_dir}/sf0.001")
+    assert shuffled_with(spark, found, "log_id") > 0 and shuffled_with(spark, found, "byte_offset") == 0
+
+
 def test_only_equal_texts_have_equal_digests(spark):
     texts = [("a", None), ("a", None), ("a", ""), ("a", "b"), ("ab", None), ("", "a"), (None, "a")]
     found = [r.query for r in retries.with_text_digests(spark.createDataFrame(texts, "query string, parameters string").coalesce(1)).collect()]
